@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from joinloom.functions.values import normal_key
 from joinloom.operators.ordered import Blocks, Scan, plan_blocks, prefix_scan
 from joinloom.operators.tables import with_previous
+from joinloom.session import ship_library
 
 
 def replay_summary(topic: DataFrame, table_name: str) -> DataFrame:
@@ -128,6 +129,7 @@ def heavy_hitters(records: DataFrame, capacity: int = 5000, report_share: float
     Estimates are low by at most N / (capacity + 1); keys whose estimate
     reaches ``report_share`` of N are reported. Replayed copies are counted.
     """
+    ship_library(records.sparkSession)
     summaries = records.select("key").mapInPandas(
         lambda it: _frequent_items(it, capacity), schema="key string, est long"
     )

@@ -52,3 +52,26 @@ def new_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) ->
     if out_dir:
         return out_dir.rstrip("/")
     return f"{shared_dir(spark)}/joinloom/{job}/{uuid.uuid4().hex}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per context).
+
+    Jobs that run Python on executors (stateful streaming functions, pandas
+    summaries) need the package there; when it is not installed on the
+    executors, this adds it as a zip, the way ``--py-files`` does.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_joinloom_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="joinloom-lib-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "joinloom"), "zip", root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    sc._joinloom_shipped = True
