@@ -5,22 +5,11 @@ parquet here), keeps per-key state in Spark's checkpointed state store and
 appends its result rows through Spark's file sink, which commits each
 micro-batch exactly once, also across restarts from the checkpoint.
 
-Window joins run as two queries:
-
-1. *Admission* (``foreachBatch``) decides lateness in arrival order: a record
-   is late when its time plus window and grace is below the greatest event
-   time of all earlier records. Within a micro-batch this is the blocked
-   running maximum of ``ordered.prefix_scan``; across micro-batches the
-   maximum is carried in a one-row progress table per batch. Late records go
-   to a late-records folder; kept records go to an admitted folder, written
-   partitioned by key so that each key's records of one micro-batch sit in
-   one file. A batch already admitted (its folder has ``_SUCCESS``) is
-   skipped on replay.
-2. *Join* reads the admitted folder as a stream and applies the per-key
-   state function of ``streaming.state`` (``applyInPandasWithState``):
-   buffers of records still within reach of the window, the gate flag and
-   the last applied ``seq``. Buffers are dropped once the watermark passes
-   them (event-time timeout); the gate flag never expires.
+Window joins run as one ``foreachBatch`` step per micro-batch that decides
+lateness in arrival order and joins the batch with the records still within
+reach of the window, using the batch operators (``streaming.window``).
+Table joins and lookups keep each key's current values in Spark's state
+store through ``applyInPandasWithState`` (``streaming.state``).
 
 Each public job runs its queries until all available input is processed
 (``availableNow``) and returns the result folder's rows; ``start_*``
@@ -38,8 +27,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from joinloom.operators.keyed import with_max_seen
-from joinloom.operators.ordered import plan_blocks
 from joinloom.operators.tables import final_records, snapshot
 from joinloom.plans.common import JOIN_WINDOW_MS
 from joinloom.plans.lookup_jobs import GLOBAL_PRELOADED_LEFT_SQL, TABLE_LOOKUP_LEFT_SQL
@@ -57,6 +44,7 @@ from joinloom.sources.topics import (
     ts_ms,
 )
 from joinloom.streaming import state as st
+from joinloom.streaming.window import WindowJoinBatches
 
 def _kept_join_sql(select: str) -> str:
     kept = STREAM_SIDES_SQL.rstrip() + """,
@@ -90,19 +78,6 @@ TABLE_JOIN_SERVICE_SQL = TABLE_JOIN_INNER_SQL
 TABLE_MATERIALIZE_STREAM_SQL = TABLE_SNAPSHOT_SQL
 RESULT_TOPIC_WRITE_SQL = TABLE_JOIN_OUTER_SQL
 
-ADMITTED_SCHEMA = T.StructType(
-    [
-        T.StructField("side", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField("max_seen_ms", T.LongType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-
-
 # Sources --------------------------------------------------------------------------------
 
 
@@ -164,79 +139,7 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-# Admission ------------------------------------------------------------------------------
-
-
-class Admission:
-    """``foreachBatch`` step that splits each micro-batch into late and kept records."""
-
-    def __init__(self, run: StreamRun, window_ms: int, grace_ms: int, rows_per_block: int | None = None):
-        self.run = run
-        self.margin = int(window_ms) + int(grace_ms)
-        self.rows_per_block = rows_per_block
-
-    def _carried_max(self, spark: SparkSession, batch_id: int):
-        progress = self.run.at("progress")
-        if not path_exists(spark, progress):
-            return None
-        row = spark.read.parquet(progress).where(F.col("batch") < batch_id).agg(F.max("max_ts_ms").alias("m")).first()
-        return None if row is None else row["m"]
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kept_dir = self.run.at(f"admitted/batch={batch_id}")
-        if path_exists(spark, f"{kept_dir}/_SUCCESS"):
-            return
-        carried = self._carried_max(spark, batch_id)
-        blocks = plan_blocks(batch, "seq", self.rows_per_block) if self.rows_per_block else plan_blocks(batch, "seq")
-        scanned = with_max_seen(batch, blocks)
-        seen = F.col("max_seen_ms") if carried is None else F.greatest(F.col("max_seen_ms"), F.lit(int(carried)))
-        flagged = scanned.withColumn("max_seen_ms", seen).withColumn(
-            "late", F.coalesce(F.col("ts_ms") + F.lit(self.margin) < F.col("max_seen_ms"), F.lit(False))
-        ).persist()
-        try:
-            late = flagged.where("late").select(
-                "side", "seq", "key", "ts_ms", "max_seen_ms", (F.col("max_seen_ms") - F.col("ts_ms") - F.lit(self.margin)).alias("late_by_ms")
-            )
-            late.write.mode("overwrite").parquet(self.run.at(f"late/batch={batch_id}"))
-            top = flagged.agg(F.max("ts_ms").alias("m")).first()["m"]
-            newest = max(x for x in (carried, top) if x is not None) if (carried is not None or top is not None) else None
-            spark.createDataFrame([(batch_id, newest)], "batch long, max_ts_ms long").write.mode("overwrite").parquet(
-                self.run.at(f"progress/batch={batch_id}")
-            )
-            kept = flagged.where(~F.col("late")).select("side", "key", "seq", "value", "ts_ms", "max_seen_ms")
-            kept.repartition("key").write.mode("overwrite").parquet(kept_dir)
-        finally:
-            flagged.unpersist()
-
-
-def _admission_query(spark, run, views: DataFrame, clicks: DataFrame, window_ms, grace_ms, available_now, interval):
-    union = _tagged(views, "view", True).unionByName(_tagged(clicks, "click", True))
-    writer = union.writeStream.foreachBatch(Admission(run, window_ms, grace_ms)).option(
-        "checkpointLocation", run.at("checkpoints/admission")
-    )
-    return _trigger(writer, available_now, interval).start()
-
-
-def _window_join_query(spark, run, how, window_ms, grace_ms, available_now, interval):
-    admitted = spark.readStream.schema(ADMITTED_SCHEMA).parquet(run.at("admitted"))
-    keyed = admitted.withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark(
-        "ts", f"{int(window_ms) + int(grace_ms)} milliseconds"
-    )
-    joined = keyed.groupBy("key").applyInPandasWithState(
-        st.window_join_fn(how, window_ms, grace_ms),
-        st.JOINED_SCHEMA,
-        st.WINDOW_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = (
-        joined.writeStream.format("parquet")
-        .option("path", run.at("result"))
-        .option("checkpointLocation", run.at("checkpoints/join"))
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start()
+# Window joins ---------------------------------------------------------------------------
 
 
 def start_window_join(
@@ -249,27 +152,30 @@ def start_window_join(
     grace_ms: int = 0,
     available_now: bool = False,
     interval: str = "10 seconds",
-) -> list[StreamingQuery]:
-    """Start admission and the stateful window join over two streaming record sources."""
-    admission = _admission_query(spark, run, views, clicks, window_ms, grace_ms, available_now, interval)
-    if available_now:
-        _await([admission])
-    join = _window_join_query(spark, run, how, window_ms, grace_ms, available_now, interval)
-    return [admission, join] if not available_now else [join]
+    rows_per_block: int | None = None,
+) -> StreamingQuery:
+    """Start the streaming window join (``inner``, ``left``, ``outer`` or ``gated``) over two record streams.
+
+    Results go to ``run.at("result")``, late records to ``run.at("late")``.
+    """
+    union = _tagged(views, "view", True).unionByName(_tagged(clicks, "click", True))
+    step = WindowJoinBatches(run.root, how, window_ms, grace_ms, rows_per_block)
+    writer = union.writeStream.foreachBatch(step).option("checkpointLocation", run.at("checkpoints/join"))
+    return _trigger(writer, available_now, interval).start()
 
 
 def _window_job(spark, source_dir, how, job, out_dir, window_ms, grace_ms, max_files_per_trigger=None) -> DataFrame:
     run = _run_dir(spark, job, out_dir)
     views = topic_stream(spark, table_path(source_dir, VIEW_STREAM), max_files_per_trigger)
     clicks = topic_stream(spark, table_path(source_dir, CLICK_STREAM), max_files_per_trigger)
-    _await(start_window_join(spark, views, clicks, run, how, window_ms, grace_ms, available_now=True))
+    _await([start_window_join(spark, views, clicks, run, how, window_ms, grace_ms, available_now=True)])
     return _read_result(spark, run.at("result"), st.JOINED_SCHEMA)
 
 
 def _read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def window_join_inner_stream(
@@ -483,13 +389,12 @@ def global_lookup_stream(spark: SparkSession, source_dir: str, out_dir: str | No
     joined = views.join(final, views["key"] == final["t_key"], "left").select(
         "key",
         F.col("seq"),
-        F.col("seq").alias("view_seq"),
         F.when(live, F.col("t_seq")).alias("click_seq"),
         F.concat(F.col("value"), F.lit(", "), F.coalesce(F.col("t_value"), F.lit("null"))).alias("value"),
         "ts_ms",
     )
     rows = joined.groupBy("key").applyInPandasWithState(
-        st.dedupe_fn(["key", "view_seq", "click_seq", "value", "ts_ms"]),
+        st.dedupe_fn(["key", "seq", "click_seq", "value", "ts_ms"], st.JOINED_SCHEMA),
         st.JOINED_SCHEMA,
         st.DEDUPE_STATE_SCHEMA,
         "append",

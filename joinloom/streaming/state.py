@@ -35,20 +35,6 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 
-WINDOW_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("vseq", T.ArrayType(T.LongType())),
-        T.StructField("vval", T.ArrayType(T.StringType())),
-        T.StructField("vts", T.ArrayType(T.LongType())),
-        T.StructField("cseq", T.ArrayType(T.LongType())),
-        T.StructField("cval", T.ArrayType(T.StringType())),
-        T.StructField("cts", T.ArrayType(T.LongType())),
-        T.StructField("armed", T.BooleanType()),
-        T.StructField("seen_ms", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-
 TABLE_STATE_SCHEMA = T.StructType(
     [
         T.StructField("v_value", T.StringType()),
@@ -73,11 +59,29 @@ DEDUPE_STATE_SCHEMA = T.StructType([T.StructField("last_seq", T.LongType())])
 NULL_TEXT = "null"
 
 
-def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    parts = [p for p in pdfs if len(p)]
-    if not parts:
-        return pd.DataFrame()
-    return pd.concat(parts, ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
+def _rows(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> list[tuple]:
+    """The key's new records as tuples of ``columns``, in ``seq`` order, copies dropped.
+
+    Plain lists keep the per-key cost low; pandas operations on tiny frames
+    would dominate the time of a micro-batch with many keys.
+    """
+    rows: list[tuple] = []
+    for pdf in pdfs:
+        if len(pdf):
+            rows.extend(zip(*(pdf[c].tolist() for c in columns)))
+    seq_at = columns.index("seq")
+    rows.sort(key=lambda r: r[seq_at])
+    out, last = [], None
+    for r in rows:
+        if r[seq_at] != last:
+            out.append(r)
+            last = r[seq_at]
+    return out
+
+
+def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
+    """Output rows as one pandas frame; object columns keep 64-bit ids exact next to NULLs."""
+    return pd.DataFrame(rows, columns=schema.fieldNames(), dtype=object)
 
 
 def _fmt(view, click) -> str:
@@ -88,95 +92,6 @@ def _isnull(x) -> bool:
     return x is None or (isinstance(x, float) and pd.isna(x))
 
 
-def _as_list(x) -> list:
-    return [] if x is None else list(x)
-
-
-def window_join_fn(how: str, window_ms: int, grace_ms: int):
-    """State function of the eager window join: ``inner``, ``left``, ``outer`` or ``gated``.
-
-    State: the key's records still able to pair (event time within
-    ``2 * window + grace`` of the greatest time seen), the gate flag and the
-    last applied ``seq``. Input rows: ``side``, ``seq``, ``value``,
-    ``ts_ms``, ``max_seen_ms`` (greatest earlier time, from admission).
-    """
-    horizon = 2 * int(window_ms) + int(grace_ms)
-    w = int(window_ms)
-
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        k = key[0]
-        if state.exists:
-            vseq, vval, vts, cseq, cval, cts, armed, seen_ms, last_seq = state.get
-            views = list(zip(_as_list(vseq), _as_list(vval), _as_list(vts)))
-            clicks = list(zip(_as_list(cseq), _as_list(cval), _as_list(cts)))
-        else:
-            views, clicks, armed, seen_ms, last_seq = [], [], False, None, None
-        armed = bool(armed)
-        if state.hasTimedOut:
-            views, clicks = [], []
-            if how == "gated" and armed:
-                state.update(([], [], [], [], [], [], True, seen_ms, last_seq))
-            else:
-                state.remove()
-            return
-        batch = _rows(pdfs)
-        out = []
-
-        def gate(view_seq, click_seq, value, ts):
-            nonlocal armed
-            arm = NULL_TEXT in value
-            if not arm and not armed:
-                out.append((k, view_seq, click_seq, value, ts))
-            armed = arm
-
-        for r in batch.itertuples(index=False):
-            seq, value, ts = int(r.seq), r.value, int(r.ts_ms)
-            if last_seq is not None and seq <= last_seq:
-                continue
-            last_seq = seq
-            if not _isnull(r.max_seen_ms):
-                seen_ms = int(r.max_seen_ms) if seen_ms is None else max(seen_ms, int(r.max_seen_ms))
-            seen_ms = ts if seen_ms is None else max(seen_ms, ts)
-            if r.side == "view":
-                partners = sorted(c for c in clicks if abs(c[2] - ts) <= w)
-                for c in partners:
-                    row = (k, seq, c[0], _fmt(value, c[1]), max(ts, c[2]))
-                    gate(*row[1:]) if how == "gated" else out.append(row)
-                if not partners and how in ("left", "outer"):
-                    out.append((k, seq, None, _fmt(value, None), ts))
-                views.append((seq, value, ts))
-            else:
-                partners = sorted(v for v in views if abs(v[2] - ts) <= w)
-                for v in partners:
-                    row = (k, v[0], seq, _fmt(v[1], value), max(ts, v[2]))
-                    gate(*row[1:]) if how == "gated" else out.append(row)
-                if not partners and how in ("outer", "gated"):
-                    row = (k, None, seq, _fmt(None, value), ts)
-                    gate(*row[1:]) if how == "gated" else out.append(row)
-                clicks.append((seq, value, ts))
-        if seen_ms is not None:
-            views = [v for v in views if v[2] >= seen_ms - horizon]
-            clicks = [c for c in clicks if c[2] >= seen_ms - horizon]
-        state.update(
-            (
-                [v[0] for v in views], [v[1] for v in views], [v[2] for v in views],
-                [c[0] for c in clicks], [c[1] for c in clicks], [c[2] for c in clicks],
-                armed, seen_ms, last_seq,
-            )
-        )
-        newest = max([v[2] for v in views] + [c[2] for c in clicks], default=None)
-        if newest is not None:
-            state.setTimeoutTimestamp(max(newest + w, state.getCurrentWatermarkMs() + 1))
-        elif how != "gated" or not armed:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["key", "view_seq", "click_seq", "value", "ts_ms"]).astype(
-                {"view_seq": "Int64", "click_seq": "Int64", "ts_ms": "int64"}
-            )
-
-    return fn
-
-
 def table_join_fn(how: str):
     """State function of the table-table join: both sides' current values, never expiring."""
 
@@ -191,24 +106,24 @@ def table_join_fn(how: str):
         k = key[0]
         v, vts, c, cts, last_seq = state.get if state.exists else (None, None, None, None, None)
         out = []
-        for r in _rows(pdfs).itertuples(index=False):
-            seq = int(r.seq)
+        for side, seq, value, ts in _rows(pdfs, ["side", "seq", "value", "ts_ms"]):
+            seq = int(seq)
             if last_seq is not None and seq <= last_seq:
                 continue
             last_seq = seq
-            value = None if _isnull(r.value) else r.value
+            value = None if _isnull(value) else value
             before = live(v, c)
-            if r.side == "view":
-                v, vts = value, int(r.ts_ms)
+            if side == "view":
+                v, vts = value, int(ts)
             else:
-                c, cts = value, int(r.ts_ms)
+                c, cts = value, int(ts)
             after = live(v, c)
             if before or after:
                 ts = max(t for t in (vts, cts) if t is not None)
                 out.append((k, seq, _fmt(v, c) if after else None, ts))
         state.update((v, vts, c, cts, last_seq))
         if out:
-            yield pd.DataFrame(out, columns=["key", "seq", "value", "ts_ms"])
+            yield _frame(out, CHANGE_SCHEMA)
 
     return fn
 
@@ -220,37 +135,36 @@ def lookup_fn():
         k = key[0]
         c, cts, cseq, last_seq = state.get if state.exists else (None, None, None, None)
         out = []
-        for r in _rows(pdfs).itertuples(index=False):
-            seq = int(r.seq)
+        for side, seq, value, ts in _rows(pdfs, ["side", "seq", "value", "ts_ms"]):
+            seq = int(seq)
             if last_seq is not None and seq <= last_seq:
                 continue
             last_seq = seq
-            if r.side == "click":
-                c = None if _isnull(r.value) else r.value
-                cts, cseq = int(r.ts_ms), seq
+            if side == "click":
+                c = None if _isnull(value) else value
+                cts, cseq = int(ts), seq
             else:
-                out.append((k, seq, cseq if c is not None else None, _fmt(r.value, c), int(r.ts_ms)))
+                out.append((k, seq, cseq if c is not None else None, _fmt(value, c), int(ts)))
         state.update((c, cts, cseq, last_seq))
         if out:
-            yield pd.DataFrame(out, columns=["key", "view_seq", "click_seq", "value", "ts_ms"]).astype(
-                {"click_seq": "Int64"}
-            )
+            yield _frame(out, JOINED_SCHEMA)
 
     return fn
 
 
-def dedupe_fn(columns: list[str]):
-    """State function that drops replayed copies: the key's last applied ``seq``."""
+def dedupe_fn(columns: list[str], schema: T.StructType):
+    """State function that drops replayed copies: the key's last applied ``seq``.
+
+    ``columns`` are read from the input and written, in that order, as the
+    fields of ``schema``.
+    """
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_seq = state.get[0] if state.exists else None
-        rows = _rows(pdfs)
-        if len(rows) == 0:
-            return
-        if last_seq is not None:
-            rows = rows[rows["seq"] > last_seq]
-        if len(rows):
-            state.update((int(rows["seq"].max()),))
-            yield rows[columns]
+        seq_at = columns.index("seq")
+        rows = [r for r in _rows(pdfs, columns) if last_seq is None or r[seq_at] > last_seq]
+        if rows:
+            state.update((int(rows[-1][seq_at]),))
+            yield _frame(rows, schema)
 
     return fn
