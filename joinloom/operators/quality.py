@@ -102,48 +102,64 @@ def top_keys(records: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _frequent_items(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's keys: at most ``capacity`` counters.
+    """Misra-Gries summary of one partition's distinct records: at most ``capacity`` counters.
 
-    Each count is below the true count by at most (rows seen) / (capacity + 1).
-    Summaries of partitions add up to a summary of the whole input.
+    The partition holds all copies of its ``seq`` values, so copies are
+    dropped here. Each count is below the true count by at most (records of
+    the partition) / (capacity + 1); summaries of partitions add up to a
+    summary of the whole input. A row with a NULL key carries the number of
+    distinct records.
     """
     counts = pd.Series(dtype="int64")
-    seen = 0
+    seen: set = set()
+    total = 0
     for pdf in batches:
-        keys = pdf["key"].dropna()
-        seen += len(keys)
-        counts = counts.add(keys.value_counts(), fill_value=0)
+        fresh = pdf[~pdf["seq"].isin(seen)].drop_duplicates("seq")
+        seen.update(fresh["seq"].tolist())
+        total += len(fresh)
+        counts = counts.add(fresh["key"].value_counts(), fill_value=0)
         if len(counts) > capacity:
             cut = counts.nlargest(capacity + 1).iloc[-1]
             counts = counts[counts > cut] - cut
     out = pd.DataFrame({"key": counts.index.astype(object), "est": counts.values.astype("int64")})
-    out = pd.concat([out, pd.DataFrame({"key": [None], "est": [seen]})], ignore_index=True)
-    yield out
+    yield pd.concat([out, pd.DataFrame({"key": [None], "est": [total]})], ignore_index=True)
 
 
 def heavy_hitters(records: DataFrame, capacity: int = 5000, report_share: float = 0.0075) -> DataFrame:
-    """Approximate heavy-hitter keys in one pass over the data.
-
-    Every task keeps a Misra-Gries summary of its partition; only the
-    summaries (at most ``capacity`` rows per task) are shuffled and added.
-    Estimates are low by at most N / (capacity + 1); keys whose estimate
-    reaches ``report_share`` of N are reported. Replayed copies are counted.
+    """Approximate heavy-hitter keys with bounded count error.
+
+    Records (only ``key`` and ``seq``) are hash-partitioned on ``seq`` so that
+    replayed copies meet in one task; each task keeps a Misra-Gries summary
+    of its distinct records, and only the summaries (at most ``capacity`` rows
+    per task) are shuffled and added. Estimates are low by at most
+    N / (capacity + 1); keys whose estimate reaches ``report_share`` of N are
+    reported.
     """
     ship_library(records.sparkSession)
-    summaries = records.select("key").mapInPandas(
-        lambda it: _frequent_items(it, capacity), schema="key string, est long"
-    )
-    totals = summaries.groupBy("key").agg(F.sum("est").alias("est"))
-    n = totals.where(F.col("key").isNull()).select("est").first()
-    total = 0 if n is None or n["est"] is None else int(n["est"])
+    keyed = records.select("key", "seq").where(F.col("key").isNotNull()).repartition("seq")
+    summaries = keyed.mapInPandas(lambda it: _frequent_items(it, capacity), schema="key string, est long")
+    totals = summaries.groupBy("key").agg(F.sum("est").alias("est")).persist()
+    row = totals.where(F.col("key").isNull()).first()
+    total = 0 if row is None or row["est"] is None else int(row["est"])
     return totals.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(report_share * total))).select(
         "key", F.col("est").cast("long").alias("est_records")
     )
 
 
-def distinct_keys_estimate(records: DataFrame, table_name: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL keys (relative standard deviation ``rsd``)."""
-    return records.agg(F.approx_count_distinct("key", rsd).cast("double").alias("est_keys")).select(
+def distinct_keys_estimate(records: DataFrame, table_name: str, buckets: int = 64, rsd: float = 0.02) -> DataFrame:
+    """Estimate of distinct non-NULL keys: HyperLogLog++ per hash bucket of the key, summed.
+
+    Keys are split by a Murmur3 hash (independent of the sketch's own hash)
+    into ``buckets`` disjoint sets; each set gets a small sketch and the
+    estimates add up. Errors of the buckets are independent, so the relative
+    error of the sum is about ``rsd / sqrt(buckets)``, and the sketches are
+    merged in ``buckets`` tasks instead of one.
+    """
+    bucket = (F.abs(F.hash("key")) % F.lit(buckets)).alias("_bucket")
+    per_bucket = records.where(F.col("key").isNotNull()).groupBy(bucket).agg(
+        F.approx_count_distinct("key", rsd).alias("n")
+    )
+    return per_bucket.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("double").alias("est_keys")).select(
         F.lit(table_name).alias("table_name"), "est_keys"
     )
 

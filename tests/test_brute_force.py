@@ -9,7 +9,7 @@ import pytest
 
 from joinloom.plans import ingest_jobs, lookup_jobs, quality_jobs, window_jobs
 from joinloom.sources.topics import SchemaMismatch, check_schema, TOPIC_SCHEMA
-from tests.helpers import duck
+from tests.helpers import duck, duck_rows
 
 FOLDERS = ["odd", "sf0.001"]
 
@@ -124,8 +124,8 @@ def test_window_pair_counts_with_tiny_blocks(spark, data_root):
 
 def test_live_unordered_lookup_uses_event_time(spark, data_root):
     source = os.path.join(data_root, "odd")
-    got = lookup_jobs.global_lookup_live_unordered(spark, source).toPandas()
-    want = duck(
+    got = {r.view_seq: r.click_seq for r in lookup_jobs.global_lookup_live_unordered(spark, source).collect()}
+    want = duck_rows(
         """
         WITH v AS (SELECT DISTINCT seq, key, value, epoch_ms(ts) AS ts_ms FROM view_stream WHERE key IS NOT NULL AND value IS NOT NULL),
              t AS (SELECT DISTINCT seq, key, value, epoch_ms(ts) AS ts_ms FROM click_changelog WHERE key IS NOT NULL),
@@ -136,11 +136,11 @@ def test_live_unordered_lookup_uses_event_time(spark, data_root):
         FROM v LEFT JOIN m ON m.view_seq = v.seq AND m.rn = 1
         """,
         source,
+        ["view_seq", "click_seq"],
     )
     assert len(got) == len(want)
-    have = dict(zip(got["view_seq"], got["click_seq"]))
-    for vs, cs in zip(want["view_seq"], want["click_seq"]):
-        assert (None if pd.isna(have[vs]) else int(have[vs])) == (None if pd.isna(cs) else int(cs))
+    for vs, cs in want:
+        assert got[vs] == cs
 
 
 def test_schema_check_fails_on_mistyped_columns(spark):
