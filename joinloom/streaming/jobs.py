@@ -7,9 +7,12 @@ micro-batch exactly once, also across restarts from the checkpoint.
 
 Window joins run as one ``foreachBatch`` step per micro-batch that decides
 lateness in arrival order and joins the batch with the records still within
-reach of the window, using the batch operators (``streaming.window``).
-Table joins and lookups keep each key's current values in Spark's state
-store through ``applyInPandasWithState`` (``streaming.state``).
+reach of the window (``streaming.window``). Lookups and table joins run as
+one ``foreachBatch`` step against the compacted table state
+(``streaming.changelog``). Both use the batch operators, so a busy key is
+split over many tasks within every micro-batch, and both publish each
+micro-batch exactly once through per-batch folders and commit markers
+(``streaming.commits``).
 
 Each public job runs its queries until all available input is processed
 (``availableNow``) and returns the result folder's rows; ``start_*``
@@ -25,14 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from joinloom.operators.lookup import measure_table
 from joinloom.operators.tables import final_records, snapshot
+from joinloom.streaming.changelog import CompactedStateBatches, lookup_compute, preloaded_compute, table_join_compute
+from joinloom.streaming.commits import BatchFolders, exists, is_file
 from joinloom.plans.common import JOIN_WINDOW_MS
 from joinloom.plans.lookup_jobs import GLOBAL_PRELOADED_LEFT_SQL, TABLE_LOOKUP_LEFT_SQL
 from joinloom.plans.quality_jobs import STREAM_SIDES_SQL
 from joinloom.plans.table_jobs import TABLE_JOIN_INNER_SQL, TABLE_JOIN_OUTER_SQL, TABLE_SNAPSHOT_SQL
-from joinloom.session import new_output_dir, ship_library
+from joinloom.session import new_output_dir
 from joinloom.sources.topics import (
     CLICK_CHANGELOG,
     CLICK_STREAM,
@@ -43,7 +48,6 @@ from joinloom.sources.topics import (
     table_path,
     ts_ms,
 )
-from joinloom.streaming import state as st
 from joinloom.streaming.window import WindowJoinBatches
 
 def _kept_join_sql(select: str) -> str:
@@ -78,27 +82,39 @@ TABLE_JOIN_SERVICE_SQL = TABLE_JOIN_INNER_SQL
 TABLE_MATERIALIZE_STREAM_SQL = TABLE_SNAPSHOT_SQL
 RESULT_TOPIC_WRITE_SQL = TABLE_JOIN_OUTER_SQL
 
-# Sources --------------------------------------------------------------------------------
+JOINED_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("view_seq", T.LongType()),
+        T.StructField("click_seq", T.LongType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+    ]
+)
+
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+    ]
+)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+# Sources --------------------------------------------------------------------------------
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return exists(spark, path)
 
 
 def topic_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic table as a stream with the record schema: a folder of files, or one file."""
-    fs, p = _fs(spark, location)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+    if is_file(spark, location):
         return reader.option("pathGlobFilter", posixpath.basename(location)).parquet(posixpath.dirname(location))
     return reader.parquet(location)
 
@@ -124,7 +140,6 @@ class StreamRun:
 
 
 def _run_dir(spark: SparkSession, job: str, out_dir: str | None) -> StreamRun:
-    ship_library(spark)
     return StreamRun(new_output_dir(spark, job, out_dir))
 
 
@@ -169,7 +184,7 @@ def _window_job(spark, source_dir, how, job, out_dir, window_ms, grace_ms, max_f
     views = topic_stream(spark, table_path(source_dir, VIEW_STREAM), max_files_per_trigger)
     clicks = topic_stream(spark, table_path(source_dir, CLICK_STREAM), max_files_per_trigger)
     _await([start_window_join(spark, views, clicks, run, how, window_ms, grace_ms, available_now=True)])
-    return _read_result(spark, run.at("result"), st.JOINED_SCHEMA)
+    return _read_result(spark, run.at("result"), JOINED_SCHEMA)
 
 
 def _read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -209,26 +224,21 @@ def window_join_gated_stream(
 # Table-side streams ---------------------------------------------------------------------
 
 
-def _sink(df: DataFrame, run: StreamRun, name: str, available_now: bool, interval: str) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", run.at(name))
-        .option("checkpointLocation", run.at(f"checkpoints/{name}"))
-        .outputMode("append")
-    )
+def _changelog_query(
+    spark: SparkSession, union: DataFrame, root: str, step: CompactedStateBatches, available_now: bool, interval: str
+) -> StreamingQuery:
+    writer = union.writeStream.foreachBatch(step).option("checkpointLocation", f"{root.rstrip('/')}/checkpoints/step")
     return _trigger(writer, available_now, interval).start()
 
 
 def start_table_join(
-    spark: SparkSession, views: DataFrame, clicks: DataFrame, run: StreamRun, how: str,
-    available_now: bool = False, interval: str = "10 seconds", name: str = "result",
+    spark: SparkSession, views: DataFrame, clicks: DataFrame, root: str, how: str,
+    available_now: bool = False, interval: str = "10 seconds", rows_per_block: int | None = None,
 ) -> StreamingQuery:
-    """Start the table-table join over two streaming changelog sources; state never expires."""
+    """Start the table-table join over two streaming changelog sources; results under ``root/result``."""
     union = _tagged(views, "view", False).unionByName(_tagged(clicks, "click", False))
-    changes = union.groupBy("key").applyInPandasWithState(
-        st.table_join_fn(how), st.CHANGE_SCHEMA, st.TABLE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return _sink(changes, run, name, available_now, interval)
+    step = CompactedStateBatches(root, table_join_compute(how), ("view", "click"), rows_per_block)
+    return _changelog_query(spark, union, root, step, available_now, interval)
 
 
 class TableVersions:
@@ -236,36 +246,24 @@ class TableVersions:
 
     Version ``b`` is the previous version merged with batch ``b``'s records
     (latest ``seq`` per key wins, deletes remove the key). A version already
-    written (``_SUCCESS`` present) is kept as it is when a batch is replayed.
+    committed is kept as it is when a batch is replayed.
     """
 
     def __init__(self, table_dir: str):
-        self.table_dir = table_dir.rstrip("/")
-
-    def latest_before(self, spark: SparkSession, batch_id: int):
-        if not path_exists(spark, self.table_dir):
-            return None
-        fs, p = _fs(spark, self.table_dir)
-        done = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                v = int(name.split("=", 1)[1])
-                if v < batch_id:
-                    done.append(v)
-        return max(done) if done else None
+        self.folders = BatchFolders(table_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{self.table_dir}/version={batch_id}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
+        f = self.folders
+        if f.done(spark, batch_id):
             return
         records = batch.select("key", "seq", "value", "ts_ms")
-        prev = self.latest_before(spark, batch_id)
+        prev = f.last_committed(spark, batch_id)
         if prev is not None:
-            base = spark.read.parquet(f"{self.table_dir}/version={prev}").select("key", "seq", "value", "ts_ms")
+            base = spark.read.parquet(f.at(f"version/batch={prev}")).select("key", "seq", "value", "ts_ms")
             records = base.unionByName(records)
-        snapshot(records).write.mode("overwrite").parquet(target)
+        f.write(snapshot(records), "version", batch_id)
+        f.commit(spark, batch_id)
 
 
 def start_materialize(
@@ -278,11 +276,12 @@ def start_materialize(
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest complete version of a materialized table."""
-    latest = TableVersions(table_dir).latest_before(spark, 1 << 62)
+    """The latest committed version of a materialized table."""
+    f = BatchFolders(table_dir)
+    latest = f.last_committed(spark, 1 << 62)
     if latest is None:
         return spark.createDataFrame([], "key string, seq long, value string, ts_ms long")
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={latest}").select("key", "seq", "value", "ts_ms")
+    return spark.read.parquet(f.at(f"version/batch={latest}")).select("key", "seq", "value", "ts_ms")
 
 
 def table_materialize_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -293,52 +292,43 @@ def table_materialize_stream(spark: SparkSession, source_dir: str, out_dir: str
     return read_table(spark, run.at("table"))
 
 
-def table_join_outer_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The full outer table join run continuously over both changelog topics."""
-    run = _run_dir(spark, "table_join_outer_stream", out_dir)
+def _table_join_job(spark: SparkSession, source_dir: str, job: str, how: str, out_dir: str | None) -> DataFrame:
+    run = _run_dir(spark, job, out_dir)
     views = topic_stream(spark, table_path(source_dir, VIEW_CHANGELOG))
     clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG))
-    _await([start_table_join(spark, views, clicks, run, "outer", available_now=True)])
-    return _read_result(spark, run.at("result"), st.CHANGE_SCHEMA)
+    _await([start_table_join(spark, views, clicks, run.root, how, available_now=True)])
+    return _read_result(spark, run.at("result"), CHANGE_SCHEMA)
+
+
+def table_join_outer_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full outer table join run continuously over both changelog topics."""
+    return _table_join_job(spark, source_dir, "table_join_outer_stream", "outer", out_dir)
 
 
 def result_topic_write(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the outer table join's change rows as keyed records with tombstones, exactly once."""
-    run = _run_dir(spark, "result_topic_write", out_dir)
-    views = topic_stream(spark, table_path(source_dir, VIEW_CHANGELOG))
-    clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG))
-    _await([start_table_join(spark, views, clicks, run, "outer", available_now=True, name="topic")])
-    return _read_result(spark, run.at("topic"), st.CHANGE_SCHEMA)
+    return _table_join_job(spark, source_dir, "result_topic_write", "outer", out_dir)
 
 
 def start_table_join_service(
     spark: SparkSession,
     view_topic: str,
     click_topic: str,
-    result_dir: str,
-    checkpoint_dir: str,
+    service_dir: str,
     available_now: bool = False,
     interval: str = "10 seconds",
 ) -> list[StreamingQuery]:
     """The long-running service: both tables kept current and every inner-join change published.
 
-    ``view_topic`` and ``click_topic`` are changelog locations; the change
-    rows go to ``result_dir``; tables and progress live in ``checkpoint_dir``.
+    ``view_topic`` and ``click_topic`` are changelog locations. Change rows
+    go to ``service_dir/join/result``, the queryable tables to
+    ``service_dir/tables/view`` and ``service_dir/tables/click`` (read them
+    with ``read_table``); checkpoints live beside them.
     """
-    ship_library(spark)
-    run = StreamRun(checkpoint_dir)
-    views = topic_stream(spark, view_topic)
-    clicks = topic_stream(spark, click_topic)
-    join_writer = (
-        _tagged(views, "view", False).unionByName(_tagged(clicks, "click", False))
-        .groupBy("key")
-        .applyInPandasWithState(st.table_join_fn("inner"), st.CHANGE_SCHEMA, st.TABLE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        .writeStream.format("parquet")
-        .option("path", result_dir)
-        .option("checkpointLocation", run.at("checkpoints/join"))
-        .outputMode("append")
+    run = StreamRun(service_dir)
+    join = start_table_join(
+        spark, topic_stream(spark, view_topic), topic_stream(spark, click_topic), run.at("join"), "inner", available_now, interval
     )
-    join = _trigger(join_writer, available_now, interval).start()
     view_table = start_materialize(spark, topic_stream(spark, view_topic), run.at("tables/view"), run.at("checkpoints/view_table"), available_now, interval)
     click_table = start_materialize(spark, topic_stream(spark, click_topic), run.at("tables/click"), run.at("checkpoints/click_table"), available_now, interval)
     return [join, view_table, click_table]
@@ -349,10 +339,10 @@ def table_join_service(spark: SparkSession, source_dir: str, out_dir: str | None
     run = _run_dir(spark, "table_join_service", out_dir)
     _await(
         start_table_join_service(
-            spark, table_path(source_dir, VIEW_CHANGELOG), table_path(source_dir, CLICK_CHANGELOG), run.at("result"), run.root, available_now=True
+            spark, table_path(source_dir, VIEW_CHANGELOG), table_path(source_dir, CLICK_CHANGELOG), run.root, available_now=True
         )
     )
-    return _read_result(spark, run.at("result"), st.CHANGE_SCHEMA)
+    return _read_result(spark, run.at("join/result"), CHANGE_SCHEMA)
 
 
 def table_lookup_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -361,44 +351,25 @@ def table_lookup_stream(spark: SparkSession, source_dir: str, out_dir: str | Non
     views = topic_stream(spark, table_path(source_dir, VIEW_STREAM))
     clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG))
     union = _tagged(views, "view", True).unionByName(_tagged(clicks, "click", False))
-    rows = union.groupBy("key").applyInPandasWithState(
-        st.lookup_fn(), st.JOINED_SCHEMA, st.LOOKUP_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    _await([_sink(rows, run, "result", True, "10 seconds")])
-    return _read_result(spark, run.at("result"), st.JOINED_SCHEMA)
+    step = CompactedStateBatches(run.root, lookup_compute("left"), ("click",))
+    _await([_changelog_query(spark, union, run.root, step, True, "10 seconds")])
+    return _read_result(spark, run.at("result"), JOINED_SCHEMA)
 
 
 def global_lookup_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None, max_broadcast_bytes: int = 256 * 1024 * 1024) -> DataFrame:
     """Continuous enrichment of arriving views from a click table snapshot loaded once at start.
 
-    The snapshot (each key's final record) is loaded in batch before the
-    stream starts and joined stream-static, broadcast when its measured size
-    allows; replayed views are dropped with a per-key last-``seq`` state.
+    The snapshot (each key's final record) is loaded and written before the
+    stream starts; each micro-batch of views is joined to it, broadcast when
+    its measured size allows.
     """
-    from joinloom.operators.lookup import measure_table
-
     run = _run_dir(spark, "global_lookup_stream", out_dir)
-    final = final_records(changelog_records(spark, source_dir, CLICK_CHANGELOG)).select(
-        F.col("key").alias("t_key"), F.col("seq").alias("t_seq"), F.col("value").alias("t_value")
-    )
-    final = final.persist()
-    if measure_table(final.select(F.col("t_key").alias("key"), F.col("t_value").alias("value"))).bytes <= max_broadcast_bytes:
-        final = F.broadcast(final)
+    final = final_records(changelog_records(spark, source_dir, CLICK_CHANGELOG))
+    final.write.parquet(run.at("snapshot"))
+    table = spark.read.parquet(run.at("snapshot"))
+    if measure_table(table).bytes <= max_broadcast_bytes:
+        table = F.broadcast(table)
     views = _tagged(topic_stream(spark, table_path(source_dir, VIEW_STREAM)), "view", True)
-    live = F.col("t_value").isNotNull()
-    joined = views.join(final, views["key"] == final["t_key"], "left").select(
-        "key",
-        F.col("seq"),
-        F.when(live, F.col("t_seq")).alias("click_seq"),
-        F.concat(F.col("value"), F.lit(", "), F.coalesce(F.col("t_value"), F.lit("null"))).alias("value"),
-        "ts_ms",
-    )
-    rows = joined.groupBy("key").applyInPandasWithState(
-        st.dedupe_fn(["key", "seq", "click_seq", "value", "ts_ms"], st.JOINED_SCHEMA),
-        st.JOINED_SCHEMA,
-        st.DEDUPE_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    _await([_sink(rows, run, "result", True, "10 seconds")])
-    return _read_result(spark, run.at("result"), st.JOINED_SCHEMA)
+    step = CompactedStateBatches(run.root, preloaded_compute(table, "left"), ())
+    _await([_changelog_query(spark, views, run.root, step, True, "10 seconds")])
+    return _read_result(spark, run.at("result"), JOINED_SCHEMA)

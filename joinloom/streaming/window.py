@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from joinloom.operators import window_join as wj
 from joinloom.operators.keyed import with_max_seen
 from joinloom.operators.ordered import DEFAULT_ROWS_PER_BLOCK, plan_blocks
+from joinloom.streaming.commits import batch_ids, exists
 
 RECORD_COLUMNS = ["side", "key", "seq", "value", "ts_ms"]
 BUFFER_SCHEMA = "side string, key string, seq long, value string, ts_ms long"
@@ -44,29 +45,6 @@ PROGRESS_SCHEMA = "max_ts_ms long, max_seq long"
 LONG_MIN = -(2**63)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _committed(spark: SparkSession, commits: str) -> list[int]:
-    if not _exists(spark, commits):
-        return []
-    fs, p = _fs(spark, commits)
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 class WindowJoinBatches:
     """``foreachBatch`` step of the streaming view-click window join (see the module text)."""
 
@@ -82,7 +60,7 @@ class WindowJoinBatches:
         return f"{self.root}/{name}"
 
     def _previous(self, spark: SparkSession, batch_id: int):
-        done = [b for b in _committed(spark, self.at("commits")) if b < batch_id]
+        done = [b for b in batch_ids(spark, self.at("commits")) if b < batch_id]
         if not done:
             empty = spark.createDataFrame([], BUFFER_SCHEMA)
             return empty, spark.createDataFrame([], "key string"), None, None
@@ -94,7 +72,7 @@ class WindowJoinBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _exists(spark, self.at(f"commits/batch={batch_id}")):
+        if exists(spark, self.at(f"commits/batch={batch_id}")):
             return
         buffer, armed, carried_ts, carried_seq = self._previous(spark, batch_id)
 
@@ -194,6 +172,6 @@ def read_late(spark: SparkSession, root: str) -> DataFrame:
             T.StructField("late_by_ms", T.LongType()),
         ]
     )
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

@@ -79,3 +79,33 @@ def test_window_stream_equals_batch_without_late_records(spark, data_root, scrat
     assert spark_rows(streamed) == duck_rows(stream_jobs.WINDOW_JOIN_INNER_STREAM_SQL, source, cols)
     batch = window_jobs.window_join_inner(spark, source)
     assert streamed.count() <= batch.count()
+
+
+def test_user_keyed_transform_equals_the_change_filter(spark, data_root, scratch):
+    from pyspark.sql import types as T
+
+    from joinloom.sources.topics import table_path
+    from joinloom.streaming.keyed import changed_value_step, keyed_transform_stream
+
+    source = os.path.join(data_root, "odd")
+    stream = stream_jobs.topic_stream(spark, table_path(source, "click_changelog"))
+    records = stream_jobs._tagged(stream, "click", False).drop("side")
+    output = T.StructType(
+        [
+            T.StructField("key", T.StringType()),
+            T.StructField("seq", T.LongType()),
+            T.StructField("value", T.StringType()),
+            T.StructField("ts_ms", T.LongType()),
+        ]
+    )
+    rows = keyed_transform_stream(records, changed_value_step, output)
+    out = os.path.join(scratch, "transformed")
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(scratch, "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    _same(spark.read.parquet(out).select("key", "seq", "value", "ts_ms"), table_jobs.keyed_transform(spark, source))
