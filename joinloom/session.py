@@ -57,21 +57,38 @@ def new_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) ->
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers (once per context).
 
-    Jobs that run Python on executors (stateful streaming functions, pandas
-    summaries) need the package there; when it is not installed on the
-    executors, this adds it as a zip, the way ``--py-files`` does.
+    Jobs that run Python on executors (pandas summaries, user keyed
+    transforms) need the package there. When it is not installed on the
+    executors, the package is zipped in memory, written once under the shared
+    folder (named by its content hash) and added the way ``--py-files`` does.
     """
+    import hashlib
+    import io
     import os
-    import shutil
-    import tempfile
+    import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_joinloom_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="joinloom-lib-")
-    archive = shutil.make_archive(
-        os.path.join(staging, "joinloom"), "zip", root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir)
-    )
-    sc.addPyFile(archive)
+    root = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, root))
+    data = buffer.getvalue()
+    target = f"{shared_dir(spark)}/joinloom/lib/{hashlib.sha256(data).hexdigest()[:16]}/joinloom.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, False)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
     sc._joinloom_shipped = True
