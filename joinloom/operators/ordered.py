@@ -52,12 +52,24 @@ class Blocks:
 SINGLE_BLOCK = Blocks(0.0, 1.0, 1)
 
 
-def plan_blocks(df: DataFrame, col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocks:
+ROWS_PER_BLOCK_CONF = "joinloom.rowsPerBlock"
+
+
+def rows_per_block_setting(df: DataFrame, rows_per_block: int | None = None) -> int:
+    """``rows_per_block`` if given, else the session's ``joinloom.rowsPerBlock``, else the default."""
+    if rows_per_block:
+        return int(rows_per_block)
+    return int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(DEFAULT_ROWS_PER_BLOCK)))
+
+
+def plan_blocks(df: DataFrame, col: str, rows_per_block: int | None = None) -> Blocks:
     """Choose blocks over ``col`` so that each holds about ``rows_per_block`` rows.
 
     Runs one small aggregate (min, max, count of one column) and brings three
-    numbers to the driver.
+    numbers to the driver. Without ``rows_per_block`` the session setting
+    ``joinloom.rowsPerBlock`` (default 2,000,000) applies.
     """
+    rows_per_block = rows_per_block_setting(df, rows_per_block)
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return SINGLE_BLOCK

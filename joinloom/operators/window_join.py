@@ -10,8 +10,9 @@ runs on the joined rows of one bucket.
 
 Eager padding follows arrival order: a record is reported unmatched at once
 when no in-window partner arrived before it (smaller ``seq``), and that row
-stays even when a partner arrives later. Both are anti-joins on the same
-bucketed sides, so Spark reuses the two shuffles of the pair join.
+stays even when a partner arrives later. Both paddings are anti-joins on the
+same (key, bucket) keys; a click's three bucket copies are combined by one
+small aggregation on the click.
 """
 
 from __future__ import annotations
@@ -225,7 +226,7 @@ def gated_join(
     rows = gate_input(views, clicks, window_ms)
     if blocks is None:
         seqs = views.select("seq").unionByName(clicks.select("seq"))
-        blocks = plan_blocks(seqs, "seq", rows_per_block) if rows_per_block else plan_blocks(seqs, "seq")
+        blocks = plan_blocks(seqs, "seq", rows_per_block)
     return apply_gate(rows, blocks)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joinloom.operators.ordered import DEFAULT_ROWS_PER_BLOCK, Blocks, plan_blocks
+from joinloom.operators.ordered import Blocks, plan_blocks
 from joinloom.session import new_output_dir
 from joinloom.sources.topics import (
     CLICK_CHANGELOG,
@@ -34,7 +34,7 @@ def seq_blocks(*frames: DataFrame, rows_per_block: int | None = None, col: str =
     union = frames[0].select(col)
     for f in frames[1:]:
         union = union.unionByName(f.select(col))
-    return plan_blocks(union, col, rows_per_block or DEFAULT_ROWS_PER_BLOCK)
+    return plan_blocks(union, col, rows_per_block)
 
 
 class Output:

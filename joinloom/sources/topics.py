@@ -55,9 +55,9 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_topic(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one topic table with the record schema, checking it first."""
-    return check_schema(spark.read.parquet(table_path(source_dir, table)), TOPIC_SCHEMA, table)
+def read_topic(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one topic table (any Spark file format, parquet by default) with the record schema, checking it first."""
+    return check_schema(spark.read.format(fmt).load(table_path(source_dir, table)), TOPIC_SCHEMA, table)
 
 
 def ts_ms(ts: Column | str = "ts") -> Column:

@@ -109,14 +109,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return exists(spark, path)
 
 
-def topic_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """A topic table as a stream with the record schema: a folder of files, or one file."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.format(fmt).schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, location):
-        return reader.option("pathGlobFilter", posixpath.basename(location)).parquet(posixpath.dirname(location))
-    return reader.parquet(location)
+        return reader.option("pathGlobFilter", posixpath.basename(location)).load(posixpath.dirname(location))
+    return reader.load(location)
 
 
 def _tagged(df: DataFrame, side: str, require_value: bool) -> DataFrame:
@@ -194,31 +194,51 @@ def _read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def window_join_inner_stream(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, window_ms: int = JOIN_WINDOW_MS, grace_ms: int = 0
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    window_ms: int = JOIN_WINDOW_MS,
+    grace_ms: int = 0,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The view-click window join run as a stream, late records left out, resumable from its checkpoint."""
-    return _window_job(spark, source_dir, "inner", "window_join_inner_stream", out_dir, window_ms, grace_ms)
+    return _window_job(spark, source_dir, "inner", "window_join_inner_stream", out_dir, window_ms, grace_ms, max_files_per_trigger)
 
 
 def window_join_left_stream(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, window_ms: int = JOIN_WINDOW_MS, grace_ms: int = 0
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    window_ms: int = JOIN_WINDOW_MS,
+    grace_ms: int = 0,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The left window join with eager view padding, run as a stream."""
-    return _window_job(spark, source_dir, "left", "window_join_left_stream", out_dir, window_ms, grace_ms)
+    return _window_job(spark, source_dir, "left", "window_join_left_stream", out_dir, window_ms, grace_ms, max_files_per_trigger)
 
 
 def window_join_outer_stream(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, window_ms: int = JOIN_WINDOW_MS, grace_ms: int = 0
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    window_ms: int = JOIN_WINDOW_MS,
+    grace_ms: int = 0,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The full outer window join with eager padding of both sides, run as a stream."""
-    return _window_job(spark, source_dir, "outer", "window_join_outer_stream", out_dir, window_ms, grace_ms)
+    return _window_job(spark, source_dir, "outer", "window_join_outer_stream", out_dir, window_ms, grace_ms, max_files_per_trigger)
 
 
 def window_join_gated_stream(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, window_ms: int = JOIN_WINDOW_MS, grace_ms: int = 0
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    window_ms: int = JOIN_WINDOW_MS,
+    grace_ms: int = 0,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The gated click-view window join run as a stream, the gate flag kept in checkpointed state."""
-    return _window_job(spark, source_dir, "gated", "window_join_gated_stream", out_dir, window_ms, grace_ms)
+    return _window_job(spark, source_dir, "gated", "window_join_gated_stream", out_dir, window_ms, grace_ms, max_files_per_trigger)
 
 
 # Table-side streams ---------------------------------------------------------------------

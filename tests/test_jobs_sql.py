@@ -122,3 +122,13 @@ def test_global_lookup_falls_back_without_broadcast(spark, data_root):
     source = os.path.join(data_root, "odd")
     result = lookup_jobs.global_lookup_left(spark, source, max_broadcast_bytes=0)
     assert_same(result, lookup_jobs.GLOBAL_LOOKUP_LEFT_SQL, source)
+
+
+def test_session_setting_for_rows_per_block(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    spark.conf.set("joinloom.rowsPerBlock", "400")
+    try:
+        result = table_jobs.table_join_outer(spark, source)
+        assert_same(result, table_jobs.TABLE_JOIN_OUTER_SQL, source)
+    finally:
+        spark.conf.unset("joinloom.rowsPerBlock")
