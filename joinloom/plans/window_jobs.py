@@ -12,7 +12,7 @@ tables; the tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from joinloom.functions.values import arrow_joiner, looks_padded
@@ -156,18 +156,23 @@ def padded_row_filter(spark: SparkSession, source_dir: str, window_ms: int = JOI
 def join_audit(spark: SparkSession, source_dir: str, out_dir: str | None = None, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
     """Counts of the outer window join's rows: matched pairs, padded views, padded clicks.
 
-    Every emitted row is written to the audit folder; the counts are taken
-    from what was written.
+    Every emitted row is written to the audit folder; the counts are observed
+    while the rows are written, so the audit is a single pass over the join.
     """
     views, clicks = stream_inputs(spark, source_dir)
-    audit = Output(spark, "join_audit", out_dir).write(wj.window_join(views, clicks, "outer", window_ms), "audit")
     vs, cs = F.col("view_seq").isNotNull(), F.col("click_seq").isNotNull()
-    return audit.agg(
+    observed = Observation("join_audit")
+    rows = wj.window_join(views, clicks, "outer", window_ms).observe(
+        observed,
         F.count(F.lit(1)).alias("total_rows"),
         F.count(F.when(vs & cs, 1)).alias("matched_rows"),
         F.count(F.when(~cs, 1)).alias("view_padded_rows"),
         F.count(F.when(~vs, 1)).alias("click_padded_rows"),
     )
+    Output(spark, "join_audit", out_dir).write(rows, "audit")
+    counts = observed.get
+    names = ["total_rows", "matched_rows", "view_padded_rows", "click_padded_rows"]
+    return spark.createDataFrame([tuple(int(counts[n]) for n in names)], ", ".join(f"{n} long" for n in names))
 
 
 def unmatched_views(spark: SparkSession, source_dir: str, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
