@@ -393,3 +393,64 @@ def global_lookup_stream(spark: SparkSession, source_dir: str, out_dir: str | No
     step = CompactedStateBatches(run.root, preloaded_compute(table, "left"), ())
     _await([_changelog_query(spark, views, run.root, step, True, "10 seconds")])
     return _read_result(spark, run.at("result"), JOINED_SCHEMA)
+
+
+# Spark's own stream-stream join ----------------------------------------------------------
+
+
+def native_window_join(views: DataFrame, clicks: DataFrame, window_ms: int = JOIN_WINDOW_MS, grace_ms: int = 0) -> DataFrame:
+    """The inner window join as Spark's stream-stream join on an event-time range, with watermarks.
+
+    Spark keeps both sides in its state store and evicts records once the
+    watermark (greatest event time seen minus ``window_ms + grace_ms``) has
+    passed them; records older than the watermark are dropped as late. Unlike
+    the arrival-order lateness of ``start_window_join`` this decision is made
+    per micro-batch, so it is the choice when approximate lateness is good
+    enough. Replayed copies are dropped while their ``seq`` is within the
+    watermark.
+    """
+    delay = f"{int(window_ms) + int(grace_ms)} milliseconds"
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        timed = df.select(
+            F.col("key").alias(f"{prefix}_key"),
+            F.col("seq").alias(f"{prefix}_seq"),
+            F.col("value").alias(f"{prefix}_value"),
+            F.col("ts_ms").alias(f"{prefix}_ts_ms"),
+            F.timestamp_millis("ts_ms").alias(f"{prefix}_time"),
+        ).withWatermark(f"{prefix}_time", delay)
+        return timed.dropDuplicatesWithinWatermark([f"{prefix}_seq"])
+
+    v = side(views, "v")
+    c = side(clicks, "c")
+    window = F.expr(f"INTERVAL {int(window_ms)} MILLISECONDS")
+    joined = v.join(
+        c,
+        (F.col("v_key") == F.col("c_key"))
+        & (F.col("c_time") >= F.col("v_time") - window)
+        & (F.col("c_time") <= F.col("v_time") + window),
+        "inner",
+    )
+    return joined.select(
+        F.col("v_key").alias("key"),
+        F.col("v_seq").alias("view_seq"),
+        F.col("c_seq").alias("click_seq"),
+        F.concat(F.col("v_value"), F.lit(", "), F.col("c_value")).alias("value"),
+        F.greatest("v_ts_ms", "c_ts_ms").alias("ts_ms"),
+    )
+
+
+def join_window(spark: SparkSession, source_dir: str, out_dir: str | None = None, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """The view-click window join run as Spark's own watermarked stream-stream join, appended to a result folder."""
+    run = _run_dir(spark, "join_window", out_dir)
+    views = _tagged(topic_stream(spark, table_path(source_dir, VIEW_STREAM)), "view", True).drop("side")
+    clicks = _tagged(topic_stream(spark, table_path(source_dir, CLICK_STREAM)), "click", True).drop("side")
+    rows = native_window_join(views, clicks, window_ms)
+    writer = (
+        rows.writeStream.format("parquet")
+        .option("path", run.at("result"))
+        .option("checkpointLocation", run.at("checkpoints/join"))
+        .outputMode("append")
+    )
+    _await([_trigger(writer, True, "10 seconds").start()])
+    return _read_result(spark, run.at("result"), JOINED_SCHEMA)

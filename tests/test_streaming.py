@@ -109,3 +109,32 @@ def test_user_keyed_transform_equals_the_change_filter(spark, data_root, scratch
     )
     query.awaitTermination()
     _same(spark.read.parquet(out).select("key", "seq", "value", "ts_ms"), table_jobs.keyed_transform(spark, source))
+
+
+def test_native_window_join_gives_the_inner_pairs(spark, scratch):
+    # The seven-key scenario set, shifted off epoch 0 (a watermarked join
+    # treats a record at time 0 as late), landed as one file per side.
+    base = 1_700_000_000_000
+    log = [
+        (1, "L", "A", "VIEW:A1", 0), (2, "L", "B", "VIEW:B1", 1000), (3, "R", "A", "CLICK:A1", 1000),
+        (4, "R", "C", "CLICK:C1", 2000), (5, "L", "C", "VIEW:C1", 3000), (6, "L", "D", "VIEW:D1", 4000),
+        (7, "R", "E", "CLICK:E1", 5000), (8, "L", "F", "VIEW:F1", 6000), (9, "L", "F", "VIEW:F2", 6000),
+        (10, "R", "F", "CLICK:F1", 7000), (11, "L", "G", "VIEW:G1", 8000), (12, "R", "G", "CLICK:G1", 9000),
+        (13, "R", "G", "CLICK:G2", 9000), (14, "R", "B", "CLICK:B1", 12000),
+    ]
+    topics = os.path.join(scratch, "topics")
+    for side, table in (("L", "view_stream"), ("R", "click_stream")):
+        rows = [(s, k, v, base + t) for s, sd, k, v, t in log if sd == side]
+        df = spark.createDataFrame(rows, "seq long, key string, value string, t long")
+        df.select("seq", "key", "value", F.timestamp_millis("t").alias("ts")).coalesce(1).write.parquet(
+            os.path.join(topics, f"{table}.parquet")
+        )
+    got = stream_jobs.join_window(spark, topics, out_dir=os.path.join(scratch, "out"))
+    assert sorted((r.key, r.value, r.ts_ms - base) for r in got.collect()) == [
+        ("A", "VIEW:A1, CLICK:A1", 1000),
+        ("C", "VIEW:C1, CLICK:C1", 3000),
+        ("F", "VIEW:F1, CLICK:F1", 7000),
+        ("F", "VIEW:F2, CLICK:F1", 7000),
+        ("G", "VIEW:G1, CLICK:G1", 9000),
+        ("G", "VIEW:G1, CLICK:G2", 9000),
+    ]
