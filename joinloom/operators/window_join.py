@@ -42,6 +42,10 @@ def bucketed_views(views: DataFrame, window_ms: int) -> DataFrame:
         F.col("ts_ms").alias("view_ts"),
         F.floor(F.col("ts_ms") / F.lit(w)).alias("_b"),
     )
+    # Explicit NOT NULL filters on every join column make the filters Spark
+    # infers for each join type redundant, so the joins that need the same
+    # columns read one and the same shuffle.
+    v = v.where(F.col("key").isNotNull() & F.col("_b").isNotNull() & F.col("view_seq").isNotNull() & F.col("view_ts").isNotNull())
     return v.repartition("key", "_b").dropDuplicates(["key", "_b", "view_seq"])
 
 
@@ -56,6 +60,7 @@ def bucketed_clicks(clicks: DataFrame, window_ms: int) -> DataFrame:
         F.col("ts_ms").alias("click_ts"),
         F.explode(F.array(own - 1, own, own + 1)).alias("_b"),
     )
+    c = c.where(F.col("key").isNotNull() & F.col("_b").isNotNull() & F.col("click_seq").isNotNull() & F.col("click_ts").isNotNull())
     return c.repartition("key", "_b").dropDuplicates(["key", "_b", "click_seq"])
 
 

@@ -22,6 +22,8 @@ def test_window_join_plan(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    # The pair join and each padding read the same full shuffle of their side.
+    assert plan.count("ReusedExchange") >= 2
     # Every shuffle is on the key and time bucket, except the one that
     # combines a click's three bucket copies.
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line]
