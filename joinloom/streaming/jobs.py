@@ -421,12 +421,18 @@ def native_window_join(views: DataFrame, clicks: DataFrame, window_ms: int = JOI
         ).withWatermark(f"{prefix}_time", delay)
         return timed.dropDuplicatesWithinWatermark([f"{prefix}_seq"])
 
-    v = side(views, "v")
-    c = side(clicks, "c")
+    # As in the batch join, the key is extended by a time bucket one window
+    # wide (clicks are copied to both neighbours), so each probe scans only a
+    # few seconds of a busy key's buffered records instead of all of them.
+    width = max(int(window_ms), 1)
+    v = side(views, "v").withColumn("v_b", F.floor(F.col("v_ts_ms") / F.lit(width)))
+    c_own = F.floor(F.col("c_ts_ms") / F.lit(width))
+    c = side(clicks, "c").withColumn("c_b", F.explode(F.array(c_own - 1, c_own, c_own + 1)))
     window = F.expr(f"INTERVAL {int(window_ms)} MILLISECONDS")
     joined = v.join(
         c,
         (F.col("v_key") == F.col("c_key"))
+        & (F.col("v_b") == F.col("c_b"))
         & (F.col("c_time") >= F.col("v_time") - window)
         & (F.col("c_time") <= F.col("v_time") + window),
         "inner",
