@@ -1,9 +1,8 @@
 """Continuously running, checkpointed joins over the topic tables.
 
 Every job reads its topics with ``readStream`` (any file format Spark reads;
-parquet here), keeps per-key state in Spark's checkpointed state store and
-appends its result rows through Spark's file sink, which commits each
-micro-batch exactly once, also across restarts from the checkpoint.
+parquet here) and tracks its progress in a streaming checkpoint, so a stopped
+job resumes where it left off.
 
 Window joins run as one ``foreachBatch`` step per micro-batch that decides
 lateness in arrival order and joins the batch with the records still within
@@ -14,6 +13,9 @@ split over many tasks within every micro-batch, and both publish each
 micro-batch exactly once through per-batch folders and commit markers
 (``streaming.commits``).
 
+Spark's own watermarked stream-stream join (``native_window_join``) keeps
+both sides in Spark's state store and appends through Spark's file sink.
+
 Each public job runs its queries until all available input is processed
 (``availableNow``) and returns the result folder's rows; ``start_*``
 functions return the running queries for continuous operation.
