@@ -386,8 +386,10 @@ def global_lookup_stream(spark: SparkSession, source_dir: str, out_dir: str | No
     its measured size allows.
     """
     run = _run_dir(spark, "global_lookup_stream", out_dir)
-    final = final_records(changelog_records(spark, source_dir, CLICK_CHANGELOG))
-    final.write.parquet(run.at("snapshot"))
+    if not exists(spark, run.at("snapshot/_SUCCESS")):
+        # Loaded once; a restart from the checkpoint reuses the same snapshot.
+        final = final_records(changelog_records(spark, source_dir, CLICK_CHANGELOG))
+        final.write.mode("overwrite").parquet(run.at("snapshot"))
     table = spark.read.parquet(run.at("snapshot"))
     if measure_table(table).bytes <= max_broadcast_bytes:
         table = F.broadcast(table)

@@ -19,11 +19,12 @@ from tests.helpers import duck_rows, spark_rows
 TOPICS = ("view_stream", "click_stream", "view_changelog", "click_changelog")
 
 
-def _land_parts(spark, source: str, target: str, parts: range) -> None:
+def _land_parts(spark, source: str, target: str, parts: range, whole: tuple[str, ...] = ()) -> None:
     """Write the rows of each topic whose arrival quartile is in ``parts`` as new files.
 
     The quartiles are cut on the arrival positions of all topics together, so
-    every landing is a common cut of the arrival order.
+    every landing is a common cut of the arrival order. Topics in ``whole``
+    land completely with the first landing.
     """
     frames = {t: spark.read.parquet(os.path.join(source, f"{t}.parquet")) for t in TOPICS}
     union = None
@@ -34,6 +35,10 @@ def _land_parts(spark, source: str, target: str, parts: range) -> None:
         F.when(F.col("seq") <= bounds[0], 0).when(F.col("seq") <= bounds[1], 1).when(F.col("seq") <= bounds[2], 2).otherwise(3)
     )
     for t, df in frames.items():
+        if t in whole:
+            if 0 in parts:
+                df.coalesce(1).write.parquet(os.path.join(target, f"{t}.parquet", "part=0"))
+            continue
         for p in parts:
             df.where(quartile == p).coalesce(1).write.parquet(os.path.join(target, f"{t}.parquet", f"part={p}"))
 
@@ -50,6 +55,8 @@ def _same(a, b) -> None:
         ("window_join_gated_stream", None),
         ("table_join_outer_stream", table_jobs.table_join_outer),
         ("table_lookup_stream", None),
+        ("global_lookup_stream", None),
+        ("table_join_service", table_jobs.table_join_inner),
         ("table_materialize_stream", table_jobs.table_snapshot),
     ],
 )
@@ -59,9 +66,11 @@ def test_restart_gives_the_uninterrupted_result(spark, data_root, scratch, strea
     out = os.path.join(scratch, "out")
     job = getattr(stream_jobs, stream_name)
 
-    _land_parts(spark, source, landing, range(0, 2))
+    # A preloaded table is complete before the stream starts; only views keep arriving.
+    whole = ("click_changelog",) if stream_name == "global_lookup_stream" else ()
+    _land_parts(spark, source, landing, range(0, 2), whole)
     job(spark, landing, out_dir=out)
-    _land_parts(spark, source, landing, range(2, 4))
+    _land_parts(spark, source, landing, range(2, 4), whole)
     restarted = job(spark, landing, out_dir=out)
 
     uninterrupted = job(spark, landing, out_dir=os.path.join(scratch, "again"))
