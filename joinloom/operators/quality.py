@@ -125,23 +125,26 @@ def _frequent_items(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[
     yield pd.concat([out, pd.DataFrame({"key": [None], "est": [total]})], ignore_index=True)
 
 
-def heavy_hitters(records: DataFrame, capacity: int = 5000, report_share: float = 0.0075) -> DataFrame:
-    """Approximate heavy-hitter keys with bounded count error.
+def heavy_hitter_summary(records: DataFrame, capacity: int = 5000) -> DataFrame:
+    """Misra-Gries summary of the records' keys: ``key``, ``est``; a NULL key row carries N.
 
     Records (only ``key`` and ``seq``) are hash-partitioned on ``seq`` so that
-    replayed copies meet in one task; each task keeps a Misra-Gries summary
-    of its distinct records, and only the summaries (at most ``capacity`` rows
-    per task) are shuffled and added. Estimates are low by at most
-    N / (capacity + 1); keys whose estimate reaches ``report_share`` of N are
-    reported.
+    replayed copies meet in one task; each task keeps a summary of its
+    distinct records, and only the summaries (at most ``capacity`` rows per
+    task) are shuffled and added. Estimates are low by at most
+    N / (capacity + 1).
     """
     ship_library(records.sparkSession)
     keyed = records.select("key", "seq").where(F.col("key").isNotNull()).repartition("seq")
     summaries = keyed.mapInPandas(lambda it: _frequent_items(it, capacity), schema="key string, est long")
-    totals = summaries.groupBy("key").agg(F.sum("est").alias("est")).persist()
-    row = totals.where(F.col("key").isNull()).first()
+    return summaries.groupBy("key").agg(F.sum("est").alias("est"))
+
+
+def heavy_hitters_from(summary: DataFrame, report_share: float = 0.0075) -> DataFrame:
+    """Keys of a summary whose estimate reaches ``report_share`` of N (one number to the driver)."""
+    row = summary.where(F.col("key").isNull()).first()
     total = 0 if row is None or row["est"] is None else int(row["est"])
-    return totals.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(report_share * total))).select(
+    return summary.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(report_share * total))).select(
         "key", F.col("est").cast("long").alias("est_records")
     )
 

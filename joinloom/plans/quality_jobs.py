@@ -125,10 +125,15 @@ def hot_key_report(spark: SparkSession, source_dir: str, n: int = 20) -> DataFra
     return quality.top_keys(views, n)
 
 
-def hot_key_estimate(spark: SparkSession, source_dir: str, capacity: int = 5000) -> DataFrame:
-    """Approximate heavy hitters of the view stream in one pass (keys of at least about 1% of records)."""
+def hot_key_estimate(spark: SparkSession, source_dir: str, capacity: int = 5000, out_dir: str | None = None) -> DataFrame:
+    """Approximate heavy hitters of the view stream in one pass (keys of at least about 1% of records).
+
+    The small summary is written to the run folder, so the pass over the
+    data runs once; the report is read from it.
+    """
     views = as_records(read_topic(spark, source_dir, VIEW_STREAM), require_value=False)
-    return quality.heavy_hitters(views, capacity)
+    summary = Output(spark, "hot_key_estimate", out_dir).write(quality.heavy_hitter_summary(views, capacity), "summary")
+    return quality.heavy_hitters_from(summary)
 
 
 def distinct_key_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
