@@ -7,10 +7,14 @@ and returns one row per document, piece or finding.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from joinloom.llm.binary_output import packed_matrix
 from joinloom.llm.near_duplicates import near_duplicates
+from joinloom.llm.packing import pack_documents
 from joinloom.llm.quality_rules import judge_quality
 from joinloom.llm.tables import read_table
+from joinloom.llm.tokens import read_vocabulary
 
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,3 +37,14 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every piece of every document with its place in the packed sequences and a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, source_dir, "documents"), read_vocabulary())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as packed id matrices with segment lengths and positions."""
+    return packed_matrix(read_table(spark, source_dir, "documents"), read_vocabulary())
