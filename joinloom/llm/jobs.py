@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinloom.llm.binary_output import packed_matrix
+from joinloom.llm.decontamination import find_leaks
 from joinloom.llm.near_duplicates import near_duplicates
 from joinloom.llm.packing import pack_documents
 from joinloom.llm.quality_rules import judge_quality
-from joinloom.llm.tables import read_table
+from joinloom.llm.sharding import balanced_shards, text_size
+from joinloom.llm.tables import read_table, text_of
 from joinloom.llm.tokens import read_vocabulary
 
 
@@ -48,3 +50,22 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as packed id matrices with segment lengths and positions."""
     return packed_matrix(read_table(spark, source_dir, "documents"), read_vocabulary())
+
+
+def byte_balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's shard and place in it, for eight shards of equal bytes."""
+    placed = balanced_shards(read_table(spark, source_dir, "documents").select("doc_id", "text"), shards=8)
+    return placed.select(
+        "doc_id",
+        text_size().alias("size"),
+        F.crc32(text_of().cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, also with other numbers and names."""
+    return find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
