@@ -9,10 +9,13 @@ stage costs no more than that stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from joinloom.llm.decontamination import find_leaks
 from joinloom.llm.near_duplicates import near_duplicates
 from joinloom.llm.packing import pack_documents
 from joinloom.llm.quality_rules import judge_quality
+from joinloom.llm.secret_scan import find_secrets, redact
 from joinloom.llm.tables import read_table, written
 from joinloom.llm.tokens import read_vocabulary
 
@@ -29,6 +32,17 @@ def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     return docs.join(first, "doc_id", "left_semi")
 
 
+def benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Keep documents that hold no benchmark question."""
+    leaking = find_leaks(docs, read_table(spark, source_dir, "benchmark")).select("doc_id")
+    return docs.join(leaking, "doc_id", "left_anti")
+
+
+def secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """All documents, with their secrets replaced by a placeholder."""
+    return redact(docs, find_secrets(docs)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def packing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of all documents in packed sequences."""
     return pack_documents(docs, read_vocabulary())
@@ -37,6 +51,8 @@ def packing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", quality),
     ("near-duplicates", near_copies),
+    ("benchmark decontamination", benchmark_leaks),
+    ("secret scans", secrets),
     ("packing", packing),
 ]
 

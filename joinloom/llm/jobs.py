@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from joinloom.llm.binary_output import packed_matrix
 from joinloom.llm.decontamination import find_leaks
+from joinloom.llm.licenses import find_licences
 from joinloom.llm.near_duplicates import near_duplicates
 from joinloom.llm.packing import pack_documents
+from joinloom.llm.preference_ranking import score_quality
 from joinloom.llm.quality_rules import judge_quality
+from joinloom.llm.secret_scan import find_secrets
 from joinloom.llm.sharding import balanced_shards, text_size
 from joinloom.llm.tables import read_table, text_of
 from joinloom.llm.tokens import read_vocabulary
@@ -69,3 +72,22 @@ def byte_balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item found in a document, also with other numbers and names."""
     return find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every long random-looking value in the documents with its probability of being a secret, the value as a hash."""
+    found = find_secrets(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "word_number", F.sha2("candidate", 256).alias("value_sha256"), "probability", "is_secret")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quality score for every document; the quarter of ids marked ``held_out`` is never learnt from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    scored = score_quality(read_table(spark, source_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every paragraph with a licence notice and its licence family."""
+    return find_licences(read_table(spark, source_dir, "documents"))
