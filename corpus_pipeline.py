@@ -22,19 +22,19 @@ from joinloom.llm.tokens import read_vocabulary
 
 def quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents that the quality rules accept."""
-    kept = judge_quality(docs.select("doc_id", "text")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return judge_quality(docs, keep_text=True).where("kept").select(docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    copies = written(near_duplicates(docs).where("doc_id != class_id").select("doc_id"), "near_copies")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark question."""
-    leaking = find_leaks(docs, read_table(spark, source_dir, "benchmark")).select("doc_id")
+    benchmark = read_table(spark, source_dir, "benchmark")
+    leaking = written(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaking_documents")
     return docs.join(leaking, "doc_id", "left_anti")
 
 

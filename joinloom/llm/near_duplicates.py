@@ -182,14 +182,8 @@ def _element_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), elements], names=["id", "elements"])
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _similar(pairs: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle multisets reach ``threshold``, checked exactly."""
-    pairs = written(pairs, "near_duplicate_pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    elements = written(
-        texts.join(ids, "id", "left_semi").mapInArrow(_element_rows, "id long, elements array<long>"),
-        "near_duplicate_elements",
-    )
     left = elements.select(F.col("id").alias("a"), F.col("elements").alias("of_a"))
     right = elements.select(F.col("id").alias("b"), F.col("elements").alias("of_b"))
     a, b = F.size("of_a"), F.size("of_b")
@@ -276,11 +270,17 @@ def near_duplicates(
     )
     members = written(keys.join(buckets, "band").select("band", "id", "leader"), "bucket_members")
     led = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = written(_similar(led, texts, threshold), "links")
+    led = written(led, "near_duplicate_pairs")
+    compared = written(members.select("id").distinct(), "compared_ids")
+    elements = written(
+        texts.join(compared, "id", "left_semi").mapInArrow(_element_rows, "id long, elements array<long>"),
+        "shingle_elements",
+    )
+    links = written(_similar(led, elements, threshold), "links")
     groups = connected(links)
 
-    apart = _unlinked_pairs(members, groups, led)
-    more = written(_similar(apart, texts, threshold), "links")
+    apart = written(_unlinked_pairs(members, groups, led), "near_duplicate_pairs")
+    more = written(_similar(apart, elements, threshold), "links")
     if not more.isEmpty():
         groups = connected(links.union(more))
     return (

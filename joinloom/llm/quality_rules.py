@@ -79,13 +79,13 @@ def _words_in_repeats(windows: Column) -> Column:
 
 
 def text_features(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` without its text but with the counts in ``FEATURES``, all taken over the whole text.
+    """``docs`` with the counts in ``FEATURES``, all taken over the whole text.
 
     ``word_chars`` counts characters inside words, ``n_dup_lines`` the lines
     with a word that equal an earlier line, ``n_repeat_words`` the words in
     three-word windows found at least twice.
     """
-    kept = [c for c in docs.columns if c not in (*FEATURES, text_column)]
+    kept = [c for c in docs.columns if c not in FEATURES]
     text = text_of(text_column)
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(
@@ -197,14 +197,16 @@ def judge_quality(
     max_repeat_percent: int = 50,
     min_probability: float = 0.5,
     rules: Sequence[Rule] = RULES,
+    keep_text: bool = False,
 ) -> DataFrame:
     """Every document with its counts, votes, ``p_good``, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts too short or too repetitive to be judged;
     others are kept when ``p_good`` reaches ``min_probability``. The text
-    column itself is not part of the result; join back on the id for it.
+    itself is part of the result with ``keep_text``, which saves joining it back.
     """
-    voted = written(text_features(docs, text_column).withColumns(votes(rules)), "quality_votes")
+    voted = text_features(docs, text_column).withColumns(votes(rules))
+    voted = written(voted if keep_text else voted.drop(text_column), "quality_votes")
     names = [f"vote_{r.name}" for r in rules]
     patterns = voted.groupBy(*names).count().collect()
     model = fit_votes([(tuple(row[n] for n in names), row["count"]) for row in patterns], rules)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from joinloom.llm.tables import text_of, written
 
-CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
 # Words before a value that name a credential, and words that name other long values.
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential|bearer)"
 OTHER_WORDS = r"(?i)(sha-?\d*|md5|checksum|digest|commit|revision|uuid|guid|fingerprint|etag|isbn|card|phone|order)"
