@@ -108,8 +108,9 @@ def balanced_shards(
     runs = placed.groupBy("shard", task).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
     before = Window.partitionBy("shard").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     starts = runs.select("shard", "_task", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    # At most one row per task and one more per shard.
     return (
         placed.withColumn("_task", task)
-        .join(starts, ["shard", "_task"])
+        .join(F.broadcast(starts), ["shard", "_task"])
         .select(*kept, "shard", (F.col("_row") - F.col("_first") + F.col("_start")).alias("slot"))
     )

@@ -119,10 +119,10 @@ def test_secrets_are_told_from_other_long_values(spark):
     texts = [f'some words token = "{value(k, 40)}" more' for k in range(30)]
     texts += [f"paid with {10**15 + k * 7919} today" for k in range(30)]
     texts += [f"checksum sha1 {value(1000 + k, 40)} of the file" for k in range(30)]
-    texts += [None, "", "no candidates at all", f"API_KEY={value(77, 32)}"]
+    texts += [None, "", "no candidates at all", *(f"API_KEY={value(2000 + k, 32)}" for k in range(10))]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
     found = find_secrets(docs)
-    assert {r["doc_id"] for r in found.where("is_secret").collect()} == {*range(30), 93}
+    assert {r["doc_id"] for r in found.where("is_secret").collect()} == {*range(30), *range(93, 103)}
     clean = {r["doc_id"]: r["text"] for r in redact(docs, found).collect()}
     assert clean[0] == 'some words token = "<secret>" more' and clean[93] == "API_KEY=<secret>"
     assert all(clean[i] == texts[i] for i in range(30, 93))
