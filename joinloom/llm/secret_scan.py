@@ -133,9 +133,8 @@ def find_secrets(
         training = part if training is None else training.union(part)
     training = written(training.drop("_order"), "secret_training")
     if training.select("label").distinct().count() < 2:
-        return described.drop("label").withColumns(
-            {"probability": F.lit(None).cast("double"), "is_secret": ~F.coalesce(described["label"] == 0, F.lit(False))}
-        )
+        settled = F.coalesce(F.col("label") == 0, F.lit(False))
+        return described.withColumns({"probability": F.lit(None).cast("double"), "is_secret": ~settled}).drop("label")
     vector = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     forest = RandomForestClassifier(
         featuresCol="_features", probabilityCol="_probability", numTrees=30, maxDepth=6, seed=7, featureSubsetStrategy="sqrt"
