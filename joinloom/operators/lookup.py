@@ -115,7 +115,7 @@ def as_of_lookup(
     scanned = prefix_scan(rows, ["lk"], ["seq"], [Scan("cur", F.col("rec"), "last")], blocks, dedupe_on=["seq"])
     hits = scanned.where("is_stream").select("key", F.col("seq").alias("view_seq"), "view_value", "view_ts", "cur")
     if how == "left":
-        hits = hits.unionByName(_misses(s.where(F.col("lk").isNull())))
+        hits = hits.unionByName(_misses(s.where(F.col("lk").isNull()).dropDuplicates(["view_seq"])))
     return _finish(hits, how, joiner)
 
 

@@ -45,8 +45,8 @@ class Blocks:
         """Block number of each value; monotone non-decreasing in the value."""
         if self.count <= 1:
             return F.lit(0)
-        raw = F.floor((col.cast("double") - F.lit(self.lo)) / F.lit(self.width)).cast("int")
-        return F.least(F.greatest(raw, F.lit(0)), F.lit(self.count - 1))
+        raw = (col.cast("double") - F.lit(self.lo)) / F.lit(self.width)
+        return F.least(F.greatest(raw, F.lit(0.0)), F.lit(self.count - 1.0)).cast("int")
 
 
 SINGLE_BLOCK = Blocks(0.0, 1.0, 1)

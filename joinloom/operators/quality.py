@@ -102,22 +102,18 @@ def top_keys(records: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _frequent_items(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's distinct records: at most ``capacity`` counters.
+    """Misra-Gries summary of one partition's records: at most ``capacity`` counters.
 
-    The partition holds all copies of its ``seq`` values, so copies are
-    dropped here. Each count is below the true count by at most (records of
+    Each count is below the true count by at most (records of
     the partition) / (capacity + 1); summaries of partitions add up to a
     summary of the whole input. A row with a NULL key carries the number of
-    distinct records.
+    records.
     """
     counts = pd.Series(dtype="int64")
-    seen: set = set()
     total = 0
     for pdf in batches:
-        fresh = pdf[~pdf["seq"].isin(seen)].drop_duplicates("seq")
-        seen.update(fresh["seq"].tolist())
-        total += len(fresh)
-        counts = counts.add(fresh["key"].value_counts(), fill_value=0)
+        total += len(pdf)
+        counts = counts.add(pdf["key"].value_counts(), fill_value=0)
         if len(counts) > capacity:
             cut = counts.nlargest(capacity + 1).iloc[-1]
             counts = counts[counts > cut] - cut
@@ -128,14 +124,13 @@ def _frequent_items(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[
 def heavy_hitter_summary(records: DataFrame, capacity: int = 5000) -> DataFrame:
     """Misra-Gries summary of the records' keys: ``key``, ``est``; a NULL key row carries N.
 
-    Records (only ``key`` and ``seq``) are hash-partitioned on ``seq`` so that
-    replayed copies meet in one task; each task keeps a summary of its
-    distinct records, and only the summaries (at most ``capacity`` rows per
+    Replayed copies are dropped by an aggregation on ``seq``, which can spill;
+    each task keeps a summary of its records, and only the summaries (at most ``capacity`` rows per
     task) are shuffled and added. Estimates are low by at most
     N / (capacity + 1).
     """
     ship_library(records.sparkSession)
-    keyed = records.select("key", "seq").where(F.col("key").isNotNull()).repartition("seq")
+    keyed = records.select("key", "seq").where(F.col("key").isNotNull()).dropDuplicates(["seq"])
     summaries = keyed.mapInPandas(lambda it: _frequent_items(it, capacity), schema="key string, est long")
     return summaries.groupBy("key").agg(F.sum("est").alias("est"))
 
@@ -158,7 +153,7 @@ def distinct_keys_estimate(records: DataFrame, table_name: str, buckets: int = 6
     error of the sum is about ``rsd / sqrt(buckets)``, and the sketches are
     merged in ``buckets`` tasks instead of one.
     """
-    bucket = (F.abs(F.hash("key")) % F.lit(buckets)).alias("_bucket")
+    bucket = (F.pmod(F.hash("key"), F.lit(buckets))).alias("_bucket")
     per_bucket = records.where(F.col("key").isNotNull()).groupBy(bucket).agg(
         F.approx_count_distinct("key", rsd).alias("n")
     )

@@ -51,5 +51,5 @@ class Output:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        back = self.spark.read.parquet(target)
+        back = self.spark.read.schema(df.schema).parquet(target)
         return back.select(*df.columns)

@@ -9,9 +9,8 @@ batch into the next state version. Per-key order comes from the blocked
 ordered scans of the batch operators, so a busy key is split over many tasks
 within each micro-batch.
 
-Each micro-batch is expected to be a cut of the arrival order across the
-inputs; records whose ``seq`` is not above the previous batch's greatest are
-replayed copies and are dropped.
+The records of each call must follow those of earlier calls in the arrival
+order; ``arrival.InArrivalOrder`` sees to that.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from joinloom.operators.lookup import LOOKUP_COLUMNS, as_of_lookup
 from joinloom.operators.ordered import plan_blocks
 from joinloom.operators.table_join import CHANGE_COLUMNS, table_join
 from joinloom.operators.tables import final_records
+from joinloom.streaming.arrival import new_records
 from joinloom.streaming.commits import BatchFolders
 
 RECORDS = "side string, key string, seq long, value string, ts_ms long"
@@ -62,8 +62,6 @@ class CompactedStateBatches:
             since = spark.read.schema(PROGRESS).parquet(f.at(f"progress/batch={prev}")).first()["max_seq"]
 
         fresh = batch.select("side", "key", "seq", "value", "ts_ms")
-        if since is not None:
-            fresh = fresh.where(F.col("seq") > F.lit(int(since)))
         records = state.unionByName(fresh)
         blocks = plan_blocks(records, "seq", self.rows_per_block)
         rows = self.compute(records, blocks)
@@ -102,22 +100,36 @@ def lookup_compute(how: str) -> Compute:
     return compute
 
 
-def preloaded_compute(final_table: DataFrame, how: str = "left") -> Compute:
-    """Views looked up in a table loaded once before the stream (``final_table``: key, seq, value, ts_ms)."""
-    def compute(records: DataFrame, blocks) -> DataFrame:
-        views = records.where(F.col("side") == "view").dropDuplicates(["seq"]).alias("v")
+class PreloadedLookupBatches:
+    """``foreachBatch`` step: views looked up in a table loaded once before the stream.
+
+    ``final_table`` holds key, seq, value and ts_ms. Views may arrive in any
+    order. A left lookup reports every view, so a copy of a view from an
+    earlier batch is known by its result.
+    """
+
+    def __init__(self, root: str, final_table: DataFrame):
+        self.folders = BatchFolders(root)
+        self.final_table = final_table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        f = self.folders
+        if f.done(batch.sparkSession, batch_id):
+            return
+        earlier = f.last_committed(batch.sparkSession, batch_id)
+        fresh = batch.dropDuplicates(["seq"]) if earlier is None else new_records(batch, f.at("result"), batch_id)
+        f.write(self.look_up(fresh), "result", batch_id)
+        f.commit(batch.sparkSession, batch_id)
+
+    def look_up(self, records: DataFrame) -> DataFrame:
+        final_table = self.final_table
+        views = records.alias("v")
         t = final_table.select(F.col("key").alias("t_key"), F.col("seq").alias("t_seq"), F.col("value").alias("t_value"))
-        joined = views.join(t, F.col("v.key") == F.col("t_key"), "left")
         live = F.col("t_value").isNotNull()
-        if how == "inner":
-            joined = joined.where(live)
-        return joined.select(
+        return views.join(t, F.col("v.key") == F.col("t_key"), "left").select(
             F.col("v.key").alias("key"),
             F.col("v.seq").alias("view_seq"),
             F.when(live, F.col("t_seq")).alias("click_seq"),
             format_pair(F.col("v.value"), F.col("t_value")).alias("value"),
             F.col("v.ts_ms").alias("ts_ms"),
-            F.col("v.seq").alias("_trigger"),
         )
-
-    return compute

@@ -24,6 +24,7 @@ functions return the running queries for continuous operation.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from joinloom.operators.lookup import measure_table
 from joinloom.operators.tables import final_records, snapshot
-from joinloom.streaming.changelog import CompactedStateBatches, lookup_compute, preloaded_compute, table_join_compute
+from joinloom.streaming.arrival import InArrivalOrder
+from joinloom.streaming.changelog import CompactedStateBatches, PreloadedLookupBatches, lookup_compute, table_join_compute
 from joinloom.streaming.commits import BatchFolders, exists, is_file
 from joinloom.plans.common import JOIN_WINDOW_MS
 from joinloom.plans.lookup_jobs import GLOBAL_PRELOADED_LEFT_SQL, TABLE_LOOKUP_LEFT_SQL
@@ -159,6 +161,10 @@ def _trigger(writer, available_now: bool, interval: str):
 # Window joins ---------------------------------------------------------------------------
 
 
+def _window_step(root: str, how: str, window_ms: int, grace_ms: int, rows_per_block: int | None = None) -> InArrivalOrder:
+    return InArrivalOrder(root, ("view", "click"), WindowJoinBatches(root, how, window_ms, grace_ms, rows_per_block))
+
+
 def start_window_join(
     spark: SparkSession,
     views: DataFrame,
@@ -176,16 +182,18 @@ def start_window_join(
     Results go to ``run.at("result")``, late records to ``run.at("late")``.
     """
     union = _tagged(views, "view", True).unionByName(_tagged(clicks, "click", True))
-    step = WindowJoinBatches(run.root, how, window_ms, grace_ms, rows_per_block)
+    step = _window_step(run.root, how, window_ms, grace_ms, rows_per_block)
     writer = union.writeStream.foreachBatch(step).option("checkpointLocation", run.at("checkpoints/join"))
     return _trigger(writer, available_now, interval).start()
 
 
-def _window_job(spark, source_dir, how, job, out_dir, window_ms, grace_ms, max_files_per_trigger=None) -> DataFrame:
+def _window_job(spark, source_dir, how, job, out_dir, window_ms, grace_ms, max_files_per_trigger, inputs_complete) -> DataFrame:
     run = _run_dir(spark, job, out_dir)
     views = topic_stream(spark, table_path(source_dir, VIEW_STREAM), max_files_per_trigger)
     clicks = topic_stream(spark, table_path(source_dir, CLICK_STREAM), max_files_per_trigger)
     _await([start_window_join(spark, views, clicks, run, how, window_ms, grace_ms, available_now=True)])
+    if inputs_complete:
+        _window_step(run.root, how, window_ms, grace_ms).finish(spark)
     return _read_result(spark, run.at("result"), JOINED_SCHEMA)
 
 
@@ -202,9 +210,10 @@ def window_join_inner_stream(
     window_ms: int = JOIN_WINDOW_MS,
     grace_ms: int = 0,
     max_files_per_trigger: int | None = None,
+    inputs_complete: bool = True,
 ) -> DataFrame:
     """The view-click window join run as a stream, late records left out, resumable from its checkpoint."""
-    return _window_job(spark, source_dir, "inner", "window_join_inner_stream", out_dir, window_ms, grace_ms, max_files_per_trigger)
+    return _window_job(spark, source_dir, "inner", "window_join_inner_stream", out_dir, window_ms, grace_ms, max_files_per_trigger, inputs_complete)
 
 
 def window_join_left_stream(
@@ -214,9 +223,10 @@ def window_join_left_stream(
     window_ms: int = JOIN_WINDOW_MS,
     grace_ms: int = 0,
     max_files_per_trigger: int | None = None,
+    inputs_complete: bool = True,
 ) -> DataFrame:
     """The left window join with eager view padding, run as a stream."""
-    return _window_job(spark, source_dir, "left", "window_join_left_stream", out_dir, window_ms, grace_ms, max_files_per_trigger)
+    return _window_job(spark, source_dir, "left", "window_join_left_stream", out_dir, window_ms, grace_ms, max_files_per_trigger, inputs_complete)
 
 
 def window_join_outer_stream(
@@ -226,9 +236,10 @@ def window_join_outer_stream(
     window_ms: int = JOIN_WINDOW_MS,
     grace_ms: int = 0,
     max_files_per_trigger: int | None = None,
+    inputs_complete: bool = True,
 ) -> DataFrame:
     """The full outer window join with eager padding of both sides, run as a stream."""
-    return _window_job(spark, source_dir, "outer", "window_join_outer_stream", out_dir, window_ms, grace_ms, max_files_per_trigger)
+    return _window_job(spark, source_dir, "outer", "window_join_outer_stream", out_dir, window_ms, grace_ms, max_files_per_trigger, inputs_complete)
 
 
 def window_join_gated_stream(
@@ -238,28 +249,34 @@ def window_join_gated_stream(
     window_ms: int = JOIN_WINDOW_MS,
     grace_ms: int = 0,
     max_files_per_trigger: int | None = None,
+    inputs_complete: bool = True,
 ) -> DataFrame:
     """The gated click-view window join run as a stream, the gate flag kept in checkpointed state."""
-    return _window_job(spark, source_dir, "gated", "window_join_gated_stream", out_dir, window_ms, grace_ms, max_files_per_trigger)
+    return _window_job(spark, source_dir, "gated", "window_join_gated_stream", out_dir, window_ms, grace_ms, max_files_per_trigger, inputs_complete)
 
 
 # Table-side streams ---------------------------------------------------------------------
 
 
 def _changelog_query(
-    spark: SparkSession, union: DataFrame, root: str, step: CompactedStateBatches, available_now: bool, interval: str
+    spark: SparkSession, union: DataFrame, root: str, step: Callable[[DataFrame, int], None], available_now: bool, interval: str
 ) -> StreamingQuery:
     writer = union.writeStream.foreachBatch(step).option("checkpointLocation", f"{root.rstrip('/')}/checkpoints/step")
     return _trigger(writer, available_now, interval).start()
 
 
+def _table_join_step(root: str, how: str, rows_per_block: int | None = None) -> InArrivalOrder:
+    sides = ("view", "click")
+    return InArrivalOrder(root, sides, CompactedStateBatches(root, table_join_compute(how), sides, rows_per_block))
+
+
 def start_table_join(
     spark: SparkSession, views: DataFrame, clicks: DataFrame, root: str, how: str,
     available_now: bool = False, interval: str = "10 seconds", rows_per_block: int | None = None,
 ) -> StreamingQuery:
     """Start the table-table join over two streaming changelog sources; results under ``root/result``."""
     union = _tagged(views, "view", False).unionByName(_tagged(clicks, "click", False))
-    step = CompactedStateBatches(root, table_join_compute(how), ("view", "click"), rows_per_block)
+    step = _table_join_step(root, how, rows_per_block)
     return _changelog_query(spark, union, root, step, available_now, interval)
 
 
@@ -314,22 +331,30 @@ def table_materialize_stream(spark: SparkSession, source_dir: str, out_dir: str
     return read_table(spark, run.at("table"))
 
 
-def _table_join_job(spark: SparkSession, source_dir: str, job: str, how: str, out_dir: str | None) -> DataFrame:
+def _table_join_job(spark: SparkSession, source_dir: str, job: str, how: str, out_dir, max_files_per_trigger, inputs_complete) -> DataFrame:
     run = _run_dir(spark, job, out_dir)
-    views = topic_stream(spark, table_path(source_dir, VIEW_CHANGELOG))
-    clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG))
+    views = topic_stream(spark, table_path(source_dir, VIEW_CHANGELOG), max_files_per_trigger)
+    clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG), max_files_per_trigger)
     _await([start_table_join(spark, views, clicks, run.root, how, available_now=True)])
+    if inputs_complete:
+        _table_join_step(run.root, how).finish(spark)
     return _read_result(spark, run.at("result"), CHANGE_SCHEMA)
 
 
-def table_join_outer_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def table_join_outer_stream(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int | None = None, inputs_complete: bool = True,
+) -> DataFrame:
     """The full outer table join run continuously over both changelog topics."""
-    return _table_join_job(spark, source_dir, "table_join_outer_stream", "outer", out_dir)
+    return _table_join_job(spark, source_dir, "table_join_outer_stream", "outer", out_dir, max_files_per_trigger, inputs_complete)
 
 
-def result_topic_write(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def result_topic_write(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int | None = None, inputs_complete: bool = True,
+) -> DataFrame:
     """Publish the outer table join's change rows as keyed records with tombstones, exactly once."""
-    return _table_join_job(spark, source_dir, "result_topic_write", "outer", out_dir)
+    return _table_join_job(spark, source_dir, "result_topic_write", "outer", out_dir, max_files_per_trigger, inputs_complete)
 
 
 def start_table_join_service(
@@ -356,7 +381,9 @@ def start_table_join_service(
     return [join, view_table, click_table]
 
 
-def table_join_service(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def table_join_service(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, inputs_complete: bool = True
+) -> DataFrame:
     """Run the service over all available input and return the published change rows."""
     run = _run_dir(spark, "table_join_service", out_dir)
     _await(
@@ -364,17 +391,24 @@ def table_join_service(spark: SparkSession, source_dir: str, out_dir: str | None
             spark, table_path(source_dir, VIEW_CHANGELOG), table_path(source_dir, CLICK_CHANGELOG), run.root, available_now=True
         )
     )
+    if inputs_complete:
+        _table_join_step(run.at("join"), "inner").finish(spark)
     return _read_result(spark, run.at("join/result"), CHANGE_SCHEMA)
 
 
-def table_lookup_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def table_lookup_stream(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int | None = None, inputs_complete: bool = True,
+) -> DataFrame:
     """Continuous left lookup of arriving views in the click table kept current from its topic."""
     run = _run_dir(spark, "table_lookup_stream", out_dir)
-    views = topic_stream(spark, table_path(source_dir, VIEW_STREAM))
-    clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG))
+    views = topic_stream(spark, table_path(source_dir, VIEW_STREAM), max_files_per_trigger)
+    clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG), max_files_per_trigger)
     union = _tagged(views, "view", True).unionByName(_tagged(clicks, "click", False))
-    step = CompactedStateBatches(run.root, lookup_compute("left"), ("click",))
+    step = InArrivalOrder(run.root, ("view", "click"), CompactedStateBatches(run.root, lookup_compute("left"), ("click",)))
     _await([_changelog_query(spark, union, run.root, step, True, "10 seconds")])
+    if inputs_complete:
+        step.finish(spark)
     return _read_result(spark, run.at("result"), JOINED_SCHEMA)
 
 
@@ -394,7 +428,7 @@ def global_lookup_stream(spark: SparkSession, source_dir: str, out_dir: str | No
     if measure_table(table).bytes <= max_broadcast_bytes:
         table = F.broadcast(table)
     views = _tagged(topic_stream(spark, table_path(source_dir, VIEW_STREAM)), "view", True)
-    step = CompactedStateBatches(run.root, preloaded_compute(table, "left"), ())
+    step = PreloadedLookupBatches(run.root, table)
     _await([_changelog_query(spark, views, run.root, step, True, "10 seconds")])
     return _read_result(spark, run.at("result"), JOINED_SCHEMA)
 

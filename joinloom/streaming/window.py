@@ -76,7 +76,7 @@ class WindowJoinBatches:
             return
         buffer, armed, carried_ts, carried_seq = self._previous(spark, batch_id)
 
-        records = batch.select(*RECORD_COLUMNS)
+        records = batch.select(*RECORD_COLUMNS).dropDuplicates(["seq"])
         scanned = with_max_seen(records, plan_blocks(records, "seq", self.rows_per_block))
         seen = F.col("max_seen_ms") if carried_ts is None else F.greatest(F.col("max_seen_ms"), F.lit(int(carried_ts)))
         flagged = scanned.withColumn("max_seen_ms", seen).withColumn(
@@ -95,9 +95,6 @@ class WindowJoinBatches:
         late.write.mode("overwrite").parquet(self.at(f"late/batch={batch_id}"))
 
         kept = flagged.where(~F.col("late")).select(*RECORD_COLUMNS)
-        if carried_seq is not None:
-            # Replayed copies of records from earlier batches are not new.
-            kept = kept.where(F.col("seq") > F.lit(int(carried_seq)))
         stats = kept.agg(F.max("ts_ms").alias("t"), F.max("seq").alias("s")).first()
         new_ts = max([x for x in (carried_ts, stats["t"]) if x is not None], default=None)
         new_seq = max([x for x in (carried_seq, stats["s"]) if x is not None], default=None)
