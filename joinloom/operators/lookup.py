@@ -14,8 +14,9 @@ size and the most versions of one key must be within bounds, otherwise the
 partitioned as-of plan runs instead. Both plans give the same rows.
 
 *Preloaded*: the table is loaded completely before any stream record, so each
-record sees the key's final value. The final table has one row per key; it is
-broadcast when its measured size allows, else joined with a shuffle.
+record sees the key's final value. The final table has one row per key and is
+written once; it is broadcast when its measured size allows, else joined with a
+shuffle in which adaptive execution can split a busy key's stream records.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from joinloom.functions.values import Joiner, KeyMapper, format_pair, identity_key
 from joinloom.operators.ordered import Blocks, Scan, plan_blocks, prefix_scan
 from joinloom.operators.tables import final_records, table_versions
+from joinloom.session import new_output_dir
 
 # Broadcast limit for a replicated or preloaded table, in bytes of key and value text.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -81,6 +83,13 @@ def _finish(hits: DataFrame, how: str, joiner: Joiner) -> DataFrame:
     )
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder, so that measuring and joining do not compute it twice."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _misses(no_key: DataFrame) -> DataFrame:
     return no_key.select("key", "view_seq", "view_value", "view_ts", F.lit(None).cast("struct<seq:bigint,value:string,ts_ms:bigint>").alias("cur"))
 
@@ -132,7 +141,7 @@ def replicated_lookup(
     """As-of lookup against a table copied to every task, when its measured size allows."""
     if blocks is None:
         blocks = plan_blocks(stream.select("seq").unionByName(table.select("seq")), "seq")
-    versions = table_versions(table, blocks)
+    versions = _written(table_versions(table, blocks), "table_versions")
     size = measure_table(versions)
     if size.bytes > max_broadcast_bytes or size.max_rows_per_key > max_versions_per_key:
         return as_of_lookup(stream, table, how, blocks, key_mapper, joiner)
@@ -162,7 +171,7 @@ def preloaded_lookup(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Lookup in the table's final state, loaded completely before the stream."""
-    final = final_records(table).select("key", F.struct("seq", "value", "ts_ms").alias("cur"))
+    final = _written(final_records(table).select("key", F.struct("seq", "value", "ts_ms").alias("cur")), "final_table")
     size = measure_table(final.select("key", F.col("cur.value").alias("value")))
     if size.bytes <= max_broadcast_bytes:
         final = F.broadcast(final)

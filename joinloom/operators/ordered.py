@@ -6,11 +6,14 @@ previous record, a running count. ``Window.partitionBy(key)`` gives that, but
 puts every row of a key in one task; a key that holds a third of the data
 would then run in a single task.
 
-``prefix_scan`` splits the ordering column into contiguous *blocks* and runs
-the window per ``(key, block)``. A per-``(key, block)`` summary, one row per
-group, is scanned over the blocks of each key to get what earlier (or later)
-blocks contribute, and is joined back. Only the summary is ordered per key,
-and it has at most one row per block.
+``prefix_scan`` finds the *busy* keys, those with more rows than one block may
+hold, and splits only their rows into contiguous blocks of the ordering
+column. All other keys run in a plain window. For busy keys a summary with one
+row per ``(key, block)`` is scanned over the blocks to get what earlier (or
+later) blocks contribute, and is joined back.
+
+Blocks are cut at quantiles of the ordering column, so a few far-off positions
+or times do not put everything else into one block.
 
 Without keys the same scheme gives a global running aggregate (for example
 the greatest event time seen so far in arrival order) without moving every
@@ -22,34 +25,41 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_blk"
-# Default number of rows per block: large enough that the summary stays small,
-# small enough that one (key, block) group fits comfortably in one task.
+# Block of all rows of a key that is not busy.
+WHOLE_KEY = -1
+# Default number of rows per block: small enough that one block fits comfortably in one task.
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
-# Largest block summary that is broadcast when scanning without keys.
-MAX_BROADCAST_BLOCKS = 1_000_000
+# Most blocks; beyond that, blocks grow with the data.
+MAX_BLOCKS = 10_000
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Contiguous ranges of an ordering column: ``count`` blocks of equal width from ``lo``."""
+    """Contiguous ranges of an ordering column, cut at ``bounds``; ``rows`` is the intended size of one."""
+
+    bounds: tuple[float, ...] = ()
+    rows: int = DEFAULT_ROWS_PER_BLOCK
 
-    lo: float
-    width: float
-    count: int
+    @property
+    def count(self) -> int:
+        return len(self.bounds) + 1
 
-    def of(self, col: Column) -> Column:
-        """Block number of each value; monotone non-decreasing in the value."""
-        if self.count <= 1:
-            return F.lit(0)
-        raw = (col.cast("double") - F.lit(self.lo)) / F.lit(self.width)
-        return F.least(F.greatest(raw, F.lit(0.0)), F.lit(self.count - 1.0)).cast("int")
+    def number(self, df: DataFrame, col: str) -> DataFrame:
+        """Add each row's block number, which never falls as ``col`` rises; NULL counts as the lowest value."""
+        if not self.bounds:
+            return df.withColumn(BLOCK, F.lit(0))
+        splits = [-math.inf, *self.bounds, math.inf]
+        cut = Bucketizer(splits=splits, inputCol="_at", outputCol=BLOCK)
+        placed = cut.transform(df.withColumn("_at", F.coalesce(F.col(col).cast("double"), F.lit(-math.inf))))
+        return placed.withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_at")
 
 
-SINGLE_BLOCK = Blocks(0.0, 1.0, 1)
+SINGLE_BLOCK = Blocks()
 
 
 ROWS_PER_BLOCK_CONF = "joinloom.rowsPerBlock"
@@ -65,19 +75,29 @@ def rows_per_block_setting(df: DataFrame, rows_per_block: int | None = None) ->
 def plan_blocks(df: DataFrame, col: str, rows_per_block: int | None = None) -> Blocks:
     """Choose blocks over ``col`` so that each holds about ``rows_per_block`` rows.
 
-    Runs one small aggregate (min, max, count of one column) and brings three
-    numbers to the driver. Without ``rows_per_block`` the session setting
-    ``joinloom.rowsPerBlock`` (default 2,000,000) applies.
+    Counts the rows and, when they need more than one block, estimates the
+    quantiles of ``col``; only those (at most ``MAX_BLOCKS``) reach the driver.
+    Without ``rows_per_block`` the session setting ``joinloom.rowsPerBlock``
+    (default 2,000,000) applies.
     """
-    rows_per_block = rows_per_block_setting(df, rows_per_block)
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    rows_per_block = max(1, rows_per_block_setting(df, rows_per_block))
+    count = min(MAX_BLOCKS, math.ceil(df.count() / rows_per_block))
+    if count <= 1:
         return SINGLE_BLOCK
-    count = max(1, math.ceil(row["n"] / max(1, rows_per_block)))
-    lo, hi = float(row["lo"]), float(row["hi"])
-    if count == 1 or hi <= lo:
-        return SINGLE_BLOCK
-    return Blocks(lo, (hi - lo) / count * (1 + 1e-12) or 1.0, count)
+    shares = [i / count for i in range(1, count)]
+    cuts = df.select(F.col(col).cast("double").alias(col)).approxQuantile(col, shares, 1 / (4 * count))
+    return Blocks(tuple(sorted(set(cuts))), rows_per_block)
+
+
+def split_busy_keys(df: DataFrame, keys: list[str], col: str, blocks: Blocks) -> DataFrame:
+    """Add block numbers over ``col`` to the rows of busy keys, and ``WHOLE_KEY`` to all others.
+
+    A key is busy when it has more than ``blocks.rows`` rows. There are at most
+    (all rows / ``blocks.rows``) such keys, few enough to broadcast.
+    """
+    busy = df.groupBy(*keys).count().where(F.col("count") > blocks.rows).select(*keys, F.lit(True).alias("_busy"))
+    marked = blocks.number(df.join(F.broadcast(busy), keys, "left"), col)
+    return marked.withColumn(BLOCK, F.when(F.col("_busy"), F.col(BLOCK)).otherwise(WHOLE_KEY)).drop("_busy")
 
 
 @dataclass(frozen=True)
@@ -153,12 +173,13 @@ def prefix_scan(
 ) -> DataFrame:
     """Add one column per ``Scan``: its value over the key's rows in ``order``.
 
-    ``blocks`` splits the first ``order`` column. ``dedupe_on`` removes
+    ``blocks`` splits the first ``order`` column of busy keys. ``dedupe_on`` removes
     replayed copies (rows equal in those columns) inside the same shuffle
     that groups the key and block, so no separate shuffle is needed.
     """
     part = list(keys) + [BLOCK]
-    d = df.withColumn(BLOCK, blocks.of(F.col(order[0])))
+    split = blocks.count > 1
+    d = split_busy_keys(df, keys, order[0], blocks) if keys and split else blocks.number(df, order[0])
     if dedupe_on:
         d = d.repartition(*[F.col(c) for c in part]).dropDuplicates(part + list(dedupe_on))
     tmp = {s.name: f"_in_{s.name}" for s in scans}
@@ -166,16 +187,16 @@ def prefix_scan(
     w = Window.partitionBy(*part).orderBy(*order)
     local = d.select("*", *[_local(F.col(tmp[s.name]), s, w).alias(f"_loc_{s.name}") for s in scans])
 
-    if blocks.count <= 1:
+    if not split:
         out = local
         for s in scans:
             out = out.withColumn(s.name, F.col(f"_loc_{s.name}") if s.how != "sum" else F.coalesce(F.col(f"_loc_{s.name}"), F.lit(0)))
         return out.drop(BLOCK, *tmp.values(), *[f"_loc_{s.name}" for s in scans])
 
-    summary = d.groupBy(*part).agg(*[_summary(F.col(tmp[s.name]), s, order).alias(f"_sum_{s.name}") for s in scans])
+    summary = d.where(F.col(BLOCK) != WHOLE_KEY).groupBy(*part).agg(*[_summary(F.col(tmp[s.name]), s, order).alias(f"_sum_{s.name}") for s in scans])
     ws = Window.partitionBy(*keys).orderBy(BLOCK) if keys else Window.orderBy(BLOCK)
     carried = summary.select(*part, *[_carry(F.col(f"_sum_{s.name}"), s, ws).alias(f"_car_{s.name}") for s in scans])
-    if not keys and blocks.count <= MAX_BROADCAST_BLOCKS:
+    if not keys:
         carried = F.broadcast(carried)
     out = local.join(carried, part, "left")
     for s in scans:

@@ -6,7 +6,9 @@ Views and clicks of the same key pair when their event times lie at most
 click is copied into its own bucket and both neighbours, so every in-window
 pair meets in exactly one bucket. The bucket bounds the work of a busy key to
 the records of a few seconds instead of all its records, and the range test
-runs on the joined rows of one bucket.
+runs on the joined rows of one bucket. Replayed copies are removed before that,
+so nothing stands between the bucket shuffle and the join and adaptive
+execution can split a bucket that is still too large.
 
 Eager padding follows arrival order: a record is reported unmatched at once
 when no in-window partner arrived before it (smaller ``seq``), and that row
@@ -33,9 +35,9 @@ def _width(window_ms: int) -> int:
 
 
 def bucketed_views(views: DataFrame, window_ms: int) -> DataFrame:
-    """Views in their own time bucket, replayed copies removed inside the bucket shuffle."""
+    """Distinct views in their own time bucket."""
     w = _width(window_ms)
-    v = views.select(
+    v = views.distinct().select(
         "key",
         F.col("seq").alias("view_seq"),
         F.col("value").alias("view_value"),
@@ -45,23 +47,21 @@ def bucketed_views(views: DataFrame, window_ms: int) -> DataFrame:
     # Explicit NOT NULL filters on every join column make the filters Spark
     # infers for each join type redundant, so the joins that need the same
     # columns read one and the same shuffle.
-    v = v.where(F.col("key").isNotNull() & F.col("_b").isNotNull() & F.col("view_seq").isNotNull() & F.col("view_ts").isNotNull())
-    return v.repartition("key", "_b").dropDuplicates(["key", "_b", "view_seq"])
+    return v.where(F.col("key").isNotNull() & F.col("_b").isNotNull() & F.col("view_seq").isNotNull() & F.col("view_ts").isNotNull())
 
 
 def bucketed_clicks(clicks: DataFrame, window_ms: int) -> DataFrame:
-    """Clicks copied into their bucket and both neighbours, copies removed per bucket."""
+    """Distinct clicks, copied into their bucket and both neighbours."""
     w = _width(window_ms)
     own = F.floor(F.col("ts_ms") / F.lit(w))
-    c = clicks.select(
+    c = clicks.distinct().select(
         "key",
         F.col("seq").alias("click_seq"),
         F.col("value").alias("click_value"),
         F.col("ts_ms").alias("click_ts"),
         F.explode(F.array(own - 1, own, own + 1)).alias("_b"),
     )
-    c = c.where(F.col("key").isNotNull() & F.col("_b").isNotNull() & F.col("click_seq").isNotNull() & F.col("click_ts").isNotNull())
-    return c.repartition("key", "_b").dropDuplicates(["key", "_b", "click_seq"])
+    return c.where(F.col("key").isNotNull() & F.col("_b").isNotNull() & F.col("click_seq").isNotNull() & F.col("click_ts").isNotNull())
 
 
 def _in_window(window_ms: int) -> Column:
@@ -235,16 +235,23 @@ def gated_join(
     return apply_gate(rows, blocks)
 
 
-def click_attribution(views: DataFrame, clicks: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
-    """Each click's latest same-key view at most ``window_ms`` before it (ties: greatest seq)."""
-    j = WindowJoin(views, clicks, window_ms)
-    before = j.pairs().where(F.col("view_ts") <= F.col("click_ts"))
-    best = before.groupBy("key", "click_seq").agg(
-        F.max(F.struct("view_ts", "view_seq", "click_ts")).alias("b")
+def click_attribution(
+    views: DataFrame, clicks: DataFrame, window_ms: int = DEFAULT_WINDOW_MS, rows_per_block: int | None = None
+) -> DataFrame:
+    """Each click's latest same-key view at most ``window_ms`` before it (ties: greatest seq).
+
+    Carries each key's last view forward in event-time order, views before
+    clicks of the same time, so no view-click pairs are formed.
+    """
+    view = F.struct("ts_ms", "seq")
+    events = views.select("key", "ts_ms", F.lit(0).alias("kind"), "seq", view.alias("view")).unionByName(
+        clicks.select("key", "ts_ms", F.lit(1).alias("kind"), "seq", F.lit(None).cast("struct<ts_ms:bigint,seq:bigint>").alias("view"))
     )
-    return best.select(
-        "key",
-        "click_seq",
-        F.col("b.view_seq").alias("view_seq"),
-        (F.col("b.click_ts") - F.col("b.view_ts")).alias("gap_ms"),
+    blocks = plan_blocks(events, "ts_ms", rows_per_block)
+    seen = prefix_scan(
+        events, ["key"], ["ts_ms", "kind", "seq"], [Scan("latest", F.col("view"))], blocks, dedupe_on=["kind", "seq"]
+    )
+    gap = F.col("ts_ms") - F.col("latest.ts_ms")
+    return seen.where((F.col("kind") == 1) & (gap <= int(window_ms))).select(
+        "key", F.col("seq").alias("click_seq"), F.col("latest.seq").alias("view_seq"), gap.alias("gap_ms")
     )

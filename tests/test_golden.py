@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from joinloom.operators import lookup, table_join, window_join
-from joinloom.operators.ordered import Blocks, plan_blocks
+from joinloom.operators.ordered import SINGLE_BLOCK, plan_blocks
 from tests.helpers import records, split_sides
 
 W = 10_000
@@ -117,7 +117,7 @@ def test_window_join_outer(spark):
 @pytest.mark.parametrize("rows_per_block", BLOCK_CHOICES)
 def test_window_join_gated(spark, rows_per_block):
     v, c = _streams(spark, INTERLEAVED)
-    blocks = _blocks(spark, INTERLEAVED, rows_per_block) or Blocks(0.0, 1.0, 1)
+    blocks = _blocks(spark, INTERLEAVED, rows_per_block) or SINGLE_BLOCK
     g = window_join.gated_join(v, c, W, blocks=blocks)
     kept = g.where(~F.col("armed") & ~F.col("prev_armed"))
     assert [(r.key, r.value, r.ts_ms) for r in kept.orderBy("pos1", "pos2").collect()] == [
@@ -254,19 +254,19 @@ def test_inclusive_window_bound(spark):
 
 def test_gate_drops_only_first_match(spark):
     v, c = _streams(spark, _one_key([("R", "c", 0), ("L", "v1", 1000), ("L", "v2", 2000)]))
-    g = window_join.gated_join(v, c, W, blocks=Blocks(0.0, 1.0, 1))
+    g = window_join.gated_join(v, c, W, blocks=SINGLE_BLOCK)
     assert [(r.value, r.ts_ms) for r in g.where("NOT armed AND NOT prev_armed").collect()] == [("v2, c", 2000)]
 
 
 def test_gate_never_expires(spark):
     v, c = _streams(spark, _one_key([("R", "c1", 0), ("L", "v", 100000), ("R", "c2", 101000)]))
-    g = window_join.gated_join(v, c, W, blocks=Blocks(0.0, 1.0, 1))
+    g = window_join.gated_join(v, c, W, blocks=SINGLE_BLOCK)
     assert g.where("NOT armed AND NOT prev_armed").count() == 0
 
 
 def test_gate_payload_containing_null(spark):
     v, c = _streams(spark, _one_key([("L", "v", 0), ("R", "annulled", 1), ("R", "c2", 2), ("R", "c3", 3)]))
-    g = window_join.gated_join(v, c, W, blocks=Blocks(0.0, 1.0, 1))
+    g = window_join.gated_join(v, c, W, blocks=SINGLE_BLOCK)
     assert [(r.value, r.ts_ms) for r in g.where("NOT armed AND NOT prev_armed").collect()] == [("v, c3", 3)]
 
 

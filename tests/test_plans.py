@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from joinloom.operators import lookup, table_join, window_join
-from joinloom.operators.ordered import plan_blocks
+from joinloom.operators.ordered import BLOCK, WHOLE_KEY, plan_blocks, split_busy_keys
 from joinloom.plans.common import changelog_inputs, stream_inputs
 
 
@@ -24,12 +24,36 @@ def test_window_join_plan(spark, data_root):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     # The pair join and each padding read the same full shuffle of their side.
     assert plan.count("ReusedExchange") >= 2
-    # Every shuffle is on the key and time bucket, except the one that
-    # combines a click's three bucket copies.
+    # Every shuffle is on the key and time bucket, except those that remove
+    # replayed records and the one that combines a click's three bucket copies.
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line]
     assert exchanges
     for line in exchanges:
-        assert "_b#" in line or "click_seq#" in line, line
+        assert "_b#" in line or "click_seq#" in line or ", seq#" in line, line
+
+
+def test_busy_window_bucket_is_split(spark):
+    """A key with most records of one bucket is joined by several tasks."""
+    key = "IF(id % 100 = 99, 'user' || id, 'guest') AS key"
+    views = spark.range(60_000).selectExpr(key, "id * 2 AS seq", "repeat('v', 20) || id AS value", "id % 7 AS ts_ms")
+    clicks = spark.range(3).selectExpr(key, "id * 2 + 1 AS seq", "'c' || id AS value", "id AS ts_ms")
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        pairs = window_join.window_join(views, clicks, "inner")
+        assert len(pairs.collect()) == 59_400 * 3
+        assert "skew=true" in _plan(pairs)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def test_table_join_window_is_split_by_block(spark, data_root):
@@ -48,3 +72,15 @@ def test_lookup_scan_reads_only_needed_columns(spark, data_root):
     df = lookup.as_of_lookup(views, table, "inner")
     explained = df._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull(key), IsNotNull(value)]" in explained or "IsNotNull(key)" in explained
+
+
+def test_only_busy_keys_are_split_into_even_blocks(spark):
+    """One far-off position leaves the blocks even, and keys below the block size stay whole."""
+    rows = spark.range(4_000).selectExpr(
+        "IF(id % 2 = 0, 'guest', 'user' || id % 500) AS key", "IF(id = 3998, 1000000000000L, id) AS seq"
+    )
+    blocks = plan_blocks(rows, "seq", 500)
+    sizes = {(r["key"], r[BLOCK]): r["count"] for r in split_busy_keys(rows, ["key"], "seq", blocks).groupBy("key", BLOCK).count().collect()}
+    guest = [n for (key, _), n in sizes.items() if key == "guest"]
+    assert len(guest) == 8 and sum(guest) == 2_000 and max(guest) <= 400
+    assert {block for key, block in sizes if key != "guest"} == {WHOLE_KEY}
