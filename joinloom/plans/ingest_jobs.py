@@ -20,6 +20,7 @@ from joinloom.sources.topics import (
     CLICK_STREAM,
     VIEW_CHANGELOG,
     VIEW_STREAM,
+    WIRE_CAPTURES,
     WIRE_LOG,
     check_schema,
     read_topic,
@@ -80,8 +81,8 @@ def changelog_ingest(spark: SparkSession, source_dir: str, out_dir: str | None =
     return _land(spark, source_dir, {VIEW_CHANGELOG: "view", CLICK_CHANGELOG: "click"}, False, "changelog_ingest", out_dir)
 
 
-def _wire(spark: SparkSession, source_dir: str) -> DataFrame:
-    return check_schema(spark.read.parquet(table_path(source_dir, WIRE_LOG)), wire.WIRE_SCHEMA, WIRE_LOG)
+def _wire(spark: SparkSession, source_dir: str, table: str = WIRE_LOG) -> DataFrame:
+    return check_schema(spark.read.parquet(table_path(source_dir, table)), wire.WIRE_SCHEMA, table)
 
 
 def record_decode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,3 +113,33 @@ def wire_log_landing(spark: SparkSession, source_dir: str, out_dir: str | None =
         )
     finally:
         routed.unpersist()
+
+
+def _add_new(rows: DataFrame, path: str, identity: list[str], partition_by: list[str]) -> DataFrame:
+    """Append those of ``rows`` whose ``identity`` is not in the folder yet, once each; return all it holds."""
+    spark = rows.sparkSession
+
+    def append(part: DataFrame) -> None:
+        part.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+    append(rows.limit(0))  # makes the folder on the first run
+    held = spark.read.schema(rows.schema).parquet(path)
+    append(rows.dropDuplicates(identity).join(held.select(*identity), identity, "left_anti").select(*rows.columns))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def capture_landing(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land raw log captures that overlap each other, each record exactly once.
+
+    With the ``out_dir`` of earlier runs, only records it does not hold are
+    added: usable ones to ``records`` by side and kind, others to
+    ``quarantine`` by reason. A run that was cut short is completed by the next.
+    """
+    out = Output(spark, "capture_landing", out_dir)
+    routed = wire.route_records(_wire(spark, source_dir, WIRE_CAPTURES))
+    identity = ["topic", "log_partition", "log_offset"]
+    _add_new(routed.where("reason is not null"), f"{out.path}/quarantine", identity, ["reason"])
+    landed = _add_new(
+        routed.where("reason is null").drop("reason"), f"{out.path}/records", identity, ["side", "kind"]
+    )
+    return landed.select(*identity, "side", "kind", "key", "value", "ts_ms")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from joinloom.functions.values import arrow_joiner, looks_padded
+from joinloom.functions.values import arrow_joiner, looks_padded, normal_key
 from joinloom.operators import quality, window_join as wj
 from joinloom.plans.common import JOIN_WINDOW_MS, Output, seq_blocks, stream_inputs
 
@@ -89,6 +89,13 @@ GROUP BY 1
 WINDOW_PAIR_COUNT_ESTIMATE_SQL = STREAM_RECORDS_SQL + """
 SELECT key, CAST(count(*) AS DOUBLE) AS est_pairs FROM pairs GROUP BY key HAVING count(*) >= 1000
 """
+KEY_VARIANT_JOIN_SQL = STREAM_RECORDS_SQL + """,
+     vn AS (SELECT *, lower(regexp_replace(key, '^[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]+|[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]+$', '', 'g')) AS n FROM v),
+     cn AS (SELECT *, lower(regexp_replace(key, '^[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]+|[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]+$', '', 'g')) AS n FROM c)
+SELECT vn.n AS normal_key, vn.key AS view_key, cn.key AS click_key, vn.seq AS view_seq, cn.seq AS click_seq,
+       greatest(vn.ts_ms, cn.ts_ms) AS ts_ms, vn.key <> cn.key AS lost
+FROM vn JOIN cn ON vn.n = cn.n AND abs(vn.ts_ms - cn.ts_ms) <= 10000
+"""
 
 
 def _join(spark: SparkSession, source_dir: str, window_ms: int) -> wj.WindowJoin:
@@ -146,6 +153,32 @@ def custom_joiner(spark: SparkSession, source_dir: str, window_ms: int = JOIN_WI
     return wj.window_join(views, clicks, "outer", window_ms, joiner=arrow_joiner)
 
 
+def key_variant_join(spark: SparkSession, source_dir: str, out_dir: str | None = None, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """Window pairs over trimmed, lower-cased keys; ``lost`` marks those that the exact-key join misses.
+
+    The numbers of pairs and of lost pairs go to the folder ``counts``.
+    """
+    def by_normal_key(records: DataFrame) -> DataFrame:
+        return records.select(normal_key(F.col("key")).alias("key"), "seq", F.col("key").alias("value"), "ts_ms")
+
+    views, clicks = stream_inputs(spark, source_dir)
+    pairs = wj.WindowJoin(by_normal_key(views), by_normal_key(clicks), window_ms).pairs()
+    out = Output(spark, "key_variant_join", out_dir)
+    rows = out.write(
+        pairs.select(
+            F.col("key").alias("normal_key"),
+            F.col("view_value").alias("view_key"),
+            F.col("click_value").alias("click_key"),
+            "view_seq",
+            "click_seq",
+            F.greatest("view_ts", "click_ts").alias("ts_ms"),
+            (F.col("view_value") != F.col("click_value")).alias("lost"),
+        )
+    )
+    out.write(rows.agg(F.count(F.lit(1)).alias("pairs"), F.count_if("lost").alias("lost_pairs")), "counts")
+    return rows
+
+
 def padded_row_filter(spark: SparkSession, source_dir: str, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
     """Rows of the outer window join whose text contains ``null`` (case-sensitive)."""
     views, clicks = stream_inputs(spark, source_dir)

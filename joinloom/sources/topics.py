@@ -27,6 +27,7 @@ CLICK_STREAM = "click_stream"
 VIEW_CHANGELOG = "view_changelog"
 CLICK_CHANGELOG = "click_changelog"
 WIRE_LOG = "wire_log"
+WIRE_CAPTURES = "wire_captures"
 TOPIC_TABLES = (VIEW_STREAM, CLICK_STREAM, VIEW_CHANGELOG, CLICK_CHANGELOG)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from joinloom.plans import ingest_jobs, lookup_jobs, quality_jobs, window_jobs
 from joinloom.sources.topics import SchemaMismatch, check_schema, TOPIC_SCHEMA
-from tests.helpers import duck, duck_rows
+from tests.helpers import duck, duck_rows, spark_rows
 
 FOLDERS = ["odd", "sf0.001"]
 
@@ -83,6 +83,19 @@ def test_wire_log_landing_routes_and_quarantines(spark, data_root, folder):
     assert sorted(have, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_captures_land_once_over_repeated_runs(spark, data_root, scratch, folder):
+    source = os.path.join(data_root, folder)
+    once = spark_rows(ingest_jobs.capture_landing(spark, source, scratch))
+    assert spark_rows(ingest_jobs.capture_landing(spark, source, scratch)) == once
+    captures = pd.read_parquet(os.path.join(source, "wire_captures.parquet"), columns=["topic", "log_partition", "log_offset"])
+    known = {tuple(row[:3]) for row in once}
+    quarantine = spark.read.parquet(f"{scratch}/quarantine").select("topic", "log_partition", "log_offset").collect()
+    assert len(known) == len(once) and len(set(quarantine)) == len(quarantine)
+    assert known | set(map(tuple, quarantine)) == set(captures.itertuples(index=False, name=None))
+    assert not known & set(map(tuple, quarantine))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_hot_key_estimate_within_bounds(spark, data_root, folder):
     source = os.path.join(data_root, folder)

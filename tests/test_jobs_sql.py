@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from joinloom.plans import ingest_jobs, lookup_jobs, quality_jobs, table_jobs, window_jobs
+from joinloom.plans import activity_jobs, ingest_jobs, late_jobs, lookup_jobs, quality_jobs, table_jobs, window_jobs
 from joinloom.streaming import jobs as stream_jobs
 from tests.helpers import assert_same
 
@@ -59,6 +59,12 @@ JOBS = [
     (quality_jobs, "replay_duplicates_report"),
     (quality_jobs, "key_variant_audit"),
     (quality_jobs, "hot_key_report"),
+    (window_jobs, "key_variant_join"),
+    (late_jobs, "window_join_grace"),
+    (late_jobs, "late_pair_backfill"),
+    (activity_jobs, "key_overview"),
+    (activity_jobs, "pair_enrichment"),
+    (activity_jobs, "visit_sessions"),
     (ingest_jobs, "stream_ingest"),
     (ingest_jobs, "changelog_ingest"),
     (ingest_jobs, "record_encode"),
@@ -91,6 +97,9 @@ BLOCKED = [
     (table_jobs, "tombstone_without_insert"),
     (quality_jobs, "late_record_filter"),
     (quality_jobs, "keyed_gate"),
+    (late_jobs, "late_pair_backfill"),
+    (activity_jobs, "pair_enrichment"),
+    (activity_jobs, "visit_sessions"),
 ]
 
 FOLDERS = ["odd", "sf0.001"]
@@ -118,6 +127,15 @@ def test_stream_job_matches_sql(spark, data_root, name):
     assert_same(getattr(stream_jobs, name)(spark, source), sql, source)
 
 
+def test_backfill_completes_the_result_once(spark, data_root, scratch):
+    source = os.path.join(data_root, "odd")
+    late_jobs.late_pair_backfill(spark, source, f"{scratch}/first")
+    result = f"{scratch}/first/result"
+    assert_same(spark.read.parquet(result), window_jobs.WINDOW_JOIN_INNER_SQL, source)
+    late_jobs.late_pair_backfill(spark, source, f"{scratch}/second", result)
+    assert_same(spark.read.parquet(result), window_jobs.WINDOW_JOIN_INNER_SQL, source)
+
+
 def test_global_lookup_falls_back_without_broadcast(spark, data_root):
     source = os.path.join(data_root, "odd")
     result = lookup_jobs.global_lookup_left(spark, source, max_broadcast_bytes=0)
