@@ -8,11 +8,13 @@ Jaccard similarity, and a frequent shingle costs a few strips, not one draw per
 occurrence. Documents that agree on all slots of a band are compared exactly.
 
 Groups of copies can be of any size. Equal texts are merged before the search.
-Within a band bucket every member is first compared with one leader; only
-members that stay outside the bucket's largest group are compared with the
-rest. So no bucket is expanded into all pairs, and no pair of different texts
-that the bands bring together goes unchecked unless it is already linked
-through others.
+Within a band bucket every member is first compared with one leader. Members
+that stay apart are described by how they differ from a centre, the shingles
+that most texts around that leader share. Two texts can only be similar when
+their differences are small or largely the same, so a join on the differences
+finds every pair still to check. No bucket is expanded into all pairs, and no
+pair of different texts that the bands bring together is lost unless it is
+already linked through others.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinloom.llm.tables import written
@@ -32,6 +34,9 @@ SHINGLE_WORDS = 5
 BANDS = 24
 ROWS_PER_BAND = 5
 
+# Texts whose shingles are counted for a centre. It decides how much is compared, never what is found.
+CENTRE_TEXTS = 9
+
 # Words hashed at a time in a task; a longer text is taken alone.
 WORDS_AT_ONCE = 200_000
 
@@ -279,7 +284,20 @@ def near_duplicates(
     links = written(_similar(led, elements, threshold), "links")
     groups = connected(links)
 
-    apart = written(_unlinked_pairs(members, groups, led), "near_duplicate_pairs")
+    spread = written(_differences(members, groups, elements), "differences")
+    nearest = spread.groupBy("home").agg(F.min(F.struct(F.size("added") + F.col("lost"), "id", "inside")).alias("centre"))
+    central = written(
+        spread.join(nearest.select("home", F.col("centre.id").alias("near"), F.col("centre.inside").alias("linked")), "home")
+        .where("id != near and not (inside and linked)")
+        .select(F.least("near", "id").alias("a"), F.greatest("near", "id").alias("b"))
+        .distinct()
+        .join(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"),
+        "near_duplicate_pairs",
+    )
+    links = links.union(written(_similar(central, elements, threshold), "links"))
+    groups = connected(links)
+
+    apart = written(_possible_pairs(spread, groups, threshold), "near_duplicate_pairs")
     more = written(_similar(apart, elements, threshold), "links")
     if not more.isEmpty():
         groups = connected(links.union(more))
@@ -289,29 +307,86 @@ def near_duplicates(
     )
 
 
-def _unlinked_pairs(members: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are in different groups and were not compared yet.
+def _differences(members: DataFrame, groups: DataFrame, elements: DataFrame) -> DataFrame:
+    """How texts differ from the centre of each ``home`` they belong to, for homes that are not yet one group.
 
-    One side always lies outside the bucket's largest group, which keeps the
-    pairs of a large group of copies few.
+    A home is the group of a bucket's leader, and holds all texts that share a
+    bucket with such a leader. Its centre is what more than half of a few of its
+    texts have in common. Per text: ``added``, its shingles outside the centre;
+    ``lost``, the number of the centre's shingles it lacks; ``n``, its size;
+    ``inside``, whether it is linked to the leader's group.
     """
-    grouped = written(
-        members.join(groups, "id", "left").select("band", "id", F.coalesce("group", "id").alias("group")), "grouped_members"
+    led_by = groups.select(F.col("id").alias("leader"), F.col("group").alias("home"))
+    homes = written(
+        members.select("leader", "id")
+        .distinct()
+        .join(led_by, "leader", "left")
+        .select(F.coalesce("home", "leader").alias("home"), "id")
+        .distinct()
+        .join(groups, "id", "left")
+        .select("home", "id", (F.coalesce("group", "id") == F.col("home")).alias("inside")),
+        "homes",
     )
-    per_group = grouped.groupBy("band", "group").count()
-    largest = written(
-        per_group.groupBy("band")
-        .agg(F.max(F.struct("count", "group")).alias("top"), F.sum("count").alias("members"))
-        .where("top.count < members and members > 2")
-        .select("band", F.col("top.group").alias("largest")),
-        "divided_buckets",
+    divided = homes.groupBy("home").agg(F.count("*").alias("texts"), F.min("inside").alias("whole"))
+    homes = written(homes.join(divided.where("texts > 2 and not whole").select("home", "texts"), "home"), "divided_homes")
+    rank = F.row_number().over(Window.partitionBy("home").orderBy(F.desc("inside"), F.xxhash64("id"), "id"))
+    chosen = homes.withColumn("rank", rank).where(F.col("rank") <= CENTRE_TEXTS)
+    centres = (
+        chosen.join(elements, "id")
+        .select("home", F.least("texts", F.lit(CENTRE_TEXTS)).alias("chosen"), F.explode("elements").alias("element"))
+        .groupBy("home", "chosen", "element")
+        .count()
+        .where("2 * count > chosen")
+        .groupBy("home")
+        .agg(F.collect_list("element").alias("centre"))
     )
-    inside = written(grouped.join(largest, "band"), "divided_members")
-    outside = inside.where("group != largest").select("band", F.col("id").alias("x"), F.col("group").alias("x_group"))
-    pairs = (
-        outside.join(inside, "band")
-        .where("x_group != group and (group = largest or x < id)")
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
-        .distinct()
+    centre = F.coalesce("centre", F.array().cast("array<long>"))
+    return (
+        homes.join(elements, "id")
+        .join(written(centres, "centres"), "home", "left")
+        .select("home", "id", "inside", F.size("elements").alias("n"), F.size(centre).alias("size"), F.array_except("elements", centre).alias("added"))
+        .select("home", "id", "inside", "n", "added", (F.col("size") - F.col("n") + F.size("added")).alias("lost"))
+    )
+
+
+def _possible_pairs(spread: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of one home and different groups whose differences from the centre allow ``threshold``.
+
+    Texts of n and m shingles reach it when at most ``(n + m) * (1 - threshold)
+    / (1 + threshold)`` shingles are in one of them only. The numbers of added
+    and lost shingles alone give a lower bound of that count, which every added
+    shingle that both have lowers by two. Pairs above the limit therefore have
+    to share added shingles and are found by a join on these; the few below it
+    are found by the numbers.
+    """
+    now = written(
+        spread.join(groups, "id", "left").select(
+            "home", "id", F.coalesce("group", "id").alias("group"), "n", F.size("added").alias("more"), "lost", "added"
+        ),
+        "grouped_differences",
+    )
+    largest = (
+        now.groupBy("home", "group")
+        .count()
+        .groupBy("home")
+        .agg(F.max(F.struct("count", "group")).alias("top"), F.sum("count").alias("texts"))
+        .where("top.count < texts")
+        .select("home", F.col("top.group").alias("largest"))
+    )
+    now = now.join(written(largest, "divided_homes"), "home")
+    sizes = ["group", "n", "more", "lost"]
+    outside = now.where("group != largest").withColumnsRenamed({c: f"x_{c}" for c in ["id", *sizes]}).drop("largest")
+    once = "x_group != group and (group = largest or x_id < id)"
+    excess = f"x_more + more + abs(x_lost - lost) - (x_n + n) * {(1 - threshold) / (1 + threshold)!r}D - 1e-6D"
+    by_numbers = outside.drop("added").join(now.drop("added"), "home").where(f"{once} and {excess} <= 0")
+    by_shingles = (
+        outside.withColumn("element", F.explode("added"))
+        .drop("added")
+        .join(now.withColumn("element", F.explode("added")).drop("added"), ["home", "element"])
+        .where(f"{once} and {excess} > 0")
+        .groupBy("home", "x_id", "id", F.expr(excess).alias("excess"))
+        .count()
+        .where("2 * count >= excess")
     )
-    return pairs.join(compared, ["a", "b"], "left_anti")
+    found = by_numbers.select("x_id", "id").union(by_shingles.select("x_id", "id"))
+    return found.select(F.least("x_id", "id").alias("a"), F.greatest("x_id", "id").alias("b")).distinct()
