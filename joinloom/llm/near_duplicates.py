@@ -35,7 +35,7 @@ BANDS = 24
 ROWS_PER_BAND = 5
 
 # Texts whose shingles are counted for a centre. It decides how much is compared, never what is found.
-CENTRE_TEXTS = 9
+CENTRE_TEXTS = 33
 
 # Words hashed at a time in a task; a longer text is taken alone.
 WORDS_AT_ONCE = 200_000
@@ -329,7 +329,7 @@ def _differences(members: DataFrame, groups: DataFrame, elements: DataFrame) ->
     )
     divided = homes.groupBy("home").agg(F.count("*").alias("texts"), F.min("inside").alias("whole"))
     homes = written(homes.join(divided.where("texts > 2 and not whole").select("home", "texts"), "home"), "divided_homes")
-    rank = F.row_number().over(Window.partitionBy("home").orderBy(F.desc("inside"), F.xxhash64("id"), "id"))
+    rank = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("id"), "id"))
     chosen = homes.withColumn("rank", rank).where(F.col("rank") <= CENTRE_TEXTS)
     centres = (
         chosen.join(elements, "id")
@@ -356,8 +356,8 @@ def _possible_pairs(spread: DataFrame, groups: DataFrame, threshold: float) -> D
     / (1 + threshold)`` shingles are in one of them only. The numbers of added
     and lost shingles alone give a lower bound of that count, which every added
     shingle that both have lowers by two. Pairs above the limit therefore have
-    to share added shingles and are found by a join on these; the few below it
-    are found by the numbers.
+    to share added shingles and are found by a join on the rarest of these; the
+    few below it are found by the numbers.
     """
     now = written(
         spread.join(groups, "id", "left").select(
@@ -379,14 +379,36 @@ def _possible_pairs(spread: DataFrame, groups: DataFrame, threshold: float) -> D
     once = "x_group != group and (group = largest or x_id < id)"
     excess = f"x_more + more + abs(x_lost - lost) - (x_n + n) * {(1 - threshold) / (1 + threshold)!r}D - 1e-6D"
     by_numbers = outside.drop("added").join(now.drop("added"), "home").where(f"{once} and {excess} <= 0")
+    telling = written(_telling_shingles(now, threshold), "telling_shingles")
     by_shingles = (
-        outside.withColumn("element", F.explode("added"))
-        .drop("added")
-        .join(now.withColumn("element", F.explode("added")).drop("added"), ["home", "element"])
-        .where(f"{once} and {excess} > 0")
-        .groupBy("home", "x_id", "id", F.expr(excess).alias("excess"))
-        .count()
-        .where("2 * count >= excess")
+        telling.where("group != largest")
+        .withColumnsRenamed({c: f"x_{c}" for c in ["id", "behind", *sizes]})
+        .drop("largest")
+        .join(telling, ["home", "element"])
+        .where(f"{once} and {excess} > 0 and 2 * (1 + least(x_behind, behind)) >= {excess}")
     )
     found = by_numbers.select("x_id", "id").union(by_shingles.select("x_id", "id"))
     return found.select(F.least("x_id", "id").alias("a"), F.greatest("x_id", "id").alias("b")).distinct()
+
+
+def _telling_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """The rarest added shingles of each text, of which two similar texts above the limit share at least one.
+
+    A text of n shingles has more than ``n * (1 - threshold) / threshold`` of
+    them outside the centre only if a similar text shares the surplus. So when
+    both sort their added shingles alike, rarest first, what they share cannot
+    lie wholly behind that many places and one more. ``behind`` is the number of
+    the text's added shingles after this one, and so bounds what can follow.
+    """
+    each = written(texts.withColumn("element", F.explode("added")).drop("added"), "added_shingles")
+    shared = written(each.groupBy("home", "element").agg(F.count("*").alias("texts")).where("texts > 1"), "shared_shingles")
+    own = Window.partitionBy("home", "id")
+    places = F.least(F.col("more"), F.floor(F.col("n") * ((1 - threshold) / threshold) + 1e-6) + 1)
+    return (
+        each.join(shared, ["home", "element"])
+        .withColumn("alone", F.col("more") - F.count("*").over(own))
+        .withColumn("place", F.col("alone") + F.row_number().over(own.orderBy("texts", "element")))
+        .where(F.col("place") <= places)
+        .withColumn("behind", F.col("more") - F.col("place"))
+        .drop("alone", "place", "texts")
+    )
