@@ -1,11 +1,12 @@
 """Benchmark questions in training text, also with other numbers and names.
 
-Texts are reduced to templates: numbers, names and units become typed
-placeholders, everything else is lower-cased without punctuation. Windows of
-template words are matched by a hash join between documents and benchmark. A
-match counts when windows on one alignment cover enough of the question and the
-slots agree: each number or name of the question always stands for the same
-value in the document. This finds questions that were only re-parameterised.
+Windows of words are matched by a hash join between documents and benchmark, in
+two forms: as plain lower-cased words, which finds verbatim copies whatever their
+capitals, and as templates, where numbers, names and units are typed
+placeholders, which finds questions that were only re-parameterised. Template
+windows count when their slots agree: each number or name of the question always
+stands for the same value in the document. A question is found when the windows
+that count cover enough of it.
 
 A filter of fixed size, set from the benchmark, spares the join the windows that
 cannot match. It never drops one that can.
@@ -13,7 +14,7 @@ cannot match. It never drops one that can.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,12 @@ UNITS = frozenset(
 )
 EDGES = ".,;:!?\"'()[]{}|*#$%&<>«»„“”…"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# Forms of a window, the surest first.
+PLAIN, TEMPLATE = FORMS = range(2)
 
 
 def template(text: str | None) -> tuple[list[str], dict[int, str]]:
-    """Template words of a text, and the original of each word behind a placeholder by its position.
+    """Lower-cased words of a text without punctuation, and the placeholders of its template by position.
 
     A number is a word with a digit, a unit a known unit after a number, and a
     name a capitalised word that does not begin a sentence.
@@ -50,64 +53,108 @@ def template(text: str | None) -> tuple[list[str], dict[int, str]]:
         if word.islower():
             continue
         if any(c.isdigit() for c in word):
-            slots[at] = word
-            words[at] = NUMBER
+            slots[at] = NUMBER
             if at + 1 < len(words) and words[at + 1] in UNITS:
-                slots[at + 1] = words[at + 1]
+                slots[at + 1] = UNIT
         elif word[:1].isupper() and at and raw[at - 1][-1] not in ".!?:":
-            slots[at] = word
-            words[at] = NAME
-        else:
-            words[at] = word.lower()
-    for at in slots:
-        if words[at] in UNITS:
-            words[at] = UNIT
+            slots[at] = NAME
+        words[at] = word.lower()
     return words, slots
 
 
-def window_hashes(words: list[str], slots: dict[int, str]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows with enough plain words."""
+def window_hashes(words: list[str], slots: dict[int, str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forms, positions and hashes of all plain windows, and of the templates with placeholders and enough plain words."""
     n = len(words) - WINDOW_WORDS + 1
     if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
-    total = np.zeros(n, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    hashes = np.empty((len(FORMS), len(words)), np.uint64)
+    hashes[:] = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
+    held = np.zeros((len(FORMS), len(words) + 1), np.int64)
+    if slots:
+        at = np.fromiter(slots, np.int64, len(slots))
+        hashes[TEMPLATE, at] = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, slots.values())), np.uint64)
+        held[TEMPLATE, at + 1] = 1
+    total = np.zeros((len(FORMS), n), np.uint64)
     for k in range(WINDOW_WORDS):
-        total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
+        total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[:, k : k + n]
     total ^= total >> np.uint64(32)
-    held = np.zeros(len(words) + 1, np.int64)
-    held[np.fromiter(slots, np.int64, len(slots)) + 1] = 1
-    held = np.cumsum(held)
-    at = np.flatnonzero(held[WINDOW_WORDS:] - held[:n] <= WINDOW_WORDS - MIN_PLAIN_WORDS)
-    return at, total[at].view(np.int64)
+    held = np.cumsum(held, axis=1)
+    inside = held[:, WINDOW_WORDS:] - held[:, :n]
+    told = inside <= WINDOW_WORDS - MIN_PLAIN_WORDS
+    told[TEMPLATE] &= inside[TEMPLATE] > 0
+    form, at = np.nonzero(told)
+    return form, at, total[form, at].view(np.int64)
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Windows of texts (id, text) with their slots; with ``wanted`` only those that pass this filter."""
+    """Windows of texts (id, text) with the values in their slots; with ``wanted`` only those that pass this filter."""
     for batch in batches:
-        ids, positions, hashes, slot_lists = [], [], [], []
+        ids, forms, positions, hashes, slot_lists = [], [], [], [], []
         for key, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
             words, slots = template(text.as_py())
-            at, window = window_hashes(words, slots)
+            form, at, window = window_hashes(words, slots)
             if wanted is not None:
                 passes = wanted[window & (len(wanted) - 1)]
-                at, window = at[passes], window[passes]
+                form, at, window = form[passes], at[passes], window[passes]
             ids += [key] * len(at)
+            forms += form.tolist()
             positions += at.tolist()
             hashes += window.tolist()
-            slot_lists += [[slots[i] for i in range(p, p + WINDOW_WORDS) if i in slots] for p in at.tolist()]
+            held = ((), slots)
+            slot_lists += [
+                [words[i] for i in range(p, p + WINDOW_WORDS) if i in held[f]]
+                for f, p in zip(form.tolist(), at.tolist(), strict=True)
+            ]
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(ids, pa.int64()),
+                pa.array(forms, pa.int32()),
                 pa.array(positions, pa.int64()),
                 pa.array(hashes, pa.int64()),
                 pa.array(slot_lists, pa.list_(pa.string())),
             ],
-            names=["id", "at", "hash", "slots"],
+            names=["id", "form", "at", "hash", "slots"],
         )
 
 
-_WINDOW_SCHEMA = "id long, at long, hash long, slots array<string>"
+def best_match(matches: Iterable[dict], words: int) -> tuple[int, int]:
+    """Words of a question of ``words`` words that one document covers on the best alignment, and its changed slots.
+
+    An alignment whose templates give a slot two values counts with its plain windows only.
+    """
+    alignments: dict[int, list] = {}
+    for match in matches:
+        forms = alignments.setdefault(match["shift"], [[0, {}] for _ in FORMS])
+        for form in forms[match["form"] :]:
+            form[0] |= ((1 << WINDOW_WORDS) - 1) << match["item_at"]
+            for own, here in zip(match["item_slots"], match["slots"], strict=True):
+                if form[1].setdefault(own, here) != here:
+                    form[1][own] = None
+    best = (0, 0)
+    for forms in alignments.values():
+        covered, values = next(form for form in reversed(forms) if None not in form[1].values())
+        best = max(best, (covered.bit_count(), -sum(own != here for own, here in values.items())))
+    return best[0], -best[1]
+
+
+def _match_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Coverage and changed slots of each pair of document and item from its matching windows."""
+    for batch in batches:
+        words = batch.column("words").to_pylist()
+        best = [best_match(m.as_py(), n) for m, n in zip(batch.column("matches"), words, strict=True)]
+        coverage = [min(covered / n, 1.0) for (covered, _), n in zip(best, words, strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id"),
+                batch.column("item"),
+                pa.array(coverage, pa.float64()),
+                pa.array([changed for _, changed in best], pa.int32()),
+            ],
+            names=["id", "item", "coverage", "changed_slots"],
+        )
+
+
+_WINDOW_SCHEMA = "id long, form int, at long, hash long, slots array<string>"
 
 
 def find_leaks(
@@ -142,32 +189,20 @@ def find_leaks(
         texts.where("id is not null").mapInArrow(lambda b: _window_rows(b, wanted), _WINDOW_SCHEMA), "document_windows"
     )
     of_item = item_windows.select(
-        "hash", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots")
+        "hash", "form", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots")
     )
     lengths = items.groupBy(F.col("id").alias("item")).agg(
         F.max(F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " "))).alias("words")
     )
-    covered = F.size(
-        F.array_distinct(
-            F.flatten(F.collect_set(F.sequence(F.col("item_at"), F.col("item_at") + F.lit(WINDOW_WORDS - 1))))
-        )
-    )
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    aligned = (
-        found.join(of_item, "hash")
-        .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(covered.alias("covered"), pairs.alias("pairs"))
-        .where(F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs"))
-    )
-    changed = F.size(F.filter("pairs", lambda p: p["item_slots"] != p["slots"]))
-    best = aligned.groupBy("id", "item").agg(F.max(F.struct("covered", (-changed).alias("unchanged"))).alias("best"))
+    match = F.struct((F.col("at") - F.col("item_at")).alias("shift"), "form", "item_at", "item_slots", "slots")
     return (
-        best.join(lengths, "item")
-        .select(
-            F.col("id").alias(id_column),
-            F.col("item").alias(item_id_column),
-            F.least(F.col("best.covered") / F.col("words"), F.lit(1.0)).alias("coverage"),
-            (-F.col("best.unchanged")).alias("changed_slots"),
-        )
+        found.drop("form")
+        .join(of_item, "hash")
+        .groupBy("id", "item")
+        .agg(F.collect_set(match).alias("matches"))
+        .join(lengths, "item")
+        .select("id", "item", "words", "matches")
+        .mapInArrow(_match_rows, "id long, item long, coverage double, changed_slots int")
         .where(F.col("coverage") >= min_coverage)
+        .withColumnsRenamed({"id": id_column, "item": item_id_column})
     )
