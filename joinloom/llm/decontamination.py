@@ -50,7 +50,7 @@ def template(text: str | None) -> tuple[list[str], dict[int, str]]:
     words = [w.strip(EDGES) for w in raw]
     slots = {}
     for at, word in enumerate(words):
-        if word.islower():
+        if word.islower() and word.isalpha():
             continue
         if any(c.isdigit() for c in word):
             slots[at] = NUMBER
