@@ -1,12 +1,13 @@
 """Benchmark questions in training text, also with other numbers and names.
 
 Windows of words are matched by a hash join between documents and benchmark, in
-two forms: as plain lower-cased words, which finds verbatim copies whatever their
+several forms: as plain lower-cased words, which finds verbatim copies whatever their
 capitals, and as templates, where numbers, names and units are typed
-placeholders, which finds questions that were only re-parameterised. Template
-windows count when their slots agree: each number or name of the question always
-stands for the same value in the document. A question is found when the windows
-that count cover enough of it.
+placeholders, which finds questions that were only re-parameterised. A capitalised
+word that begins a sentence may be a name or not, so there are templates for both.
+Template windows count when their slots agree: each number or name of the question
+always stands for the same value in the document. A question is found when the
+windows that count cover enough of it.
 
 A filter of fixed size, set from the benchmark, spares the join the windows that
 cannot match. It never drops one that can.
@@ -36,19 +37,20 @@ UNITS = frozenset(
 )
 EDGES = ".,;:!?\"'()[]{}|*#$%&<>«»„“”…"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+PLACEHOLDERS = {p: xxhash.xxh3_64_digest(p) for p in (NUMBER, NAME, UNIT)}
 # Forms of a window, the surest first.
-PLAIN, TEMPLATE = FORMS = range(2)
+PLAIN, TEMPLATE, OPEN_TEMPLATE = FORMS = range(3)
 
 
-def template(text: str | None) -> tuple[list[str], dict[int, str]]:
-    """Lower-cased words of a text without punctuation, and the placeholders of its template by position.
+def template(text: str | None) -> tuple[list[str], list[dict[int, str]]]:
+    """Lower-cased words of a text without punctuation, and for each form the placeholders by position.
 
     A number is a word with a digit, a unit a known unit after a number, and a
-    name a capitalised word that does not begin a sentence.
+    name a capitalised word; in ``TEMPLATE`` only one that does not begin a sentence.
     """
     raw = (text or "").split()
     words = [w.strip(EDGES) for w in raw]
-    slots = {}
+    slots, openers = {}, {}
     for at, word in enumerate(words):
         if word.islower() and word.isalpha():
             continue
@@ -56,24 +58,29 @@ def template(text: str | None) -> tuple[list[str], dict[int, str]]:
             slots[at] = NUMBER
             if at + 1 < len(words) and words[at + 1] in UNITS:
                 slots[at + 1] = UNIT
-        elif word[:1].isupper() and at and raw[at - 1][-1] not in ".!?:":
-            slots[at] = NAME
+        elif word[:1].isupper():
+            inside = at and raw[at - 1][-1] not in ".!?:"
+            (slots if inside else openers)[at] = NAME
         words[at] = word.lower()
-    return words, slots
+    return words, [{}, slots, slots | openers]
 
 
-def window_hashes(words: list[str], slots: dict[int, str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forms, positions and hashes of all plain windows, and of the templates with placeholders and enough plain words."""
+def window_hashes(words: list[str], slots: list[dict[int, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forms, positions and hashes of the windows of a text.
+
+    All plain windows are there, and templates that have enough plain words and
+    more placeholders than the form before, which else says the same.
+    """
     n = len(words) - WINDOW_WORDS + 1
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = np.empty((len(FORMS), len(words)), np.uint64)
     hashes[:] = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
     held = np.zeros((len(FORMS), len(words) + 1), np.int64)
-    if slots:
-        at = np.fromiter(slots, np.int64, len(slots))
-        hashes[TEMPLATE, at] = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, slots.values())), np.uint64)
-        held[TEMPLATE, at + 1] = 1
+    for form in (TEMPLATE, OPEN_TEMPLATE):
+        at = np.fromiter(slots[form], np.int64, len(slots[form]))
+        hashes[form, at] = np.frombuffer(b"".join(map(PLACEHOLDERS.get, slots[form].values())), np.uint64)
+        held[form, at + 1] = 1
     total = np.zeros((len(FORMS), n), np.uint64)
     for k in range(WINDOW_WORDS):
         total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[:, k : k + n]
@@ -81,7 +88,7 @@ def window_hashes(words: list[str], slots: dict[int, str]) -> tuple[np.ndarray,
     held = np.cumsum(held, axis=1)
     inside = held[:, WINDOW_WORDS:] - held[:, :n]
     told = inside <= WINDOW_WORDS - MIN_PLAIN_WORDS
-    told[TEMPLATE] &= inside[TEMPLATE] > 0
+    told[TEMPLATE:] &= inside[TEMPLATE:] > inside[:-1]
     form, at = np.nonzero(told)
     return form, at, total[form, at].view(np.int64)
 
@@ -100,9 +107,8 @@ def _window_rows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -
             forms += form.tolist()
             positions += at.tolist()
             hashes += window.tolist()
-            held = ((), slots)
             slot_lists += [
-                [words[i] for i in range(p, p + WINDOW_WORDS) if i in held[f]]
+                [words[i] for i in range(p, p + WINDOW_WORDS) if i in slots[f]]
                 for f, p in zip(form.tolist(), at.tolist(), strict=True)
             ]
         yield pa.RecordBatch.from_arrays(
@@ -120,7 +126,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -
 def best_match(matches: Iterable[dict], words: int) -> tuple[int, int]:
     """Words of a question of ``words`` words that one document covers on the best alignment, and its changed slots.
 
-    An alignment whose templates give a slot two values counts with its plain windows only.
+    Where templates give a slot two values, the alignment counts with its surer forms only.
     """
     alignments: dict[int, list] = {}
     for match in matches:
@@ -170,7 +176,8 @@ def find_leaks(
 
     ``coverage`` is the share of the item's words that matching windows cover on
     their best alignment, at least ``min_coverage``; ``changed_slots`` counts the
-    item's numbers, names and units that have another value in the document.
+    item's numbers, names, units and first words of sentences that have another
+    value in the document.
     Items of fewer than eight words are too common to prove a leak and are not
     searched for. Null texts and ids match nothing, repeated rows count as one,
     empty tables give no rows, and other columns are ignored.
