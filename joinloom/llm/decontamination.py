@@ -15,6 +15,7 @@ cannot match. It never drops one that can.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -124,9 +125,11 @@ def _window_rows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -
 
 
 def best_match(matches: Iterable[dict], words: int) -> tuple[int, int]:
-    """Words of a question of ``words`` words that one document covers on the best alignment, and its changed slots.
+    """Words of a question of ``words`` words that one place of a document covers, and its changed slots there.
 
-    Where templates give a slot two values, the alignment counts with its surer forms only.
+    Each word inserted or dropped shifts the alignment of those behind it. So
+    alignments less than the question's length apart count together, the nearest
+    first, each in the least sure form whose slots agree with those before.
     """
     alignments: dict[int, list] = {}
     for match in matches:
@@ -136,10 +139,24 @@ def best_match(matches: Iterable[dict], words: int) -> tuple[int, int]:
             for own, here in zip(match["item_slots"], match["slots"], strict=True):
                 if form[1].setdefault(own, here) != here:
                     form[1][own] = None
+    shifts = sorted(alignments)
     best = (0, 0)
-    for forms in alignments.values():
-        covered, values = next(form for form in reversed(forms) if None not in form[1].values())
-        best = max(best, (covered.bit_count(), -sum(own != here for own, here in values.items())))
+    for start in sorted(shifts, key=lambda s: -alignments[s][-1][0].bit_count()):
+        near = shifts[bisect_right(shifts, start - words) : bisect_left(shifts, start + words)]
+        asked, held, values = 0, 0, {}
+        for shift in sorted(near, key=lambda s: abs(s - start)):
+            for covered, slots in reversed(alignments[shift]):
+                if all(here is not None and values.get(own, here) == here for own, here in slots.items()):
+                    if covered & ~asked:
+                        asked |= covered
+                        held |= covered << (shift - near[0])
+                        values |= slots
+                    break
+        # Words that the document has once count once, also when the question repeats them.
+        covered = min(asked.bit_count(), held.bit_count())
+        best = max(best, (covered, -sum(own != here for own, here in values.items())))
+        if best == (words, 0):
+            break
     return best[0], -best[1]
 
 
@@ -174,8 +191,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and benchmark item found in it.
 
-    ``coverage`` is the share of the item's words that matching windows cover on
-    their best alignment, at least ``min_coverage``; ``changed_slots`` counts the
+    ``coverage`` is the share of the item's words that matching windows cover in
+    one place of the document, also with words inserted or dropped in between, at
+    least ``min_coverage``; ``changed_slots`` counts the
     item's numbers, names, units and first words of sentences that have another
     value in the document.
     Items of fewer than eight words are too common to prove a leak and are not
