@@ -1,7 +1,7 @@
 """Secrets in documents, with a random forest that removes false findings.
 
-Long runs of letters and digits are candidates. Most are not secrets: card
-numbers, checksums, paths, identifiers. A random forest judges each candidate by
+Long runs of letters and digits are candidates, and so is any value assigned to
+the name of a credential. Most long runs are not secrets: card numbers, checksums, paths, identifiers. A random forest judges each candidate by
 its length, how often its characters change class, how much of it dictionary
 words cover, whether it looks like a path, and the words before it. It is
 trained on labelled findings, from reviewers if there are any, else on those
@@ -24,6 +24,15 @@ CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
 # Words before a value that name a credential, and words that name other long values.
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential|bearer)"
 OTHER_WORDS = r"(?i)(sha-?\d*|md5|checksum|digest|commit|revision|uuid|guid|fingerprint|etag|isbn|card|phone|order)"
+# A credential's name, an assignment and, as the group, any quoted or unbroken value.
+ASSIGNED = (
+    r"(?i)(?:token|secret|passw|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or)|credential|bearer)[\w-]{0,40}"
+    r"[\"'`\]]{0,2}\s{0,9}(?::=|=>|[:=])\s{0,9}"
+    r"(\"(?:[^\"\\\n]++|\\.)++\"|'(?:[^'\\\n]++|\\.)++'|`[^`\n]++`|[\"'`]?[^\s\"'`]\S*(?<![.,;:)\]}>\"'`]))"
+)
+# Unquoted values that only refer to something: addresses, variables, calls, empty values.
+REFERENCE = r"(?i)^(?:\w+://[^@]*$|[$<{%].*|[\w.]+[(\[].*|none|null|nil|true|false)$"
+SHORT = 16
 # Everyday words in identifiers, paths and placeholders.
 DICTIONARY = (
     "example test sample demo dummy placeholder change your default user name file image index page article content "
@@ -43,11 +52,50 @@ FEATURES = [
     "assigned",
     "credential_word",
     "other_word",
+    "reference",
 ]
 
 
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per candidate: document, number of the word that holds it, the candidate and its surroundings."""
+    """One row per candidate: document, number of the word where it begins, the candidate and its surroundings."""
+    return _long_runs(docs, id_column, text_column).unionByName(_assigned_values(docs, id_column, text_column))
+
+
+def _first(counts: str, n: Column) -> Column:
+    """Sum of the first ``n`` of an array of counts."""
+    return F.aggregate(F.slice(counts, F.lit(1), n), F.lit(0), lambda a, b: a + b)
+
+
+def _assigned_values(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Values assigned to the name of a credential, without those that are a long run as a whole."""
+    texts = docs.select(F.col(id_column), text_of(text_column).alias("_text")).where(F.col("_text").rlike(ASSIGNED))
+    found = texts.select(
+        id_column,
+        F.regexp_extract_all("_text", F.lit(ASSIGNED), 0).alias("_whole"),
+        F.regexp_extract_all("_text", F.lit(ASSIGNED), 1).alias("_value"),
+        F.transform(F.split("_text", ASSIGNED), lambda t: F.regexp_count(t, F.lit(r"\s+"))).alias("_gaps"),
+    )
+    # White space before a value gives its word number; no run of it crosses the ends of a match.
+    each = found.select(
+        id_column,
+        "_gaps",
+        F.transform("_whole", lambda t: F.regexp_count(t, F.lit(r"\s+"))).alias("_inner"),
+        F.posexplode(F.arrays_zip("_whole", "_value")).alias("_at", "_hit"),
+    )
+    whole, word = F.col("_hit._whole"), F.col("_hit._value")
+    return each.select(
+        id_column,
+        (_first("_gaps", F.col("_at") + 1) + _first("_inner", F.col("_at") + 1) - F.regexp_count(word, F.lit(r"\s+"))).alias(
+            "word_number"
+        ),
+        word.alias("word"),
+        F.substring(whole, F.lit(1), F.length(whole) - F.length(word)).alias("before"),
+        F.regexp_replace(word, "^[\"'`]|[\"'`]$", "").alias("candidate"),
+    ).where(~F.col("candidate").rlike(f"^(?:{CANDIDATE})$"))
+
+
+def _long_runs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Long runs of letters and digits."""
     words = (
         docs.select(F.col(id_column), text_of(text_column).alias("_text"))
         .where(F.col("_text").rlike(CANDIDATE))
@@ -86,6 +134,9 @@ def describe(candidates: DataFrame) -> DataFrame:
         "assigned": context.rlike(r"[:=]\W*$"),
         "credential_word": context.rlike(CREDENTIAL_WORDS),
         "other_word": context.rlike(OTHER_WORDS),
+        # A short word after a colon is prose, as in "the secret: patience".
+        "reference": ~word.rlike("[\"'`]")
+        & (c.rlike(REFERENCE) | (c.rlike(r"^\p{L}+$") & (length < SHORT) & context.rlike(r":\s*$"))),
     }
     return candidates.withColumns({name: value.cast("double") for name, value in values.items()})
 
@@ -93,12 +144,13 @@ def describe(candidates: DataFrame) -> DataFrame:
 def label_by_context(described: DataFrame) -> DataFrame:
     """``described`` with ``label``: 1 where a credential name is assigned the value, 0 where it is plainly another value.
 
-    Bare numbers, paths, readable identifiers and values named as checksums are
-    other values. The rest has no label.
+    Bare numbers, paths, readable identifiers, references and values named as
+    checksums are other values. The rest has no label.
     """
     return described.withColumn(
         "label",
-        F.when(F.expr("credential_word = 1 and assigned = 1 and dictionary_share < 0.3 and digit_share < 1"), 1.0).when(
+        F.when(F.col("reference") == 1, 0.0)
+        .when(F.expr("credential_word = 1 and assigned = 1 and dictionary_share < 0.3 and digit_share < 1"), 1.0).when(
             F.expr("digit_share = 1 or path_marks > 1 or dictionary_share > 0.5 or (other_word = 1 and credential_word = 0)"),
             0.0,
         ),
@@ -146,14 +198,25 @@ def find_secrets(
 
 
 def redact(docs: DataFrame, secrets: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with each candidate that ``secrets`` marks replaced by ``<secret>`` in its own document."""
+    """``docs`` with each candidate that ``secrets`` marks replaced by ``<secret>`` in its own document.
+
+    Short ones are replaced as whole words only, and those of letters alone only
+    where they are assigned, as the same word may stand elsewhere in the text.
+    """
     found = written(
         secrets.where("is_secret").groupBy(id_column).agg(F.array_sort(F.collect_set("candidate")).alias("_secrets")),
         "documents_with_secrets",
     )
     # The longest first, so that none is left over inside another.
     longest_first = F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
-    clean = F.aggregate(longest_first, F.col(text_column), lambda text, s: F.replace(text, s["s"], F.lit("<secret>")))
+
+    def without(text: Column, secret: Column) -> Column:
+        literal = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+        start = F.when(secret.rlike(r"^\p{L}+$"), r"(?<=[:=>]\s{0,9}[\"'`]?)").otherwise(r"(?<![\p{L}\p{N}])")
+        whole_word = F.regexp_replace(text, F.concat(start, literal), F.lit("<secret>"))
+        return F.when(F.length(secret) < SHORT, whole_word).otherwise(F.replace(text, secret, F.lit("<secret>")))
+
+    clean = F.aggregate(longest_first, F.col(text_column), lambda text, s: without(text, s["s"]))
     return (
         docs.join(found, id_column, "left")
         .withColumn(text_column, F.when(F.col("_secrets").isNull(), F.col(text_column)).otherwise(clean))

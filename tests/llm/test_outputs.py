@@ -130,6 +130,26 @@ def test_secrets_are_told_from_other_long_values(spark):
     assert find_secrets(docs.limit(3)).where("is_secret").count() == 3
 
 
+def test_any_value_assigned_to_a_credential_is_judged(spark):
+    # All credentials here are made up for this test.
+    secret = {
+        'the login\nhas password = "Winter-2024!" set': "Winter-2024!",
+        "passwd=correcthorsebatterystaple.": "correcthorsebatterystaple",
+        "now pwd: 'four  plain words here' ok": "four  plain words here",
+        "then use api_key => k3y\\E$1x, and k3y\\E$1x again": "k3y\\E$1x",
+    }
+    other = ["The secret: patience, and patience again.", "Author: Johanna", "password = None", "max_tokens: 4096", "token = read(7)"]
+    texts = [*secret, *other]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = find_secrets(docs)
+    kept = {r["doc_id"]: (r["candidate"], r["word_number"]) for r in found.where("is_secret").collect()}
+    assert kept == {i: (s, n) for i, (s, n) in enumerate(zip(secret.values(), [5, 0, 2, 4], strict=True))}
+    clean = {r["doc_id"]: r["text"] for r in redact(docs, found).collect()}
+    assert clean[0] == 'the login\nhas password = "<secret>" set' and clean[3] == "then use api_key => <secret>, and <secret> again"
+    assert all(s not in clean[i] for i, s in enumerate(secret.values()))
+    assert all(clean[i] == texts[i] for i in range(len(secret), len(texts)))
+
+
 def test_licences_by_paragraph(spark):
     texts = [
         "Plain text about the work of the day.\nReleased under the MIT License.",
