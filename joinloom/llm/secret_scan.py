@@ -202,9 +202,10 @@ def redact(docs: DataFrame, secrets: DataFrame, id_column: str = "doc_id", text_
 
     Short ones are replaced as whole words only, and those of letters alone only
     where they are assigned, as the same word may stand elsewhere in the text.
+    Documents without an id count as one document.
     """
     found = written(
-        secrets.where("is_secret").groupBy(id_column).agg(F.array_sort(F.collect_set("candidate")).alias("_secrets")),
+        secrets.where("is_secret").groupBy(F.col(id_column).alias("_id")).agg(F.array_sort(F.collect_set("candidate")).alias("_secrets")),
         "documents_with_secrets",
     )
     # The longest first, so that none is left over inside another.
@@ -218,7 +219,7 @@ def redact(docs: DataFrame, secrets: DataFrame, id_column: str = "doc_id", text_
 
     clean = F.aggregate(longest_first, F.col(text_column), lambda text, s: without(text, s["s"]))
     return (
-        docs.join(found, id_column, "left")
+        docs.join(found, docs[id_column].eqNullSafe(found["_id"]), "left")
         .withColumn(text_column, F.when(F.col("_secrets").isNull(), F.col(text_column)).otherwise(clean))
         .select(docs.columns)
     )

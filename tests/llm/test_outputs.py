@@ -150,6 +150,14 @@ def test_any_value_assigned_to_a_credential_is_judged(spark):
     assert all(clean[i] == texts[i] for i in range(len(secret), len(texts)))
 
 
+def test_secrets_are_removed_from_documents_without_an_id(spark):
+    # The credential is made up for this test.
+    texts = [(None, 'token = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"'), (None, "nothing here"), (1, "nor here")]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in texts], SCHEMA)
+    clean = [(r["doc_id"], r["text"]) for r in redact(docs, find_secrets(docs)).collect()]
+    assert sorted(clean, key=str) == sorted([(None, 'token = "<secret>"'), *texts[1:]], key=str)
+
+
 def test_licences_by_paragraph(spark):
     texts = [
         "Plain text about the work of the day.\nReleased under the MIT License.",
