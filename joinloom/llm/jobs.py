@@ -20,6 +20,7 @@ from joinloom.llm.secret_scan import find_secrets
 from joinloom.llm.sharding import balanced_shards, text_size
 from joinloom.llm.tables import read_table, text_of
 from joinloom.llm.tokens import read_vocabulary
+from joinloom.llm.whitening import whiten
 
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,3 +92,23 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every paragraph with a licence notice and its licence family."""
     return find_licences(read_table(spark, source_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the 16 directions of largest variance, one row per direction."""
+    white = whiten(read_table(spark, source_dir, "embeddings"))
+    return white.select(
+        "vec_id",
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        "identity_error",
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "along"),
+    ).select(
+        "vec_id",
+        (F.col("component") + 1).cast("int").alias("component"),
+        "n",
+        "deviation",
+        "along.whitened",
+        "along.explained",
+        "identity_error",
+    )
