@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 PUNCTUATION = string.punctuation.replace("_", "")
-# Letter runs whose ids a Python worker remembers, about 200 bytes each.
+# Words whose ids a task remembers, about 200 bytes each.
 REMEMBERED_WORDS = 600_000
 TEXTS_AT_ONCE = 1000
 ID_BYTES = 4
@@ -28,12 +28,21 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+def _for_letters(vocabulary: str) -> Tokenizer:
+    """The same vocabulary for runs of letters in their normal form with blanks between them."""
+    parts = json.loads(vocabulary)
+    bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    parts["normalizer"] = None
+    parts["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}
+    return Tokenizer.from_str(json.dumps(parts))
+
+
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids, the same as encoding each whole text.
 
     It serves vocabularies that drop white space and mark word ends, so a text's
-    ids are those of its words one after another. Runs of letters are encoded
-    once, many at a time, and remembered.
+    ids are those of its words one after another. Each word is encoded once and
+    remembered; words not seen before are encoded many at a time.
     """
 
     def __init__(self, vocabulary: str):
@@ -41,42 +50,57 @@ class WordEncoder:
         if model.get("end_of_word_suffix") != WORD_END:
             raise ValueError(f"the vocabulary does not mark word ends with {WORD_END}")
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.letter_tokenizer = _for_letters(vocabulary)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(WORD_END)]] = True
-        self.letters: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null has none."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        known = self._words(set().union(*split))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    def _words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words: letters and the punctuation after them apart, anything else as it is."""
-        if len(self.letters) > REMEMBERED_WORDS:
-            self.letters.clear()
-        found, marks, parts = {"": b""}, {"": b""}, []
+        if len(self.words) > REMEMBERED_WORDS:
+            self.forget()
+        self._learn(set().union(*split).difference(self.words))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+    def forget(self) -> None:
+        """Free the remembered words."""
+        self.words = {"": b""}
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember words: letters and the punctuation after them apart, anything else as it is."""
+        marks, parts = {"": b""}, []
         for word in words:
             core = word.rstrip(PUNCTUATION)
             if core.isalpha():
                 parts.append((word, core.lower() if core.isascii() else core, word[len(core) :]))
-            elif word:
-                found[word] = self._whole(word)
-        self._learn({core for _, core, _ in parts}.difference(self.letters))
+            else:
+                self.words[word] = self._whole(word)
+        letters = self._letters({core for _, core, _ in parts})
         for word, core, mark in parts:
             if mark not in marks:
                 marks[mark] = self._whole(mark)
-            found[word] = self.letters[core] + marks[mark]
-        return found
-
-    def _learn(self, cores: set[str]) -> None:
-        if cores:
-            ids = np.array(self.tokenizer.encode(" ".join(cores), add_special_tokens=False).ids, "<u4")
+            self.words[word] = letters[core] + marks[mark]
+
+    def _letters(self, cores: set[str]) -> dict[str, bytes]:
+        """Ids of runs of letters, those of ASCII in lower case."""
+        found = {}
+        normal = {core: core for core in cores if core.isascii()}
+        others = list(cores.difference(normal))
+        if others:
+            for core, text in zip(others, self.tokenizer.normalizer.normalize_str(" ".join(others)).split(" "), strict=True):
+                if text.isalpha():
+                    normal[core] = text
+                else:  # lower case can add marks that are not letters
+                    found[core] = self._whole(core)
+        if normal:
+            ids = np.array(self.letter_tokenizer.encode_batch_fast([" ".join(normal.values())], add_special_tokens=False)[0].ids, "<u4")
             data, start = ids.tobytes(), 0
             ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
-            for core, end in zip(cores, ends, strict=True):
-                self.letters[core] = data[start:end]
+            for core, end in zip(normal, ends, strict=True):
+                found[core] = data[start:end]
                 start = end
+        return found
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -127,15 +151,18 @@ def piece_blocks(
     encoder = encoder_of(vocabulary)
     end = end_id.to_bytes(ID_BYTES, "little")
     block, held = [], 0
-    for doc_id, ids in _encoded(batches, encoder):
-        ids += end
-        total = len(ids) // ID_BYTES
-        for start in range(0, total, size):
-            piece = Piece(doc_id, start, total, ids[start * ID_BYTES : (start + size) * ID_BYTES])
-            block.append(piece)
-            held += piece.length
-            if held >= block_tokens:
-                yield block
-                block, held = [], 0
-    if block:
-        yield block
+    try:
+        for doc_id, ids in _encoded(batches, encoder):
+            ids += end
+            total = len(ids) // ID_BYTES
+            for start in range(0, total, size):
+                piece = Piece(doc_id, start, total, ids[start * ID_BYTES : (start + size) * ID_BYTES])
+                block.append(piece)
+                held += piece.length
+                if held >= block_tokens:
+                    yield block
+                    block, held = [], 0
+        if block:
+            yield block
+    finally:
+        encoder.forget()  # an idle worker shares its machine with other jobs

@@ -18,7 +18,7 @@ from joinloom.llm.sharding import balanced_shards
 from joinloom.llm.tokens import Piece, WordEncoder, read_vocabulary
 from joinloom.llm.transcripts import fit_turns, format_transcripts, parse, render
 
-TEXTS = [None, "", " ", "Hello, world... it's 42 o'clock!", "ΑΣ Été naïve x_y a b\tc\n\n<|endoftext|> d,.; ***", "long words " * 3000]
+TEXTS = [None, "", " ", "Hello, world... it's 42 o'clock!", "ΑΣ Été naïve x_y a b\tc\n\n<|endoftext|> d,.; ***", "long words " * 3000, "İstanbul ΣΑΣ ǅ ﬁn Å ẞ 中文 ª हिन्दी"]
 SCHEMA = "doc_id long, text string, ids string, shard string"
 
 
