@@ -7,8 +7,8 @@ job resumes where it left off.
 Window joins run as one ``foreachBatch`` step per micro-batch that decides
 lateness in arrival order and joins the batch with the records still within
 reach of the window (``streaming.window``). Lookups and table joins run as
-one ``foreachBatch`` step against the compacted table state
-(``streaming.changelog``). Both use the batch operators, so a busy key is
+one ``foreachBatch`` step against the current table, of which a micro-batch
+reads and rewrites only what it changes (``streaming.changelog``). Both use the batch operators, so a busy key is
 split over many tasks within every micro-batch, and both publish each
 micro-batch exactly once through per-batch folders and commit markers
 (``streaming.commits``).
@@ -32,11 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from joinloom.operators.lookup import measure_table
-from joinloom.operators.tables import final_records, snapshot
+from joinloom.functions.values import Joiner, KeyMapper, arrow_joiner, format_pair, identity_key, normalizing_key
+from joinloom.operators.lookup import DEFAULT_MAX_BROADCAST_BYTES, measure_table
+from joinloom.operators.tables import final_records
 from joinloom.streaming.arrival import InArrivalOrder
-from joinloom.streaming.changelog import CompactedStateBatches, PreloadedLookupBatches, lookup_compute, table_join_compute
-from joinloom.streaming.commits import BatchFolders, exists, is_file
+from joinloom.streaming.changelog import CurrentTableBatches, PreloadedLookupBatches, lookup_compute, read_table, table_join_compute
+from joinloom.streaming.commits import exists, is_file
 from joinloom.plans.common import JOIN_WINDOW_MS
 from joinloom.plans.lookup_jobs import GLOBAL_PRELOADED_LEFT_SQL, TABLE_LOOKUP_LEFT_SQL
 from joinloom.plans.quality_jobs import STREAM_SIDES_SQL
@@ -48,11 +49,11 @@ from joinloom.sources.topics import (
     TOPIC_SCHEMA,
     VIEW_CHANGELOG,
     VIEW_STREAM,
-    changelog_records,
+    as_records,
     table_path,
     ts_ms,
 )
-from joinloom.streaming.window import WindowJoinBatches
+from joinloom.streaming.window import AttributionBatches, WindowJoinBatches, read_attributions
 
 def _kept_join_sql(select: str) -> str:
     kept = STREAM_SIDES_SQL.rstrip() + """,
@@ -130,6 +131,15 @@ def _tagged(df: DataFrame, side: str, require_value: bool) -> DataFrame:
     return df.where(cond).select(F.lit(side).alias("side"), "key", "seq", "value", ts_ms("ts").alias("ts_ms"))
 
 
+def _arrivals(df: DataFrame, side: str, require_value: bool, key_mapper: KeyMapper = identity_key) -> DataFrame:
+    """Tagged records under their mapped key; unusable ones have no key and only mark how far the topic has landed."""
+    usable = F.col("key").isNotNull()
+    if require_value:
+        usable = usable & F.col("value").isNotNull()
+    key = F.when(usable, key_mapper(F.col("key"), F.col("value")))
+    return df.select(F.lit(side).alias("side"), key.alias("key"), "seq", F.when(usable, F.col("value")).alias("value"), ts_ms("ts").alias("ts_ms"))
+
+
 @dataclass
 class StreamRun:
     """Locations of one streaming job: results, checkpoints and side folders."""
@@ -161,10 +171,6 @@ def _trigger(writer, available_now: bool, interval: str):
 # Window joins ---------------------------------------------------------------------------
 
 
-def _window_step(root: str, how: str, window_ms: int, grace_ms: int, rows_per_block: int | None = None) -> InArrivalOrder:
-    return InArrivalOrder(root, ("view", "click"), WindowJoinBatches(root, how, window_ms, grace_ms, rows_per_block))
-
-
 def start_window_join(
     spark: SparkSession,
     views: DataFrame,
@@ -176,24 +182,44 @@ def start_window_join(
     available_now: bool = False,
     interval: str = "10 seconds",
     rows_per_block: int | None = None,
+    key_mapper: KeyMapper = identity_key,
+    joiner: Joiner = format_pair,
 ) -> StreamingQuery:
     """Start the streaming window join (``inner``, ``left``, ``outer`` or ``gated``) over two record streams.
 
     Results go to ``run.at("result")``, late records to ``run.at("late")``.
+    Records join under their mapped key; in left and outer joins a side of
+    ``joiner`` can be NULL.
     """
-    union = _tagged(views, "view", True).unionByName(_tagged(clicks, "click", True))
-    step = _window_step(run.root, how, window_ms, grace_ms, rows_per_block)
-    writer = union.writeStream.foreachBatch(step).option("checkpointLocation", run.at("checkpoints/join"))
+    step = InArrivalOrder(run.root, ("view", "click"), WindowJoinBatches(run.root, how, window_ms, grace_ms, rows_per_block, joiner))
+    return _start(_stream_arrivals(views, clicks, key_mapper), step, run.at("checkpoints/join"), available_now, interval)
+
+
+def _stream_arrivals(views: DataFrame, clicks: DataFrame, key_mapper: KeyMapper = identity_key) -> DataFrame:
+    return _arrivals(views, "view", True, key_mapper).unionByName(_arrivals(clicks, "click", True, key_mapper))
+
+
+def _start(records: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    writer = records.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def _window_job(spark, source_dir, how, job, out_dir, window_ms, grace_ms, max_files_per_trigger, inputs_complete) -> DataFrame:
+def _run_through(records: DataFrame, step: InArrivalOrder, checkpoint: str, inputs_complete: bool) -> None:
+    """Process all available input; with ``inputs_complete`` also what still waits for slower topics."""
+    _await([_start(records, step, checkpoint, True, "")])
+    if inputs_complete:
+        step.finish(records.sparkSession)
+
+
+def _window_job(
+    spark, source_dir, how, job, out_dir, window_ms, grace_ms, max_files_per_trigger, inputs_complete,
+    key_mapper: KeyMapper = identity_key, joiner: Joiner = format_pair,
+) -> DataFrame:
     run = _run_dir(spark, job, out_dir)
     views = topic_stream(spark, table_path(source_dir, VIEW_STREAM), max_files_per_trigger)
     clicks = topic_stream(spark, table_path(source_dir, CLICK_STREAM), max_files_per_trigger)
-    _await([start_window_join(spark, views, clicks, run, how, window_ms, grace_ms, available_now=True)])
-    if inputs_complete:
-        _window_step(run.root, how, window_ms, grace_ms).finish(spark)
+    step = InArrivalOrder(run.root, ("view", "click"), WindowJoinBatches(run.root, how, window_ms, grace_ms, joiner=joiner))
+    _run_through(_stream_arrivals(views, clicks, key_mapper), step, run.at("checkpoints/join"), inputs_complete)
     return _read_result(spark, run.at("result"), JOINED_SCHEMA)
 
 
@@ -255,72 +281,64 @@ def window_join_gated_stream(
     return _window_job(spark, source_dir, "gated", "window_join_gated_stream", out_dir, window_ms, grace_ms, max_files_per_trigger, inputs_complete)
 
 
-# Table-side streams ---------------------------------------------------------------------
-
-
-def _changelog_query(
-    spark: SparkSession, union: DataFrame, root: str, step: Callable[[DataFrame, int], None], available_now: bool, interval: str
-) -> StreamingQuery:
-    writer = union.writeStream.foreachBatch(step).option("checkpointLocation", f"{root.rstrip('/')}/checkpoints/step")
-    return _trigger(writer, available_now, interval).start()
-
+def window_join_custom_stream(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    window_ms: int = JOIN_WINDOW_MS,
+    grace_ms: int = 0,
+    max_files_per_trigger: int | None = None,
+    inputs_complete: bool = True,
+    key_mapper: KeyMapper = normalizing_key,
+    joiner: Joiner = arrow_joiner,
+) -> DataFrame:
+    """The streaming outer window join under the caller's key mapper, with a joiner that handles a missing side."""
+    return _window_job(
+        spark, source_dir, "outer", "window_join_custom_stream", out_dir, window_ms, grace_ms, max_files_per_trigger, inputs_complete,
+        key_mapper, joiner,
+    )
 
-def _table_join_step(root: str, how: str, rows_per_block: int | None = None) -> InArrivalOrder:
-    sides = ("view", "click")
-    return InArrivalOrder(root, sides, CompactedStateBatches(root, table_join_compute(how), sides, rows_per_block))
 
+def click_attribution_stream(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    window_ms: int = JOIN_WINDOW_MS,
+    max_files_per_trigger: int | None = None,
+    inputs_complete: bool = True,
+) -> DataFrame:
+    """Each click's latest view in the window before it, one current row per click, revised as better views arrive."""
+    run = _run_dir(spark, "click_attribution_stream", out_dir)
+    views = topic_stream(spark, table_path(source_dir, VIEW_STREAM), max_files_per_trigger)
+    clicks = topic_stream(spark, table_path(source_dir, CLICK_STREAM), max_files_per_trigger)
+    step = InArrivalOrder(run.root, ("view", "click"), AttributionBatches(run.root, window_ms))
+    _run_through(_stream_arrivals(views, clicks), step, run.at("checkpoints/join"), inputs_complete)
+    return read_attributions(spark, run.root)
 
-def start_table_join(
-    spark: SparkSession, views: DataFrame, clicks: DataFrame, root: str, how: str,
-    available_now: bool = False, interval: str = "10 seconds", rows_per_block: int | None = None,
-) -> StreamingQuery:
-    """Start the table-table join over two streaming changelog sources; results under ``root/result``."""
-    union = _tagged(views, "view", False).unionByName(_tagged(clicks, "click", False))
-    step = _table_join_step(root, how, rows_per_block)
-    return _changelog_query(spark, union, root, step, available_now, interval)
 
+# Table-side streams ---------------------------------------------------------------------
 
-class TableVersions:
-    """``foreachBatch`` step that keeps a materialized table current, one version per batch id.
 
-    Version ``b`` is the previous version merged with batch ``b``'s records
-    (latest ``seq`` per key wins, deletes remove the key). A version already
-    committed is kept as it is when a batch is replayed.
-    """
+def _changelog_arrivals(views: DataFrame, clicks: DataFrame, key_mapper: KeyMapper = identity_key) -> DataFrame:
+    return _arrivals(views, "view", False, key_mapper).unionByName(_arrivals(clicks, "click", False, key_mapper))
 
-    def __init__(self, table_dir: str):
-        self.folders = BatchFolders(table_dir)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        f = self.folders
-        if f.done(spark, batch_id):
-            return
-        records = batch.select("key", "seq", "value", "ts_ms")
-        prev = f.last_committed(spark, batch_id)
-        if prev is not None:
-            base = spark.read.parquet(f.at(f"version/batch={prev}")).select("key", "seq", "value", "ts_ms")
-            records = base.unionByName(records)
-        f.write(snapshot(records), "version", batch_id)
-        f.commit(spark, batch_id)
+def _table_join_step(
+    root: str, how: str, joiner: Joiner = format_pair, result_dir: str | None = None, rows_per_block: int | None = None
+) -> InArrivalOrder:
+    sides = ("view", "click")
+    compute = table_join_compute(how, joiner)
+    return InArrivalOrder(root, sides, CurrentTableBatches(root, compute, sides, rows_per_block, result_dir=result_dir))
 
 
 def start_materialize(
     spark: SparkSession, changelog: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False, interval: str = "10 seconds"
 ) -> StreamingQuery:
-    """Start keeping a table current from a streaming changelog source."""
-    records = _tagged(changelog, "table", False).drop("side")
-    writer = records.writeStream.foreachBatch(TableVersions(table_dir)).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
-
+    """Start keeping a table current from a streaming changelog source; ``read_table(spark, table_dir)`` reads it.
 
-def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest committed version of a materialized table."""
-    f = BatchFolders(table_dir)
-    latest = f.last_committed(spark, 1 << 62)
-    if latest is None:
-        return spark.createDataFrame([], "key string, seq long, value string, ts_ms long")
-    return spark.read.parquet(f.at(f"version/batch={latest}")).select("key", "seq", "value", "ts_ms")
+    Each micro-batch makes one version of the table and writes only the buckets it changes.
+    """
+    return _start(_tagged(changelog, "table", False), CurrentTableBatches(table_dir, None, ("table",)), checkpoint, available_now, interval)
 
 
 def table_materialize_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -331,13 +349,15 @@ def table_materialize_stream(spark: SparkSession, source_dir: str, out_dir: str
     return read_table(spark, run.at("table"))
 
 
-def _table_join_job(spark: SparkSession, source_dir: str, job: str, how: str, out_dir, max_files_per_trigger, inputs_complete) -> DataFrame:
+def _table_join_job(
+    spark: SparkSession, source_dir: str, job: str, how: str, out_dir, max_files_per_trigger, inputs_complete,
+    key_mapper: KeyMapper = identity_key, joiner: Joiner = format_pair,
+) -> DataFrame:
     run = _run_dir(spark, job, out_dir)
     views = topic_stream(spark, table_path(source_dir, VIEW_CHANGELOG), max_files_per_trigger)
     clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG), max_files_per_trigger)
-    _await([start_table_join(spark, views, clicks, run.root, how, available_now=True)])
-    if inputs_complete:
-        _table_join_step(run.root, how).finish(spark)
+    step = _table_join_step(run.root, how, joiner)
+    _run_through(_changelog_arrivals(views, clicks, key_mapper), step, run.at("checkpoints/step"), inputs_complete)
     return _read_result(spark, run.at("result"), CHANGE_SCHEMA)
 
 
@@ -349,6 +369,17 @@ def table_join_outer_stream(
     return _table_join_job(spark, source_dir, "table_join_outer_stream", "outer", out_dir, max_files_per_trigger, inputs_complete)
 
 
+def table_join_custom_stream(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int | None = None, inputs_complete: bool = True,
+    key_mapper: KeyMapper = normalizing_key, joiner: Joiner = arrow_joiner,
+) -> DataFrame:
+    """The streaming outer table join in which all keys that map to the same one share a table entry."""
+    return _table_join_job(
+        spark, source_dir, "table_join_custom_stream", "outer", out_dir, max_files_per_trigger, inputs_complete, key_mapper, joiner
+    )
+
+
 def result_topic_write(
     spark: SparkSession, source_dir: str, out_dir: str | None = None,
     max_files_per_trigger: int | None = None, inputs_complete: bool = True,
@@ -361,24 +392,22 @@ def start_table_join_service(
     spark: SparkSession,
     view_topic: str,
     click_topic: str,
-    service_dir: str,
+    result_dir: str,
+    checkpoint_dir: str,
+    how: str = "inner",
     available_now: bool = False,
     interval: str = "10 seconds",
-) -> list[StreamingQuery]:
-    """The long-running service: both tables kept current and every inner-join change published.
+) -> tuple[StreamingQuery, InArrivalOrder]:
+    """The long-running service: both tables kept current and every change of their join published.
 
-    ``view_topic`` and ``click_topic`` are changelog locations. Change rows
-    go to ``service_dir/join/result``, the queryable tables to
-    ``service_dir/tables/view`` and ``service_dir/tables/click`` (read them
-    with ``read_table``); checkpoints live beside them.
+    ``view_topic`` and ``click_topic`` are changelog locations. Change rows go
+    to ``result_dir``. Everything a restart needs lives in ``checkpoint_dir``, also the tables:
+    ``read_table(spark, checkpoint_dir, "view")`` and ``"click"``. Returns the running query and its
+    step, whose ``finish`` releases waiting records once the inputs are complete.
     """
-    run = StreamRun(service_dir)
-    join = start_table_join(
-        spark, topic_stream(spark, view_topic), topic_stream(spark, click_topic), run.at("join"), "inner", available_now, interval
-    )
-    view_table = start_materialize(spark, topic_stream(spark, view_topic), run.at("tables/view"), run.at("checkpoints/view_table"), available_now, interval)
-    click_table = start_materialize(spark, topic_stream(spark, click_topic), run.at("tables/click"), run.at("checkpoints/click_table"), available_now, interval)
-    return [join, view_table, click_table]
+    step = _table_join_step(checkpoint_dir, how, result_dir=result_dir)
+    arrivals = _changelog_arrivals(topic_stream(spark, view_topic), topic_stream(spark, click_topic))
+    return _start(arrivals, step, f"{checkpoint_dir.rstrip('/')}/query", available_now, interval), step
 
 
 def table_join_service(
@@ -386,14 +415,72 @@ def table_join_service(
 ) -> DataFrame:
     """Run the service over all available input and return the published change rows."""
     run = _run_dir(spark, "table_join_service", out_dir)
-    _await(
-        start_table_join_service(
-            spark, table_path(source_dir, VIEW_CHANGELOG), table_path(source_dir, CLICK_CHANGELOG), run.root, available_now=True
-        )
-    )
+    topics = table_path(source_dir, VIEW_CHANGELOG), table_path(source_dir, CLICK_CHANGELOG)
+    query, step = start_table_join_service(spark, *topics, run.at("result"), run.at("checkpoint"), available_now=True)
+    _await([query])
     if inputs_complete:
-        _table_join_step(run.at("join"), "inner").finish(spark)
-    return _read_result(spark, run.at("join/result"), CHANGE_SCHEMA)
+        step.finish(spark)
+    return _read_result(spark, run.at("result"), CHANGE_SCHEMA)
+
+
+def _preloaded(spark: SparkSession, click_topic: str, folder: str, max_broadcast_bytes: int) -> DataFrame:
+    """The click table as it stood at the first start: loaded and written once, then read again by every restart."""
+    if not exists(spark, f"{folder}/_SUCCESS"):
+        records = as_records(spark.read.schema(TOPIC_SCHEMA).parquet(click_topic), require_value=False)
+        final_records(records).write.mode("overwrite").parquet(folder)
+    table = spark.read.parquet(folder)
+    return F.broadcast(table) if measure_table(table).bytes <= max_broadcast_bytes else table
+
+
+def start_view_enrichment(
+    spark: SparkSession,
+    view_topic: str,
+    click_topic: str,
+    result_dir: str,
+    checkpoint_dir: str,
+    how: str = "inner",
+    preloaded: bool = False,
+    replicated: bool = False,
+    key_mapper: KeyMapper = identity_key,
+    joiner: Joiner = format_pair,
+    available_now: bool = False,
+    interval: str = "10 seconds",
+    max_files_per_trigger: int | None = None,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> tuple[StreamingQuery, InArrivalOrder | None]:
+    """Start enriching arriving views from the click table, until stopped.
+
+    ``how`` is ``inner`` (views that find a value) or ``left`` (all views). The
+    click table is kept current from its topic and each view sees it as it
+    stood on arrival; with ``preloaded`` it is loaded whole before the first
+    view and stays as it is. With ``replicated`` the current table's records
+    are copied to every task. Rows are appended to ``result_dir``;
+    ``checkpoint_dir`` holds what a restart needs. Returns the running query,
+    and the step whose ``finish`` releases waiting views once the inputs are complete.
+    """
+    views = topic_stream(spark, view_topic, max_files_per_trigger)
+    query_dir = f"{checkpoint_dir.rstrip('/')}/query"
+    if preloaded:
+        table = _preloaded(spark, click_topic, f"{checkpoint_dir.rstrip('/')}/snapshot", max_broadcast_bytes)
+        lookup = PreloadedLookupBatches(checkpoint_dir, table, how, key_mapper, joiner, result_dir)
+        return _start(_tagged(views, "view", True), lookup, query_dir, available_now, interval), None
+    clicks = topic_stream(spark, click_topic, max_files_per_trigger)
+    compute = lookup_compute(how, key_mapper, joiner, replicated)
+    looked_up = key_mapper(F.col("key"), F.col("value"))
+    lookup = CurrentTableBatches(checkpoint_dir, compute, ("click",), looked_up=looked_up, result_dir=result_dir)
+    step = InArrivalOrder(checkpoint_dir, ("view", "click"), lookup)
+    arrivals = _arrivals(views, "view", True).unionByName(_arrivals(clicks, "click", False))
+    return _start(arrivals, step, query_dir, available_now, interval), step
+
+
+def _enrichment_job(spark: SparkSession, source_dir: str, job: str, out_dir: str | None, inputs_complete: bool = True, **options) -> DataFrame:
+    run = _run_dir(spark, job, out_dir)
+    topics = table_path(source_dir, VIEW_STREAM), table_path(source_dir, CLICK_CHANGELOG)
+    query, step = start_view_enrichment(spark, *topics, run.at("result"), run.at("checkpoint"), available_now=True, **options)
+    _await([query])
+    if inputs_complete and step is not None:
+        step.finish(spark)
+    return _read_result(spark, run.at("result"), JOINED_SCHEMA)
 
 
 def table_lookup_stream(
@@ -401,36 +488,36 @@ def table_lookup_stream(
     max_files_per_trigger: int | None = None, inputs_complete: bool = True,
 ) -> DataFrame:
     """Continuous left lookup of arriving views in the click table kept current from its topic."""
-    run = _run_dir(spark, "table_lookup_stream", out_dir)
-    views = topic_stream(spark, table_path(source_dir, VIEW_STREAM), max_files_per_trigger)
-    clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG), max_files_per_trigger)
-    union = _tagged(views, "view", True).unionByName(_tagged(clicks, "click", False))
-    step = InArrivalOrder(run.root, ("view", "click"), CompactedStateBatches(run.root, lookup_compute("left"), ("click",)))
-    _await([_changelog_query(spark, union, run.root, step, True, "10 seconds")])
-    if inputs_complete:
-        step.finish(spark)
-    return _read_result(spark, run.at("result"), JOINED_SCHEMA)
+    options = {"how": "left", "max_files_per_trigger": max_files_per_trigger}
+    return _enrichment_job(spark, source_dir, "table_lookup_stream", out_dir, inputs_complete, **options)
 
 
-def global_lookup_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None, max_broadcast_bytes: int = 256 * 1024 * 1024) -> DataFrame:
-    """Continuous enrichment of arriving views from a click table snapshot loaded once at start.
+def global_lookup_stream(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Continuous left lookup of arriving views in a click table loaded once at start, broadcast when its size allows."""
+    options = {"how": "left", "preloaded": True, "max_broadcast_bytes": max_broadcast_bytes}
+    return _enrichment_job(spark, source_dir, "global_lookup_stream", out_dir, **options)
 
-    The snapshot (each key's final record) is loaded and written before the
-    stream starts; each micro-batch of views is joined to it, broadcast when
-    its measured size allows.
-    """
-    run = _run_dir(spark, "global_lookup_stream", out_dir)
-    if not exists(spark, run.at("snapshot/_SUCCESS")):
-        # Loaded once; a restart from the checkpoint reuses the same snapshot.
-        final = final_records(changelog_records(spark, source_dir, CLICK_CHANGELOG))
-        final.write.mode("overwrite").parquet(run.at("snapshot"))
-    table = spark.read.parquet(run.at("snapshot"))
-    if measure_table(table).bytes <= max_broadcast_bytes:
-        table = F.broadcast(table)
-    views = _tagged(topic_stream(spark, table_path(source_dir, VIEW_STREAM)), "view", True)
-    step = PreloadedLookupBatches(run.root, table)
-    _await([_changelog_query(spark, views, run.root, step, True, "10 seconds")])
-    return _read_result(spark, run.at("result"), JOINED_SCHEMA)
+
+def global_lookup_live_stream(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int | None = None, inputs_complete: bool = True,
+    key_mapper: KeyMapper = normalizing_key, joiner: Joiner = arrow_joiner,
+) -> DataFrame:
+    """Continuous inner lookup of views in a replicated click table that keeps changing, under the caller's key mapper."""
+    options = {"replicated": True, "max_files_per_trigger": max_files_per_trigger, "key_mapper": key_mapper, "joiner": joiner}
+    return _enrichment_job(spark, source_dir, "global_lookup_live_stream", out_dir, inputs_complete, **options)
+
+
+def view_enrichment_service(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int | None = None, inputs_complete: bool = True,
+) -> DataFrame:
+    """Run the enrichment service over all available input: every view that finds a value in the current click table."""
+    return _enrichment_job(
+        spark, source_dir, "view_enrichment_service", out_dir, inputs_complete, max_files_per_trigger=max_files_per_trigger
+    )
 
 
 # Spark's own stream-stream join ----------------------------------------------------------
