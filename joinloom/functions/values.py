@@ -45,6 +45,10 @@ def strip_unicode_space(col: Column) -> Column:
     return F.regexp_replace(col, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
 
 
+# The normal form of ``key`` in DuckDB SQL.
+NORMAL_KEY_SQL = r"lower(regexp_replace(key, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'))"
+
+
 def normal_key(key: Column) -> Column:
     """Key normal form: surrounding Unicode white space removed, then lower-cased.
 

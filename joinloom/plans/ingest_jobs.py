@@ -1,8 +1,8 @@
 """Landing jobs: topic tables and raw log captures into clean record sets.
 
 Each landing job checks the input schema (failing on missing or mistyped
-columns), removes replayed copies, writes clean records and quarantined
-records to separate folders and returns the clean records as written.
+columns), removes replayed copies, writes clean and quarantined records to
+separate folders in one pass and returns the clean records as written.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from joinloom.plans.common import Output
 from joinloom.sources import wire
@@ -55,20 +54,13 @@ def _land(spark: SparkSession, source_dir: str, tables: dict[str, str], require_
     if require_value:
         bad = bad | F.col("value").isNull()
     reason = F.when(F.col("key").isNull(), "null_key").when(F.col("value").isNull(), "null_value")
-    # Both folders come from one pass: the deduplicated rows are kept for the
-    # second write instead of being shuffled again.
-    shaped = records.select(
-        "side", "seq", "key", "value", ts_ms("ts").alias("ts_ms"), F.when(bad, reason).alias("reason")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = Output(spark, job, out_dir)
-        out.write(shaped.where(F.col("reason").isNotNull()), "quarantine")
-        clean = shaped.where(F.col("reason").isNull()).drop("reason")
-        if not require_value:
-            clean = clean.select("side", "seq", "key", "value", F.col("value").isNull().alias("is_delete"), "ts_ms")
-        return out.write(clean, "records")
-    finally:
-        shaped.unpersist()
+    landed = records.select("side", "seq", "key", "value", ts_ms("ts").alias("ts_ms"), F.when(bad, reason).alias("reason"))
+    # One partitioned write makes both folders: ``landed/usable=true`` and the quarantine, ``landed/usable=false``.
+    written = Output(spark, job, out_dir).write(landed.withColumn("usable", ~bad), "landed", partition_by=["usable"])
+    clean = written.where("usable").drop("usable", "reason")
+    if require_value:
+        return clean
+    return clean.select("side", "seq", "key", "value", F.col("value").isNull().alias("is_delete"), "ts_ms")
 
 
 def stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,16 +95,9 @@ def wire_header_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wire_log_landing(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode raw log records and route them into view/click stream/table folders, quarantining the unusable."""
-    routed = wire.route_records(_wire(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = Output(spark, "wire_log_landing", out_dir)
-        out.write(routed.where(F.col("reason").isNotNull()), "quarantine")
-        good = routed.where(F.col("reason").isNull()).drop("reason")
-        return out.write(good, "records", partition_by=["side", "kind"]).select(
-            "topic", "log_partition", "log_offset", "side", "kind", "key", "value", "ts_ms"
-        )
-    finally:
-        routed.unpersist()
+    routed = wire.route_records(_wire(spark, source_dir)).withColumn("usable", F.col("reason").isNull())
+    landed = Output(spark, "wire_log_landing", out_dir).write(routed, "landed", partition_by=["usable", "side", "kind"])
+    return landed.where("usable").select("topic", "log_partition", "log_offset", "side", "kind", "key", "value", "ts_ms")
 
 
 def _add_new(rows: DataFrame, path: str, identity: list[str], partition_by: list[str]) -> DataFrame:

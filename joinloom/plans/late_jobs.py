@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from joinloom.operators import keyed, window_join as wj
 from joinloom.plans.common import JOIN_WINDOW_MS, Output, seq_blocks, stream_inputs
+from joinloom.streaming.commits import batch_ids
 
 # Grace of the batch join, in milliseconds: one day.
 GRACE_MS = 86_400_000
@@ -86,8 +87,8 @@ def late_pair_backfill(
 ) -> DataFrame:
     """Pairs with a late view or click, which a continuous inner join leaves out, added to its result.
 
-    ``result_dir`` holds the join's rows; pairs already there are not added
-    again. Without it, the join of the records that were on time is written to
+    ``result_dir`` holds the join's rows, as a running streaming join or a
+    finished job leaves them; pairs already there are not added again. Without it, the join of the records that were on time is written to
     ``result`` first. Returns all pairs with a late partner.
     """
     out = Output(spark, "late_pair_backfill", out_dir)
@@ -106,5 +107,8 @@ def late_pair_backfill(
     found = out.write(reduce(DataFrame.unionByName, lost), "late_pairs")
     present = spark.read.parquet(result_dir).select("view_seq", "click_seq")
     missing = found.join(present, ["view_seq", "click_seq"], "left_anti").select(*wj.OUTPUT_COLUMNS)
-    missing.write.mode("append").parquet(result_dir)
+    # A streaming join keeps one folder per micro-batch, numbered from 0; added pairs get the next number below.
+    batches = batch_ids(spark, result_dir)
+    target = f"{result_dir}/batch={min(0, batches[0]) - 1}" if batches else result_dir
+    missing.write.mode("append").parquet(target)
     return found

@@ -109,11 +109,17 @@ def _blocks(views: DataFrame, clicks: DataFrame, rows_per_block: int | None):
 def _table_join(spark, source_dir, how, job, out_dir, rows_per_block):
     views, clicks = changelog_inputs(spark, source_dir)
     rows = tj.table_join(views, clicks, how, _blocks(views, clicks, rows_per_block)).select(*tj.CHANGE_COLUMNS)
-    return Output(spark, job, out_dir).write(rows)
+    out = Output(spark, job, out_dir)
+    out.write(tj.compaction(views, clicks).where(F.col("value").isNotNull()), "tables", partition_by=["side"])
+    return out.write(rows)
 
 
 def table_join_inner(spark: SparkSession, source_dir: str, out_dir: str | None = None, rows_per_block: int | None = None) -> DataFrame:
-    """Every change of the view-click inner table join, withdrawals as NULL values."""
+    """Every change of the view-click inner table join, withdrawals as NULL values.
+
+    As in the other two table joins, the current view and click tables are
+    written beside the ``result`` folder, to ``tables/side=view`` and ``tables/side=click``.
+    """
     return _table_join(spark, source_dir, "inner", "table_join_inner", out_dir, rows_per_block)
 
 

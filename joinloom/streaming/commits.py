@@ -88,5 +88,10 @@ class BatchFolders:
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.at(f"{name}/batch={batch_id}"))
 
+    def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        """Rows of all batches, none if nothing was written yet."""
+        path, empty = self.at(name), spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).select(*empty.columns) if exists(spark, path) else empty
+
     def commit(self, spark: SparkSession, batch_id: int, facts: dict | None = None) -> None:
         write_text(spark, self.at(f"commits/batch={batch_id}"), json.dumps(facts or {}))

@@ -32,16 +32,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from joinloom.functions.values import Joiner, KeyMapper, arrow_joiner, format_pair, identity_key, normalizing_key
+from joinloom.functions.values import NORMAL_KEY_SQL, Joiner, KeyMapper, arrow_joiner, format_pair, identity_key, normalizing_key
 from joinloom.operators.lookup import DEFAULT_MAX_BROADCAST_BYTES, measure_table
 from joinloom.operators.tables import final_records
 from joinloom.streaming.arrival import InArrivalOrder
 from joinloom.streaming.changelog import CurrentTableBatches, PreloadedLookupBatches, lookup_compute, read_table, table_join_compute
 from joinloom.streaming.commits import exists, is_file
 from joinloom.plans.common import JOIN_WINDOW_MS
-from joinloom.plans.lookup_jobs import GLOBAL_PRELOADED_LEFT_SQL, TABLE_LOOKUP_LEFT_SQL
+from joinloom.plans.lookup_jobs import GLOBAL_PRELOADED_LEFT_SQL, LOOKUP_RECORDS_SQL, TABLE_LOOKUP_INNER_SQL, TABLE_LOOKUP_LEFT_SQL
 from joinloom.plans.quality_jobs import STREAM_SIDES_SQL
-from joinloom.plans.table_jobs import TABLE_JOIN_INNER_SQL, TABLE_JOIN_OUTER_SQL, TABLE_SNAPSHOT_SQL
+from joinloom.plans.table_jobs import CHANGELOG_RECORDS_SQL, TABLE_JOIN_INNER_SQL, TABLE_JOIN_OUTER_SQL, TABLE_SNAPSHOT_SQL
 from joinloom.session import new_output_dir
 from joinloom.sources.topics import (
     CLICK_CHANGELOG,
@@ -55,16 +55,17 @@ from joinloom.sources.topics import (
 )
 from joinloom.streaming.window import AttributionBatches, WindowJoinBatches, read_attributions
 
-def _kept_join_sql(select: str) -> str:
-    kept = STREAM_SIDES_SQL.rstrip() + """,
-     v AS (SELECT seq, key, value, ts_ms FROM l WHERE side = 'view' AND NOT coalesce(late, false)),
-     c AS (SELECT seq, key, value, ts_ms FROM l WHERE side = 'click' AND NOT coalesce(late, false)),
-     pairs AS (SELECT v.key, v.seq AS view_seq, c.seq AS click_seq, v.value || ', ' || c.value AS value,
+
+def _kept_join_sql(select: str, key: str = "key", separator: str = ", ", missing: str = "null") -> str:
+    kept = STREAM_SIDES_SQL.rstrip() + f""",
+     v AS (SELECT seq, {key} AS key, value, ts_ms FROM l WHERE side = 'view' AND NOT coalesce(late, false)),
+     c AS (SELECT seq, {key} AS key, value, ts_ms FROM l WHERE side = 'click' AND NOT coalesce(late, false)),
+     pairs AS (SELECT v.key, v.seq AS view_seq, c.seq AS click_seq, v.value || '{separator}' || c.value AS value,
                       greatest(v.ts_ms, c.ts_ms) AS ts_ms
                FROM v JOIN c ON v.key = c.key AND abs(v.ts_ms - c.ts_ms) <= 10000),
-     vpad AS (SELECT key, seq AS view_seq, CAST(NULL AS BIGINT) AS click_seq, value || ', null' AS value, ts_ms FROM v
+     vpad AS (SELECT key, seq AS view_seq, CAST(NULL AS BIGINT) AS click_seq, value || '{separator}{missing}' AS value, ts_ms FROM v
               WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.key = v.key AND c.seq < v.seq AND abs(v.ts_ms - c.ts_ms) <= 10000)),
-     cpad AS (SELECT key, CAST(NULL AS BIGINT) AS view_seq, seq AS click_seq, 'null, ' || value AS value, ts_ms FROM c
+     cpad AS (SELECT key, CAST(NULL AS BIGINT) AS view_seq, seq AS click_seq, '{missing}{separator}' || value AS value, ts_ms FROM c
               WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.key = c.key AND v.seq < c.seq AND abs(v.ts_ms - c.ts_ms) <= 10000)),
      gate_in AS (SELECT *, greatest(view_seq, click_seq) AS pos1, least(view_seq, click_seq) AS pos2 FROM pairs
                  UNION ALL SELECT *, click_seq, click_seq FROM cpad),
@@ -80,6 +81,25 @@ WINDOW_JOIN_OUTER_STREAM_SQL = _kept_join_sql("SELECT * FROM pairs UNION ALL SEL
 WINDOW_JOIN_GATED_STREAM_SQL = _kept_join_sql(
     "SELECT key, view_seq, click_seq, value, ts_ms FROM gated WHERE NOT arm AND NOT prev_arm"
 )
+WINDOW_JOIN_CUSTOM_STREAM_SQL = _kept_join_sql(
+    "SELECT * FROM pairs UNION ALL SELECT * FROM vpad UNION ALL SELECT * FROM cpad", NORMAL_KEY_SQL, " -> ", ""
+)
+CLICK_ATTRIBUTION_STREAM_SQL = _kept_join_sql("""
+SELECT key, click_seq, view_seq, gap_ms
+FROM (SELECT c.key, c.seq AS click_seq, v.seq AS view_seq, c.ts_ms - v.ts_ms AS gap_ms,
+             row_number() OVER (PARTITION BY c.seq ORDER BY v.ts_ms DESC, v.seq DESC) AS place
+      FROM v JOIN c ON v.key = c.key AND v.ts_ms BETWEEN c.ts_ms - 10000 AND c.ts_ms) best
+WHERE place = 1
+""")
+VIEW_ENRICHMENT_SERVICE_SQL = TABLE_LOOKUP_INNER_SQL
+GLOBAL_LOOKUP_LIVE_STREAM_SQL = LOOKUP_RECORDS_SQL + """
+SELECT key, view_seq, t_seq AS click_seq, view_value || ' -> ' || t_value AS value, view_ts AS ts_ms FROM mapped WHERE t_value IS NOT NULL
+"""
+TABLE_JOIN_CUSTOM_STREAM_SQL = CHANGELOG_RECORDS_SQL.replace("DISTINCT seq, key,", f"DISTINCT seq, {NORMAL_KEY_SQL} AS key,") + """
+SELECT key, seq, CASE WHEN coalesce(v, c) IS NOT NULL THEN coalesce(v, '') || ' -> ' || coalesce(c, '') END AS value,
+       greatest(v_ts, c_ts) AS ts_ms
+FROM state WHERE coalesce(v, c, vb, cb) IS NOT NULL
+"""
 TABLE_LOOKUP_STREAM_SQL = TABLE_LOOKUP_LEFT_SQL
 GLOBAL_LOOKUP_STREAM_SQL = GLOBAL_PRELOADED_LEFT_SQL
 TABLE_JOIN_OUTER_STREAM_SQL = TABLE_JOIN_OUTER_SQL

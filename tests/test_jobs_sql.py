@@ -82,6 +82,11 @@ STREAM_JOBS = [
     "table_join_service",
     "table_materialize_stream",
     "result_topic_write",
+    "window_join_custom_stream",
+    "click_attribution_stream",
+    "table_join_custom_stream",
+    "global_lookup_live_stream",
+    "view_enrichment_service",
 ]
 
 BLOCKED = [
