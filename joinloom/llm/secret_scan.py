@@ -190,7 +190,7 @@ def find_secrets(
     vector = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     forest = RandomForestClassifier(
         featuresCol="_features", probabilityCol="_probability", numTrees=30, maxDepth=6, seed=7, featureSubsetStrategy="sqrt"
-    ).fit(vector.transform(training))
+    ).fit(vector.transform(training)).copy()  # the copy has no training summary, which would hold on to the session
     judged = forest.transform(vector.transform(described))
     return judged.select(
         *[c for c in described.columns if c != "label"], vector_to_array("_probability")[1].alias("probability")
