@@ -55,6 +55,9 @@ FEATURES = [
     "reference",
 ]
 
+# The features that a secret standing in plain text lacks.
+ASSIGNMENT_FEATURES = ["quoted", "assigned", "credential_word"]
+
 
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per candidate: document, number of the word where it begins, the candidate and its surroundings."""
@@ -169,7 +172,7 @@ def find_secrets(
 
     ``labelled`` holds reviewed findings as :func:`describe` returns them, with a
     ``label`` of 0 or 1; without it the forest learns from the candidates that
-    their context settles. It is fitted on at most ``max_training_findings``
+    their context settles, with and without that context. It is fitted on at most ``max_training_findings``
     different findings per label, chosen by hash, and judges all candidates.
     Without findings of both labels nothing can be learnt: the probability is
     null and every candidate counts as a secret unless its context says otherwise.
@@ -179,6 +182,10 @@ def find_secrets(
     """
     described = written(label_by_context(describe(find_candidates(docs, id_column, text_column))), "secret_candidates")
     known = (labelled or described).where("label is not null").select("label", *FEATURES, F.xxhash64("candidate").alias("_order"))
+    if labelled is None:
+        # Assignments give the labels. The same secrets without one teach the forest to judge the value itself.
+        alone = known.where("label = 1").withColumns({name: F.lit(0.0) for name in ASSIGNMENT_FEATURES})
+        known = known.unionByName(alone)
     training = None
     for label in (0.0, 1.0):
         part = known.where(F.col("label") == label).orderBy("_order", *FEATURES).limit(max_training_findings)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -150,6 +151,24 @@ def test_any_value_assigned_to_a_credential_is_judged(spark):
     assert all(clean[i] == texts[i] for i in range(len(secret), len(texts)))
 
 
+def test_secrets_without_an_assignment_are_told_from_checksums(spark):
+    # All tokens and checksums are made up for this test.
+    draw = np.random.default_rng(8)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"))
+
+    def value(size: int, choice=letters) -> str:
+        return "7" + "".join(draw.choice(choice, size - 1))
+
+    texts = [f'set api_key = "{value(36)}" here' for _ in range(30)]
+    texts += [f"the file has checksum {value(40, letters[:6])} as listed" for _ in range(30)]
+    texts += [f"see docs/static/page/{k}/index-{k}/image-version-file-{k}.html there" for k in range(30)]
+    plain = [f"she wrote ghp_{value(36)} into the chat" for _ in range(5)]
+    hashes = [f"compare the sha256 {value(40, letters[:6])} of both" for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts + plain + hashes)), "doc_id long, text string")
+    spark.range(1).observe(Observation("rows"), F.count("*").alias("n")).collect()  # must not get in the way of judging
+    assert {r["doc_id"] for r in find_secrets(docs).where("is_secret").collect()} == {*range(30), *range(90, 95)}
+
+
 def test_secrets_are_removed_from_documents_without_an_id(spark):
     # The credential is made up for this test.
     texts = [(None, 'token = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"'), (None, "nothing here"), (1, "nor here")]
