@@ -6,9 +6,8 @@ all documents how often each rule votes each way on good and on bad text, and
 the posterior probability of being good replaces the usual "must pass every
 rule" filter. A rule earns trust by agreeing with others on the same defect, so
 each defect has several rules, and one that objects against two others is
-overruled. Defects
-are estimated apart from each other: a corpus with one common defect does not
-teach the model that all others are harmless.
+overruled. Defects are estimated apart from each other: a corpus with one common
+defect does not teach the model that all others are harmless.
 
 Everything runs as DataFrame expressions. The estimation needs only the number
 of documents per combination of votes, at most ``3 ** len(RULES)`` rows at any
