@@ -151,7 +151,7 @@ def _tagged(df: DataFrame, side: str, require_value: bool) -> DataFrame:
     return df.where(cond).select(F.lit(side).alias("side"), "key", "seq", "value", ts_ms("ts").alias("ts_ms"))
 
 
-def _arrivals(df: DataFrame, side: str, require_value: bool, key_mapper: KeyMapper = identity_key) -> DataFrame:
+def arrivals(df: DataFrame, side: str, require_value: bool, key_mapper: KeyMapper = identity_key) -> DataFrame:
     """Tagged records under their mapped key; unusable ones have no key and only mark how far the topic has landed."""
     usable = F.col("key").isNotNull()
     if require_value:
@@ -212,11 +212,11 @@ def start_window_join(
     ``joiner`` can be NULL.
     """
     step = InArrivalOrder(run.root, ("view", "click"), WindowJoinBatches(run.root, how, window_ms, grace_ms, rows_per_block, joiner))
-    return _start(_stream_arrivals(views, clicks, key_mapper), step, run.at("checkpoints/join"), available_now, interval)
+    return _start(stream_arrivals(views, clicks, key_mapper), step, run.at("checkpoints/join"), available_now, interval)
 
 
-def _stream_arrivals(views: DataFrame, clicks: DataFrame, key_mapper: KeyMapper = identity_key) -> DataFrame:
-    return _arrivals(views, "view", True, key_mapper).unionByName(_arrivals(clicks, "click", True, key_mapper))
+def stream_arrivals(views: DataFrame, clicks: DataFrame, key_mapper: KeyMapper = identity_key) -> DataFrame:
+    return arrivals(views, "view", True, key_mapper).unionByName(arrivals(clicks, "click", True, key_mapper))
 
 
 def _start(records: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
@@ -224,7 +224,7 @@ def _start(records: DataFrame, step: Callable[[DataFrame, int], None], checkpoin
     return _trigger(writer, available_now, interval).start()
 
 
-def _run_through(records: DataFrame, step: InArrivalOrder, checkpoint: str, inputs_complete: bool) -> None:
+def run_through(records: DataFrame, step: InArrivalOrder, checkpoint: str, inputs_complete: bool) -> None:
     """Process all available input; with ``inputs_complete`` also what still waits for slower topics."""
     _await([_start(records, step, checkpoint, True, "")])
     if inputs_complete:
@@ -239,11 +239,11 @@ def _window_job(
     views = topic_stream(spark, table_path(source_dir, VIEW_STREAM), max_files_per_trigger)
     clicks = topic_stream(spark, table_path(source_dir, CLICK_STREAM), max_files_per_trigger)
     step = InArrivalOrder(run.root, ("view", "click"), WindowJoinBatches(run.root, how, window_ms, grace_ms, joiner=joiner))
-    _run_through(_stream_arrivals(views, clicks, key_mapper), step, run.at("checkpoints/join"), inputs_complete)
-    return _read_result(spark, run.at("result"), JOINED_SCHEMA)
+    run_through(stream_arrivals(views, clicks, key_mapper), step, run.at("checkpoints/join"), inputs_complete)
+    return read_result(spark, run.at("result"), JOINED_SCHEMA)
 
 
-def _read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -332,7 +332,7 @@ def click_attribution_stream(
     views = topic_stream(spark, table_path(source_dir, VIEW_STREAM), max_files_per_trigger)
     clicks = topic_stream(spark, table_path(source_dir, CLICK_STREAM), max_files_per_trigger)
     step = InArrivalOrder(run.root, ("view", "click"), AttributionBatches(run.root, window_ms))
-    _run_through(_stream_arrivals(views, clicks), step, run.at("checkpoints/join"), inputs_complete)
+    run_through(stream_arrivals(views, clicks), step, run.at("checkpoints/join"), inputs_complete)
     return read_attributions(spark, run.root)
 
 
@@ -340,7 +340,7 @@ def click_attribution_stream(
 
 
 def _changelog_arrivals(views: DataFrame, clicks: DataFrame, key_mapper: KeyMapper = identity_key) -> DataFrame:
-    return _arrivals(views, "view", False, key_mapper).unionByName(_arrivals(clicks, "click", False, key_mapper))
+    return arrivals(views, "view", False, key_mapper).unionByName(arrivals(clicks, "click", False, key_mapper))
 
 
 def _table_join_step(
@@ -377,8 +377,8 @@ def _table_join_job(
     views = topic_stream(spark, table_path(source_dir, VIEW_CHANGELOG), max_files_per_trigger)
     clicks = topic_stream(spark, table_path(source_dir, CLICK_CHANGELOG), max_files_per_trigger)
     step = _table_join_step(run.root, how, joiner)
-    _run_through(_changelog_arrivals(views, clicks, key_mapper), step, run.at("checkpoints/step"), inputs_complete)
-    return _read_result(spark, run.at("result"), CHANGE_SCHEMA)
+    run_through(_changelog_arrivals(views, clicks, key_mapper), step, run.at("checkpoints/step"), inputs_complete)
+    return read_result(spark, run.at("result"), CHANGE_SCHEMA)
 
 
 def table_join_outer_stream(
@@ -440,7 +440,7 @@ def table_join_service(
     _await([query])
     if inputs_complete:
         step.finish(spark)
-    return _read_result(spark, run.at("result"), CHANGE_SCHEMA)
+    return read_result(spark, run.at("result"), CHANGE_SCHEMA)
 
 
 def _preloaded(spark: SparkSession, click_topic: str, folder: str, max_broadcast_bytes: int) -> DataFrame:
@@ -489,7 +489,7 @@ def start_view_enrichment(
     looked_up = key_mapper(F.col("key"), F.col("value"))
     lookup = CurrentTableBatches(checkpoint_dir, compute, ("click",), looked_up=looked_up, result_dir=result_dir)
     step = InArrivalOrder(checkpoint_dir, ("view", "click"), lookup)
-    arrivals = _arrivals(views, "view", True).unionByName(_arrivals(clicks, "click", False))
+    arrivals = arrivals(views, "view", True).unionByName(arrivals(clicks, "click", False))
     return _start(arrivals, step, query_dir, available_now, interval), step
 
 
@@ -500,7 +500,7 @@ def _enrichment_job(spark: SparkSession, source_dir: str, job: str, out_dir: str
     _await([query])
     if inputs_complete and step is not None:
         step.finish(spark)
-    return _read_result(spark, run.at("result"), JOINED_SCHEMA)
+    return read_result(spark, run.at("result"), JOINED_SCHEMA)
 
 
 def table_lookup_stream(
@@ -604,4 +604,4 @@ def join_window(spark: SparkSession, source_dir: str, out_dir: str | None = None
         .outputMode("append")
     )
     _await([_trigger(writer, True, "10 seconds").start()])
-    return _read_result(spark, run.at("result"), JOINED_SCHEMA)
+    return read_result(spark, run.at("result"), JOINED_SCHEMA)

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinloom.streaming.commits import file_system
+from joinloom.streaming.commits import exists, file_system
 
 Layout = dict[str, list[int]]
 
@@ -78,21 +78,31 @@ class TableState:
         """The table of one version."""
         return self.latest(self.parts(spark, layout)) if layout else spark.createDataFrame([], self.schema)
 
-    def update(self, layout: Layout, changes: DataFrame, touched: Sequence[int], batch_id: int) -> Layout:
-        """Store ``changes``, which lie in the buckets ``touched``, and return the next version's layout."""
+    def update(
+        self, layout: Layout, changes: DataFrame, touched: Sequence[int], batch_id: int, needed: Column | None = None
+    ) -> Layout:
+        """Store ``changes``, which lie in the buckets ``touched``, and return the next version's layout.
+
+        Current rows that are not ``needed`` any more go when their bucket's parts are merged.
+        """
         if not touched:
             return layout
         spark = changes.sparkSession
         full = [b for b in touched if len(layout.get(str(b), [])) >= self.max_parts]
         rows = changes.unionByName(self.parts(spark, layout, full)) if full else changes
         dealt = self.latest(rows).withColumn("bucket", self.bucket(layout))
+        if needed is not None and full:
+            dealt = dealt.where(~F.col("bucket").isin(full) | needed)
         folder = f"{self.root}/batch={batch_id}"
         dealt.repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
         following = dict(layout)
         self.versions += 1
         for b in touched:
             older = layout.get(str(b), [])
-            following[str(b)] = [batch_id] if b in full else [*older, batch_id]
+            if b in full:  # a bucket in which nothing is needed any more has no part
+                following[str(b)] = [batch_id] if needed is None or exists(spark, self._part(b, batch_id)) else []
+            else:
+                following[str(b)] = [*older, batch_id]
             self.written.add(self._part(b, batch_id))
             if b in full:
                 self.replaced += [(self.versions, self._part(b, batch)) for batch in older]
