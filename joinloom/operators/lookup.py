@@ -9,8 +9,9 @@ which splits busy keys into blocks of arrival positions.
 *Replicated*: the whole table is shipped to every task (a broadcast), the way
 a global table is copied to every instance. The table's versions, each valid
 for arrival positions ``[seq, next_seq)``, are broadcast and probed with a
-range test. Broadcasting is only done after measuring the versions: their
-size and the most versions of one key must be within bounds, otherwise the
+range test. The versions of keys that change often are filed under ranges of
+positions, so that a probe only meets those of its own range. Broadcasting is
+only done when the measured size of the versions allows; otherwise the
 partitioned as-of plan runs instead. Both plans give the same rows.
 
 *Preloaded*: the table is loaded completely before any stream record, so each
@@ -27,14 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinloom.functions.values import Joiner, KeyMapper, format_pair, identity_key
-from joinloom.operators.ordered import Blocks, Scan, plan_blocks, prefix_scan
+from joinloom.operators.ordered import BLOCK, WHOLE_KEY, Blocks, Scan, plan_blocks, prefix_scan
 from joinloom.operators.tables import final_records, table_versions
-from joinloom.session import new_output_dir
+from joinloom.session import written_once
 
 # Broadcast limit for a replicated or preloaded table, in bytes of key and value text.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# Most versions one key may have for the replicated plan: each probe scans its key's versions.
-DEFAULT_MAX_VERSIONS_PER_KEY = 4096
+# About how many versions of one key a probe may meet; keys with more are filed by ranges of positions.
+DEFAULT_VERSIONS_PER_PROBE = 256
 
 LOOKUP_COLUMNS = ["key", "view_seq", "click_seq", "value", "ts_ms"]
 
@@ -83,13 +84,6 @@ def _finish(hits: DataFrame, how: str, joiner: Joiner) -> DataFrame:
     )
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder, so that measuring and joining do not compute it twice."""
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _misses(no_key: DataFrame) -> DataFrame:
     return no_key.select("key", "view_seq", "view_value", "view_ts", F.lit(None).cast("struct<seq:bigint,value:string,ts_ms:bigint>").alias("cur"))
 
@@ -128,6 +122,24 @@ def as_of_lookup(
     return _finish(hits, how, joiner)
 
 
+def _by_position_range(probes: DataFrame, versions: DataFrame, per_range: int) -> tuple[DataFrame, DataFrame]:
+    """Add range numbers to both sides, for keys with more than ``per_range`` versions.
+
+    Ranges hold about ``per_range`` versions of these keys together. A version
+    stands under every range in which it is valid; each range adds at most one
+    copy per key, so the copies stay below (all versions / ``per_range``) squared.
+    """
+    busy = versions.groupBy("key").count().where(F.col("count") > per_range).select("key", F.lit(True).alias("_busy"))
+    ranges = plan_blocks(versions.join(F.broadcast(busy), "key", "left_semi"), "seq", per_range)
+    begins = ranges.number(versions.join(F.broadcast(busy), "key", "left"), "seq").withColumnRenamed(BLOCK, "_first")
+    ends = ranges.number(begins, "next_seq").withColumnRenamed(BLOCK, "_end")
+    last = F.when(F.col("next_seq").isNull(), ranges.count - 1).otherwise(F.col("_end"))
+    valid_in = F.when(F.col("_busy"), F.sequence("_first", last)).otherwise(F.array(F.lit(WHOLE_KEY)))
+    filed = ends.withColumn(BLOCK, F.explode(valid_in)).drop("_busy", "_first", "_end")
+    placed = ranges.number(probes.join(F.broadcast(busy.withColumnRenamed("key", "lk")), "lk", "left"), "view_seq")
+    return placed.withColumn(BLOCK, F.when(F.col("_busy"), F.col(BLOCK)).otherwise(WHOLE_KEY)).drop("_busy"), filed
+
+
 def replicated_lookup(
     stream: DataFrame,
     table: DataFrame,
@@ -136,19 +148,24 @@ def replicated_lookup(
     key_mapper: KeyMapper = identity_key,
     joiner: Joiner = format_pair,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    max_versions_per_key: int = DEFAULT_MAX_VERSIONS_PER_KEY,
+    versions_per_probe: int = DEFAULT_VERSIONS_PER_PROBE,
 ) -> DataFrame:
     """As-of lookup against a table copied to every task, when its measured size allows."""
     if blocks is None:
         blocks = plan_blocks(stream.select("seq").unionByName(table.select("seq")), "seq")
-    versions = _written(table_versions(table, blocks), "table_versions")
+    versions = written_once(table_versions(table, blocks), "table_versions")
     size = measure_table(versions)
-    if size.bytes > max_broadcast_bytes or size.max_rows_per_key > max_versions_per_key:
+    if size.bytes > max_broadcast_bytes:
         return as_of_lookup(stream, table, how, blocks, key_mapper, joiner)
-    s = _prepare_stream(stream, key_mapper).dropDuplicates(["view_seq"]).alias("s")
-    t = F.broadcast(versions).alias("t")
+    probes = _prepare_stream(stream, key_mapper).dropDuplicates(["view_seq"])
+    if size.max_rows_per_key > versions_per_probe:
+        probes, versions = _by_position_range(probes, versions, versions_per_probe)
+    else:
+        probes, versions = probes.withColumn(BLOCK, F.lit(WHOLE_KEY)), versions.withColumn(BLOCK, F.lit(WHOLE_KEY))
+    s, t = probes.alias("s"), F.broadcast(versions).alias("t")
     cond = (
         (F.col("s.lk") == F.col("t.key"))
+        & (F.col(f"s.{BLOCK}") == F.col(f"t.{BLOCK}"))
         & (F.col("t.seq") < F.col("s.view_seq"))
         & (F.col("t.next_seq").isNull() | (F.col("s.view_seq") < F.col("t.next_seq")))
     )
@@ -171,7 +188,7 @@ def preloaded_lookup(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Lookup in the table's final state, loaded completely before the stream."""
-    final = _written(final_records(table).select("key", F.struct("seq", "value", "ts_ms").alias("cur")), "final_table")
+    final = written_once(final_records(table).select("key", F.struct("seq", "value", "ts_ms").alias("cur")), "final_table")
     size = measure_table(final.select("key", F.col("cur.value").alias("value")))
     if size.bytes <= max_broadcast_bytes:
         final = F.broadcast(final)

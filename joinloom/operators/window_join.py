@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from joinloom.functions.values import Joiner, format_pair, looks_padded
 from joinloom.operators.ordered import Blocks, Scan, plan_blocks, prefix_scan
+from joinloom.session import written_once
 
 DEFAULT_WINDOW_MS = 10_000
 
@@ -227,11 +228,15 @@ def gated_join(
     blocks: Blocks | None = None,
     rows_per_block: int | None = None,
 ) -> DataFrame:
-    """Gate rows of the click-view left join, flagged (see ``apply_gate``)."""
+    """Gate rows of the click-view left join, flagged (see ``apply_gate``).
+
+    A burst of records makes far more pairs than its share of the input, so
+    blocks are cut by the joined rows, which are written once for this.
+    """
     rows = gate_input(views, clicks, window_ms)
     if blocks is None:
-        seqs = views.select("seq").unionByName(clicks.select("seq"))
-        blocks = plan_blocks(seqs, "seq", rows_per_block)
+        rows = written_once(rows, "gate_rows")
+        blocks = plan_blocks(rows, "pos1", rows_per_block)
     return apply_gate(rows, blocks)
 
 

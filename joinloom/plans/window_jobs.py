@@ -126,8 +126,7 @@ def window_join_outer(spark: SparkSession, source_dir: str, out_dir: str | None
 
 def _gated(spark: SparkSession, source_dir: str, window_ms: int, rows_per_block: int | None) -> DataFrame:
     views, clicks = stream_inputs(spark, source_dir)
-    blocks = seq_blocks(views, clicks, rows_per_block=rows_per_block)
-    return wj.gated_join(views, clicks, window_ms, blocks=blocks)
+    return wj.gated_join(views, clicks, window_ms, rows_per_block=rows_per_block)
 
 
 def window_join_gated(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: UTC for every timestamp rendering, adaptive
 # execution so that shuffle partitions are coalesced or split at run time,
@@ -54,6 +54,13 @@ def new_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) ->
     return f"{shared_dir(spark)}/joinloom/{job}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that measuring and using it do not compute it twice."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers (once per context).
 

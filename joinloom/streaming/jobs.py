@@ -426,8 +426,8 @@ def start_table_join_service(
     step, whose ``finish`` releases waiting records once the inputs are complete.
     """
     step = _table_join_step(checkpoint_dir, how, result_dir=result_dir)
-    arrivals = _changelog_arrivals(topic_stream(spark, view_topic), topic_stream(spark, click_topic))
-    return _start(arrivals, step, f"{checkpoint_dir.rstrip('/')}/query", available_now, interval), step
+    records = _changelog_arrivals(topic_stream(spark, view_topic), topic_stream(spark, click_topic))
+    return _start(records, step, f"{checkpoint_dir.rstrip('/')}/query", available_now, interval), step
 
 
 def table_join_service(
@@ -489,8 +489,8 @@ def start_view_enrichment(
     looked_up = key_mapper(F.col("key"), F.col("value"))
     lookup = CurrentTableBatches(checkpoint_dir, compute, ("click",), looked_up=looked_up, result_dir=result_dir)
     step = InArrivalOrder(checkpoint_dir, ("view", "click"), lookup)
-    arrivals = arrivals(views, "view", True).unionByName(arrivals(clicks, "click", False))
-    return _start(arrivals, step, query_dir, available_now, interval), step
+    records = arrivals(views, "view", True).unionByName(arrivals(clicks, "click", False))
+    return _start(records, step, query_dir, available_now, interval), step
 
 
 def _enrichment_job(spark: SparkSession, source_dir: str, job: str, out_dir: str | None, inputs_complete: bool = True, **options) -> DataFrame:
