@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinloom.llm.memory import gives_memory_back
 from joinloom.llm.tokens import Piece, piece_blocks
 from joinloom.session import ship_library
 
@@ -76,6 +77,7 @@ def best_fit_decreasing(pieces: list[Piece], size: int = SEQUENCE_TOKENS) -> lis
     return sequences
 
 
+@gives_memory_back
 def _matrix_rows(
     batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, pad_id: int, size: int, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinloom.llm.memory import gives_memory_back
 from joinloom.llm.tables import written
 from joinloom.session import ship_library
 
@@ -94,6 +95,7 @@ def window_hashes(words: list[str], slots: list[dict[int, str]]) -> tuple[np.nda
     return form, at, total[form, at].view(np.int64)
 
 
+@gives_memory_back
 def _window_rows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Windows of texts (id, text) with the values in their slots; with ``wanted`` only those that pass this filter."""
     for batch in batches:
@@ -160,6 +162,7 @@ def best_match(matches: Iterable[dict], words: int) -> tuple[int, int]:
     return best[0], -best[1]
 
 
+@gives_memory_back
 def _match_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Coverage and changed slots of each pair of document and item from its matching windows."""
     for batch in batches:

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from joinloom.llm.memory import gives_memory_back
 from joinloom.llm.tables import written
 from joinloom.session import ship_library
 
@@ -154,6 +155,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[
         yield ids, texts
 
 
+@gives_memory_back
 def _signature_rows(batches: Iterator[pa.RecordBatch], bands: int, rows_per_band: int) -> Iterator[pa.RecordBatch]:
     for ids, texts in _word_lists(batches):
         digests = [xxhash.xxh3_128_digest(" ".join(words)) if words else None for words in texts]
@@ -176,6 +178,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch], bands: int, rows_per_band
         )
 
 
+@gives_memory_back
 def _element_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document its shingle occurrences as distinct values: the n-th occurrence has a value of its own."""
     for ids, texts in _word_lists(batches):

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinloom.llm.memory import gives_memory_back
 from joinloom.llm.tokens import Piece, piece_blocks
 from joinloom.session import ship_library
 
@@ -137,6 +138,7 @@ def _close_gaps(sequences: list[list[Piece]], size: int) -> list[list[Piece]]:
     return [s for s in sequences if s]
 
 
+@gives_memory_back
 def _packed_rows(
     batches: Iterator[pa.RecordBatch], id_column: str, vocabulary: str, end_id: int, size: int, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:
