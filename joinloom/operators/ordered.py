@@ -116,18 +116,20 @@ class Scan:
     include_current: bool = True
 
 
-def _frame(w, scan: Scan):
-    if scan.how == "next":
-        return w.rowsBetween(0 if scan.include_current else 1, Window.unboundedFollowing)
+def _frame(part: list[str], order: list[str], scan: Scan):
+    """The rows before the current one in ``order``, for ``next`` in the reverse order.
+
+    A frame that reaches ahead to the end would be read anew for every row.
+    """
+    way = F.desc if scan.how == "next" else F.asc
+    w = Window.partitionBy(*part).orderBy(*[way(o) for o in order])
     return w.rowsBetween(Window.unboundedPreceding, 0 if scan.include_current else -1)
 
 
-def _local(col: Column, scan: Scan, w) -> Column:
-    frame = _frame(w, scan)
-    if scan.how == "last":
+def _local(col: Column, scan: Scan, part: list[str], order: list[str]) -> Column:
+    frame = _frame(part, order, scan)
+    if scan.how in ("last", "next"):
         return F.last(col, ignorenulls=True).over(frame)
-    if scan.how == "next":
-        return F.first(col, ignorenulls=True).over(frame)
     if scan.how == "sum":
         return F.sum(col).over(frame)
     if scan.how == "max":
@@ -145,14 +147,8 @@ def _summary(col: Column, scan: Scan, order: list[str]) -> Column:
     return F.max(col)
 
 
-def _carry(col: Column, scan: Scan, ws) -> Column:
-    if scan.how == "last":
-        return F.last(col, ignorenulls=True).over(ws.rowsBetween(Window.unboundedPreceding, -1))
-    if scan.how == "next":
-        return F.first(col, ignorenulls=True).over(ws.rowsBetween(1, Window.unboundedFollowing))
-    if scan.how == "sum":
-        return F.sum(col).over(ws.rowsBetween(Window.unboundedPreceding, -1))
-    return F.max(col).over(ws.rowsBetween(Window.unboundedPreceding, -1))
+def _carry(col: Column, scan: Scan, keys: list[str]) -> Column:
+    return _local(col, Scan(scan.name, scan.expr, scan.how, include_current=False), keys, [BLOCK])
 
 
 def _combine(local: Column, carry: Column, scan: Scan) -> Column:
@@ -184,8 +180,7 @@ def prefix_scan(
         d = d.repartition(*[F.col(c) for c in part]).dropDuplicates(part + list(dedupe_on))
     tmp = {s.name: f"_in_{s.name}" for s in scans}
     d = d.select("*", *[s.expr.alias(tmp[s.name]) for s in scans])
-    w = Window.partitionBy(*part).orderBy(*order)
-    local = d.select("*", *[_local(F.col(tmp[s.name]), s, w).alias(f"_loc_{s.name}") for s in scans])
+    local = d.select("*", *[_local(F.col(tmp[s.name]), s, part, order).alias(f"_loc_{s.name}") for s in scans])
 
     if not split:
         out = local
@@ -194,8 +189,7 @@ def prefix_scan(
         return out.drop(BLOCK, *tmp.values(), *[f"_loc_{s.name}" for s in scans])
 
     summary = d.where(F.col(BLOCK) != WHOLE_KEY).groupBy(*part).agg(*[_summary(F.col(tmp[s.name]), s, order).alias(f"_sum_{s.name}") for s in scans])
-    ws = Window.partitionBy(*keys).orderBy(BLOCK) if keys else Window.orderBy(BLOCK)
-    carried = summary.select(*part, *[_carry(F.col(f"_sum_{s.name}"), s, ws).alias(f"_car_{s.name}") for s in scans])
+    carried = summary.select(*part, *[_carry(F.col(f"_sum_{s.name}"), s, keys).alias(f"_car_{s.name}") for s in scans])
     if not keys:
         carried = F.broadcast(carried)
     out = local.join(carried, part, "left")
