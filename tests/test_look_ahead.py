@@ -38,3 +38,7 @@ def assert_linear(frames: list) -> None:
 def test_table_expiry(spark, topics, written):
     table_expiry_stream(spark, topics)
     assert_linear(written)
+
+
+def test_table_versions(spark, topics):
+    assert_linear([table_jobs.table_versions(spark, topics)])
