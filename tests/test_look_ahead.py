@@ -42,3 +42,8 @@ def test_table_expiry(spark, topics, written):
 
 def test_table_versions(spark, topics):
     assert_linear([table_jobs.table_versions(spark, topics)])
+
+
+def test_live_replicated_lookup(spark, topics, written):
+    assert stream_jobs.global_lookup_live_stream(spark, topics).count() == 3
+    assert_linear(written)
