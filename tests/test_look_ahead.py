@@ -53,3 +53,8 @@ def test_next_position_of_busy_keys_in_several_blocks(spark, topics):
     versions = table_jobs.table_versions(spark, topics, rows_per_block=2)
     assert_linear([versions])
     assert {r.seq: r.next_seq for r in versions.collect()} == {1: 5, 5: 7, 7: 11, 11: None, 2: 4, 4: 8, 8: 10, 10: None}
+
+
+def test_replicated_inner_lookup(spark, topics, written):
+    assert lookup_jobs.global_lookup_inner(spark, topics).count() == 3
+    assert_linear(written)
