@@ -58,3 +58,8 @@ def test_next_position_of_busy_keys_in_several_blocks(spark, topics):
 def test_replicated_inner_lookup(spark, topics, written):
     assert lookup_jobs.global_lookup_inner(spark, topics).count() == 3
     assert_linear(written)
+
+
+def test_replicated_left_lookup(spark, topics, written):
+    assert lookup_jobs.global_lookup_left(spark, topics).count() == 4
+    assert_linear(written)
