@@ -63,3 +63,8 @@ def test_replicated_inner_lookup(spark, topics, written):
 def test_replicated_left_lookup(spark, topics, written):
     assert lookup_jobs.global_lookup_left(spark, topics).count() == 4
     assert_linear(written)
+
+
+def test_replicated_lookup_under_a_mapped_key(spark, topics, written):
+    assert lookup_jobs.custom_key_mapper(spark, topics).count() == 4
+    assert_linear(written)
