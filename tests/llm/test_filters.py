@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from joinloom.llm import near_duplicates as nd
+from joinloom.llm import preference_ranking
 from joinloom.llm.decontamination import find_leaks
 from joinloom.llm.preference_ranking import score_quality
 from joinloom.llm.quality_rules import RULES, Rule, fit_votes, judge_quality
@@ -104,6 +105,18 @@ def test_ranking_finds_unseen_junk(spark):
     assert score_quality(docs.limit(0), labels).count() == 0
 
 
+def test_ranking_learns_from_every_labelled_document(spark):
+    texts = spark.range(24_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'plain words stand here', 'odd && words && here') AS text")
+    labels = texts.selectExpr("doc_id", "IF(doc_id % 2 = 0, 1, 0) AS quality")
+    seen = []
+    fit = preference_ranking.fit_ranking
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(preference_ranking, "fit_ranking", lambda learnt, *rest: seen.append(learnt) or fit(learnt, *rest))
+        scored = score_quality(texts, labels)
+    assert seen[0].count() == 24_000
+    assert scored.where("predicted = IF(doc_id % 2 = 0, 1, 0)").count() == 24_000
+
+
 def test_signature_agreement_is_the_weighted_similarity():
     random_ = np.random.default_rng(5)
     a = dict(zip(random_.integers(1, 2**60, 200).tolist(), random_.choice([1, 1, 2, 5, 9], 200).tolist(), strict=True))
