@@ -36,9 +36,9 @@ def _width(window_ms: int) -> int:
 
 
 def bucketed_views(views: DataFrame, window_ms: int) -> DataFrame:
-    """Distinct views in their own time bucket."""
+    """Views in their own time bucket."""
     w = _width(window_ms)
-    v = views.distinct().select(
+    v = views.select(
         "key",
         F.col("seq").alias("view_seq"),
         F.col("value").alias("view_value"),
@@ -52,10 +52,10 @@ def bucketed_views(views: DataFrame, window_ms: int) -> DataFrame:
 
 
 def bucketed_clicks(clicks: DataFrame, window_ms: int) -> DataFrame:
-    """Distinct clicks, copied into their bucket and both neighbours."""
+    """Clicks, copied into their bucket and both neighbours."""
     w = _width(window_ms)
     own = F.floor(F.col("ts_ms") / F.lit(w))
-    c = clicks.distinct().select(
+    c = clicks.select(
         "key",
         F.col("seq").alias("click_seq"),
         F.col("value").alias("click_value"),
@@ -74,10 +74,15 @@ def _in_window(window_ms: int) -> Column:
 
 
 class WindowJoin:
-    """The bucketed sides of one view-click window join, shared by all its outputs."""
+    """The bucketed sides of one view-click window join, shared by all its outputs.
 
-    def __init__(self, views: DataFrame, clicks: DataFrame, window_ms: int = DEFAULT_WINDOW_MS):
+    Without ``copies`` the records are known to be distinct, which saves a shuffle.
+    """
+
+    def __init__(self, views: DataFrame, clicks: DataFrame, window_ms: int = DEFAULT_WINDOW_MS, copies: bool = True):
         self.window_ms = int(window_ms)
+        if copies:
+            views, clicks = views.distinct(), clicks.distinct()
         self.v = bucketed_views(views, window_ms).alias("v")
         self.c = bucketed_clicks(clicks, window_ms).alias("c")
 

@@ -73,8 +73,7 @@ class OnTimeBatches:
         facts = f.facts(spark, previous)
         buffer = spark.createDataFrame([], RECORDS) if previous is None else spark.read.schema(RECORDS).parquet(f.at(f"buffer/batch={previous}"))
 
-        records = batch.select(*RECORD_COLUMNS).dropDuplicates(["seq"])
-        scanned = with_max_seen(records, plan_blocks(batch, "seq", self.rows_per_block))
+        scanned = with_max_seen(batch.select(*RECORD_COLUMNS), plan_blocks(batch, "seq", self.rows_per_block))
         carried = facts.get("max_ts_ms")
         seen = F.col("max_seen_ms") if carried is None else F.greatest(F.col("max_seen_ms"), F.lit(carried))
         late = F.coalesce(F.col("ts_ms") + F.lit(self.margin) < F.col("max_seen_ms"), F.lit(False))
@@ -89,7 +88,7 @@ class OnTimeBatches:
             views = pool.where(F.col("side") == "view").drop("side")
             clicks = pool.where(F.col("side") == "click").drop("side")
             since = LONG_MIN if facts.get("max_seq") is None else facts["max_seq"]
-            following |= self.publish(wj.WindowJoin(views, clicks, self.window_ms), since, facts, batch_id)
+            following |= self.publish(wj.WindowJoin(views, clicks, self.window_ms, copies=previous is not None), since, facts, batch_id)
             newest = following["max_ts_ms"]
             f.write(pool if newest is None else pool.where(F.col("ts_ms") >= F.lit(newest - self.horizon)), "buffer", batch_id)
             f.commit(spark, batch_id, following)
@@ -136,8 +135,10 @@ class WindowJoinBatches(OnTimeBatches):
             rows = rows.unionByName(join.view_pad_rows(self.joiner))
         if self.how == "outer":
             rows = rows.unionByName(join.click_pad_rows(self.joiner))
-        trigger = F.greatest(F.coalesce("view_seq", F.lit(LONG_MIN)), F.coalesce("click_seq", F.lit(LONG_MIN)))
-        f.write(self.shape(rows.where(trigger > F.lit(since)).select(*wj.OUTPUT_COLUMNS)), "result", batch_id)
+        if since > LONG_MIN:  # without earlier batches every row is new, and all joins can read the same shuffles
+            trigger = F.greatest(F.coalesce("view_seq", F.lit(LONG_MIN)), F.coalesce("click_seq", F.lit(LONG_MIN)))
+            rows = rows.where(trigger > F.lit(since))
+        f.write(self.shape(rows.select(*wj.OUTPUT_COLUMNS)), "result", batch_id)
         return {}
 
     def _gate(self, join: wj.WindowJoin, since: int, facts: dict, batch_id: int) -> DataFrame:
@@ -150,7 +151,10 @@ class WindowJoinBatches(OnTimeBatches):
         pads = join.click_pad_rows(self.joiner).select(
             *wj.OUTPUT_COLUMNS, F.col("click_seq").alias("pos1"), F.col("click_seq").alias("pos2")
         )
-        rows = pairs.unionByName(pads).where(F.col("pos1") > F.lit(since)).withColumn("_carried", F.lit(False))
+        # A busy key gives many more pairs than records, so they are joined and written once, and blocks are planned on them.
+        joined = pairs.unionByName(pads)
+        self.folders.write(joined if since == LONG_MIN else joined.where(F.col("pos1") > F.lit(since)), "gate", batch_id)
+        rows = join.v.sparkSession.read.schema(joined.schema).parquet(self.folders.at(f"gate/batch={batch_id}")).withColumn("_carried", F.lit(False))
         if "armed" in facts:
             armed = join.v.sparkSession.read.schema("key string").parquet(self.folders.at(f"armed/batch={facts['armed']}"))
             rows = rows.unionByName(
@@ -165,7 +169,6 @@ class WindowJoinBatches(OnTimeBatches):
                     F.lit(True).alias("_carried"),
                 )
             )
-        # Blocks are planned on the gate's own rows: a busy key gives many more pairs than records.
         return wj.apply_gate(rows, plan_blocks(rows, "pos1", self.rows_per_block))
 
 
