@@ -41,3 +41,7 @@ def shuffles(plan: str) -> int:
 def test_gate_does_not_join_its_pairs_again(result_plan):
     plan = result_plan("gated")
     assert "Window" in plan and "SortMergeJoin" not in plan
+
+
+def test_outer_join(result_plan):
+    assert shuffles(result_plan("outer")) <= 9
