@@ -45,3 +45,7 @@ def test_gate_does_not_join_its_pairs_again(result_plan):
 
 def test_outer_join(result_plan):
     assert shuffles(result_plan("outer")) <= 9
+
+
+def test_outer_join_with_the_callers_joiner(result_plan):
+    assert shuffles(result_plan("outer", joiner=arrow_joiner)) <= 9
