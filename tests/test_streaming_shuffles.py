@@ -49,3 +49,7 @@ def test_outer_join(result_plan):
 
 def test_outer_join_with_the_callers_joiner(result_plan):
     assert shuffles(result_plan("outer", joiner=arrow_joiner)) <= 9
+
+
+def test_left_join(result_plan):
+    assert shuffles(result_plan("left")) <= 6
