@@ -8,9 +8,11 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -55,32 +57,53 @@ class WordEncoder:
         self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(WORD_END)]] = True
         self.words: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None] | pa.Array) -> list[bytes]:
         """Ids of each text; null has none."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        column = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        split = pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
+        numbered = split.flatten().dictionary_encode()
         if len(self.words) > REMEMBERED_WORDS:
             self.forget()
-        self._learn(set().union(*split).difference(self.words))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        distinct = numbered.dictionary.to_pylist()
+        self._learn([word for word in distinct if word not in self.words])
+        known = [self.words[word] for word in distinct]
+
+        # Each word of the texts becomes a run of ids in the table of distinct words.
+        table = np.frombuffer(b"".join(known), "<u4")
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // ID_BYTES
+        begins = np.cumsum(lengths) - lengths
+        word = numbered.indices.to_numpy()
+        counts = lengths[word]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        data = table[np.repeat(begins[word] - ends[:-1], counts) + np.arange(ends[-1])].tobytes()
+        bounds = (ends[np.asarray(split.offsets) - split.offsets[0].as_py()] * ID_BYTES).tolist()
+        return [data[start:end] for start, end in pairwise(bounds)]
 
     def forget(self) -> None:
         """Free the remembered words."""
         self.words = {"": b""}
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Remember words: letters and the punctuation after them apart, anything else as it is."""
-        marks, parts = {"": b""}, []
+        marks, plain, parts = {}, [], []
         for word in words:
+            if word.isalpha():
+                plain.append(word)
+                continue
             core = word.rstrip(PUNCTUATION)
             if core.isalpha():
-                parts.append((word, core.lower() if core.isascii() else core, word[len(core) :]))
+                parts.append((word, core, word[len(core) :]))
             else:
                 self.words[word] = self._whole(word)
-        letters = self._letters({core for _, core, _ in parts})
-        for word, core, mark in parts:
+        cores = [*plain, *(core for _, core, _ in parts)]
+        lowered = [core.lower() if core.isascii() else core for core in cores]
+        letters = self._letters(set(lowered))
+        found = map(letters.__getitem__, lowered)
+        self.words.update(zip(plain, found))
+        for (word, _, mark), ids in zip(parts, found, strict=True):
             if mark not in marks:
                 marks[mark] = self._whole(mark)
-            self.words[word] = letters[core] + marks[mark]
+            self.words[word] = ids + marks[mark]
 
     def _letters(self, cores: set[str]) -> dict[str, bytes]:
         """Ids of runs of letters, those of ASCII in lower case."""
@@ -138,7 +161,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
             part = batch.slice(start, TEXTS_AT_ONCE)
-            yield from zip(part.column("id").to_pylist(), encoder.encode(part.column("text").to_pylist()), strict=True)
+            yield from zip(part.column("id").to_pylist(), encoder.encode(part.column("text")), strict=True)
 
 
 def piece_blocks(

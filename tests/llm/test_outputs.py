@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -46,6 +47,13 @@ def test_encoder_equals_whole_texts(vocabulary):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_encoder_takes_part_of_a_column(vocabulary):
+    encoder = WordEncoder(vocabulary)
+    column = pa.array(["left out", *TEXTS, "left out"])
+    assert encoder.encode(column.slice(1, len(TEXTS))) == encoder.encode(TEXTS)
+    assert encoder.encode(column.slice(0, 0)) == []
+
+
 def test_pieces_restore_every_document(docs, expected, vocabulary):
     rows = pack_documents(docs, vocabulary, block_tokens=20_000).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
