@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from joinloom.operators.keyed import with_max_seen
 from joinloom.operators.ordered import BLOCK, WHOLE_KEY, Blocks, Scan, plan_blocks, prefix_scan, split_busy_keys
-from joinloom.session import ship_library
+from joinloom.session import ship_library, written_once
 
 Step = Callable[[Any, Any, dict], tuple[Any, Any, dict | None]]
 
@@ -41,13 +41,17 @@ BLOCK_SCHEMA = f"key string, {BLOCK} int, state string"
 
 @dataclass(frozen=True)
 class StateMachine:
-    """A step function, the columns of its rows, its first state and, if they are few, all its states."""
+    """A step function, the columns of its rows, its first state and, if they are few, all its states.
+
+    ``reads`` names the columns that the step reads besides ``key``, ``seq`` and ``ts_ms``; None stands for all.
+    """
 
     step: Step
     output: T.StructType
     start: Any = None
     states: tuple | None = None
     idle_ms: int | None = None
+    reads: tuple[str, ...] | None = None
 
     def advance(self, state: Any, kept: Any, record: dict) -> tuple[Any, Any, dict | None]:
         """One step, or the state that a row without an event brings along."""
@@ -162,18 +166,24 @@ def run_machine(
     ship_library(records.sparkSession)
     if blocks is None:
         blocks = plan_blocks(records, "seq")
+    if machine.reads is not None:
+        records = records.select(*dict.fromkeys(["key", "seq", "ts_ms", *machine.reads]))
     seen = F.greatest(F.col("max_seen_ms"), F.lit(seen_ms).cast("long"))
     rows = with_max_seen(records, blocks).withColumn("_seen", seen).withColumn("_state", F.lit(None).cast("string"))
+    # With several blocks each of the following steps reads its rows more than once.
+    several = blocks.count > 1
+    if several:
+        rows = written_once(rows, "machine_records")
     if states is not None:
         known = states.select("key", "seq", F.col("last_ms").alias("ts_ms"), F.col("state").alias("_state"))
         rows = rows.unionByName(known, allowMissingColumns=True)
     rows = prefix_scan(rows, ["key"], ["seq"], [Scan("_own", F.col("ts_ms"), "max", include_current=False)], blocks)
     idle = F.lit(False) if machine.idle_ms is None else F.coalesce(F.col("_seen") - F.col("_own") > machine.idle_ms, F.lit(False))
     rows = rows.withColumn("_idle", idle).drop("_seen", "max_seen_ms")
-    if machine.states is None or blocks.count == 1:
+    if machine.states is None or not several:
         rows = rows.withColumn(BLOCK, F.lit(WHOLE_KEY))
     else:
-        rows = split_busy_keys(rows, ["key"], "seq", blocks)
+        rows = split_busy_keys(written_once(rows, "machine_records"), ["key"], "seq", blocks)
         effects = _sorted(rows.where(F.col(BLOCK) != WHOLE_KEY), "seq").mapInArrow(_effects(machine), BLOCK_SCHEMA)
         begins = _sorted(effects, BLOCK).mapInArrow(_chain(machine), BLOCK_SCHEMA)
         rows = rows.unionByName(begins.withColumnRenamed("state", "_state"), allowMissingColumns=True)

@@ -91,7 +91,8 @@ def view_streak_step(views: int, first_seq: int | None, record: dict) -> tuple[i
 
 def view_streaks(step: Step = view_streak_step, idle_ms: int = STREAK_IDLE_MS) -> StateMachine:
     """The machine behind the alerts; ``step`` sees views and clicks and counts from 0 to 5."""
-    return StateMachine(step, ALERT_SCHEMA, 0, tuple(range(STREAK + 1)), idle_ms)
+    reads = ("side",) if step is view_streak_step else None
+    return StateMachine(step, ALERT_SCHEMA, 0, tuple(range(STREAK + 1)), idle_ms, reads)
 
 
 def view_streak_alerts(

@@ -138,3 +138,13 @@ def test_expiry_does_not_depend_on_micro_batches(spark, scratch):
         expired = spark.read.parquet(f"{root}/result").select("key", "seq", "value", "ts_ms")
         results.append((spark_rows(expired), spark_rows(read_live_table(spark, root, 100))))
     assert results[0] == results[1] and len(results[0][0]) > 20 and results[0][1]
+
+
+@pytest.mark.parametrize("rows_per_block", [100, 3])
+def test_columns_that_no_step_reads_are_not_moved(spark, rows_per_block):
+    records = spark.range(10).selectExpr(
+        "'view' AS side", "'k' || id % 2 AS key", "id AS seq", "id AS ts_ms", "CAST(raise_error('read') AS string) AS value"
+    )
+    machine = view_streaks()
+    alerts = emitted(run_machine(records, machine, plan_blocks(records, "seq", rows_per_block)), machine)
+    assert sorted(tuple(r) for r in alerts.collect()) == [("k0", 0, 8, 8), ("k1", 1, 9, 9)]
