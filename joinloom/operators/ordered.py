@@ -33,7 +33,7 @@ BLOCK = "_blk"
 # Block of all rows of a key that is not busy.
 WHOLE_KEY = -1
 # Default number of rows per block: small enough that one block fits comfortably in one task.
-DEFAULT_ROWS_PER_BLOCK = 2_000_000
+DEFAULT_ROWS_PER_BLOCK = 500_000
 # Most blocks; beyond that, blocks grow with the data.
 MAX_BLOCKS = 10_000
 
@@ -78,7 +78,7 @@ def plan_blocks(df: DataFrame, col: str, rows_per_block: int | None = None) -> B
     Counts the rows and, when they need more than one block, estimates the
     quantiles of ``col``; only those (at most ``MAX_BLOCKS``) reach the driver.
     Without ``rows_per_block`` the session setting ``joinloom.rowsPerBlock``
-    (default 2,000,000) applies.
+    (default 500,000) applies.
     """
     rows_per_block = max(1, rows_per_block_setting(df, rows_per_block))
     count = min(MAX_BLOCKS, math.ceil(df.count() / rows_per_block))

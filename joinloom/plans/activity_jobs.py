@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from joinloom.operators import window_join as wj
 from joinloom.operators.ordered import Scan, plan_blocks, prefix_scan
 from joinloom.plans.common import JOIN_WINDOW_MS, Output, changelog_inputs, stream_inputs
+from joinloom.session import written_once
 
 # Time without activity that ends a visit, in milliseconds.
 VISIT_GAP_MS = 1_800_000
@@ -119,6 +120,8 @@ def visit_sessions(
     order = ["ts_ms", "side", "seq"]
     before = Scan("before_ms", F.col("ts_ms"), include_current=False)
     spaced = prefix_scan(events, ["key"], order, [before], blocks, dedupe_on=["side", "seq"])
+    if blocks.count > 1:  # the second scan then reads its rows more than once
+        spaced = written_once(spaced, "spaced_activity")
     begins = F.col("before_ms").isNull() | (F.col("ts_ms") - F.col("before_ms") > gap_ms)
     visits = prefix_scan(spaced, ["key"], order, [Scan("start_ms", F.when(begins, F.col("ts_ms")))], blocks)
     return visits.groupBy("key", "start_ms").agg(
