@@ -176,8 +176,14 @@ def prefix_scan(
     part = list(keys) + [BLOCK]
     split = blocks.count > 1
     d = split_busy_keys(df, keys, order[0], blocks) if keys and split else blocks.number(df, order[0])
+    # As many shuffle partitions as the session sets would each hold more and more rows of a growing input.
+    needed = 2 * blocks.count * blocks.rows // DEFAULT_ROWS_PER_BLOCK
+    if split and needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        d = d.repartition(needed, *part)
+    elif dedupe_on:
+        d = d.repartition(*part)
     if dedupe_on:
-        d = d.repartition(*[F.col(c) for c in part]).dropDuplicates(part + list(dedupe_on))
+        d = d.dropDuplicates(part + list(dedupe_on))
     tmp = {s.name: f"_in_{s.name}" for s in scans}
     d = d.select("*", *[s.expr.alias(tmp[s.name]) for s in scans])
     local = d.select("*", *[_local(F.col(tmp[s.name]), s, part, order).alias(f"_loc_{s.name}") for s in scans])

@@ -28,3 +28,10 @@ def test_visits_of_a_busy_key(spark, scratch, planned):
         ("k", 302_000_000, 601_999_000, 150_000, 150_000),
     ]
     assert [blocks.count for blocks in planned] == [2]
+
+
+def test_pair_counts_of_a_busy_key(spark, planned):
+    views = spark.range(200_000).selectExpr("'k' AS key", "id AS seq", "id * 30000 AS ts_ms")
+    clicks = spark.range(200_000).selectExpr("'k' AS key", "200000 + id AS seq", "id * 30000 + 10000 AS ts_ms")
+    assert [tuple(r) for r in quality.window_pair_counts(views, clicks, 10_000).collect()] == [("k", 200_000.0)]
+    assert [blocks.count for blocks in planned] == [2]
