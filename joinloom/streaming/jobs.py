@@ -566,13 +566,14 @@ def native_window_join(views: DataFrame, clicks: DataFrame, window_ms: int = JOI
         ).withWatermark(f"{prefix}_time", delay)
         return timed.dropDuplicatesWithinWatermark([f"{prefix}_seq"])
 
-    # As in the batch join, the key is extended by a time bucket one window
-    # wide (clicks are copied to both neighbours), so each probe scans only a
-    # few seconds of a busy key's buffered records instead of all of them.
-    width = max(int(window_ms), 1)
+    # As in the batch join, the key is extended by a time bucket, so each probe
+    # scans only a few seconds of a busy key's buffered records instead of all
+    # of them. A click is copied into every bucket that its window reaches: two,
+    # as buckets are two windows wide, which keeps fewer copies than narrower ones.
+    width = max(2 * int(window_ms), 1)
     v = side(views, "v").withColumn("v_b", F.floor(F.col("v_ts_ms") / F.lit(width)))
-    c_own = F.floor(F.col("c_ts_ms") / F.lit(width))
-    c = side(clicks, "c").withColumn("c_b", F.explode(F.array(c_own - 1, c_own, c_own + 1)))
+    first, last = (F.floor((F.col("c_ts_ms") + F.lit(reach)) / F.lit(width)) for reach in (-int(window_ms), int(window_ms)))
+    c = side(clicks, "c").withColumn("c_b", F.explode(F.sequence(first, last)))
     window = F.expr(f"INTERVAL {int(window_ms)} MILLISECONDS")
     joined = v.join(
         c,
@@ -591,6 +592,29 @@ def native_window_join(views: DataFrame, clicks: DataFrame, window_ms: int = JOI
     )
 
 
+# Both sides of a large backlog do not fit in the executors' heap, where Spark keeps state by default.
+DISK_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start_with_disk_state(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query whose state lies in RocksDB on the executors' disks, unless the session names a state store."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        return start()
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE_CONF}
+    try:
+        for name, value in DISK_STATE_CONF.items():
+            spark.conf.set(name, value if before[name] is None else before[name])
+        return start()  # the query keeps the settings that it starts with
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+
+
 def join_window(spark: SparkSession, source_dir: str, out_dir: str | None = None, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
     """The view-click window join run as Spark's own watermarked stream-stream join, appended to a result folder."""
     run = _run_dir(spark, "join_window", out_dir)
@@ -603,5 +627,5 @@ def join_window(spark: SparkSession, source_dir: str, out_dir: str | None = None
         .option("checkpointLocation", run.at("checkpoints/join"))
         .outputMode("append")
     )
-    _await([_trigger(writer, True, "10 seconds").start()])
+    _await([start_with_disk_state(spark, _trigger(writer, True, "10 seconds").start)])
     return read_result(spark, run.at("result"), JOINED_SCHEMA)
