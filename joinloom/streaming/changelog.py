@@ -91,9 +91,11 @@ class CurrentTableBatches:
         ).first()
 
         if self.compute is not None:
-            stored = self.table.parts(spark, layout, seen["needed"])
-            known = self.table.latest(stored.join(keyed.select("key"), "key", "left_semi").select(*fresh.columns))
-            records = known.unionByName(fresh)
+            records = fresh
+            if since is not None:  # before that the table is empty, and looking for its records would read the batch again
+                stored = self.table.parts(spark, layout, seen["needed"])
+                known = self.table.latest(stored.join(keyed.select("key"), "key", "left_semi").select(*fresh.columns))
+                records = known.unionByName(fresh)
             rows = self.compute(records, plan_blocks(records, "seq", self.rows_per_block))
             if since is not None:
                 rows = rows.where(F.col("_trigger") > F.lit(since))

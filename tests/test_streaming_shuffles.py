@@ -6,6 +6,7 @@ import pytest
 
 from joinloom.functions.values import arrow_joiner
 from joinloom.streaming.arrival import RECORDS
+from joinloom.streaming.changelog import CurrentTableBatches, lookup_compute
 from joinloom.streaming.commits import BatchFolders
 from joinloom.streaming.window import WindowJoinBatches
 
@@ -53,3 +54,14 @@ def test_outer_join_with_the_callers_joiner(result_plan):
 
 def test_left_join(result_plan):
     assert shuffles(result_plan("left")) <= 6
+
+
+def test_lookup_searches_the_stored_table_only_once_it_has_rows(spark, scratch, monkeypatch):
+    plans, write = [], BatchFolders.write
+    monkeypatch.setattr(BatchFolders, "write", lambda self, df, *at: plans.append(df._jdf.queryExecution().toString()) or write(self, df, *at))
+    step = CurrentTableBatches(scratch, lookup_compute("inner"), ("click",))
+    step(spark.createDataFrame([("click", "k", 1, "c", 1), ("view", "k", 2, "v", 2)], RECORDS), 0)
+    step(spark.createDataFrame([("view", "k", 3, "w", 3)], RECORDS), 1)
+    assert ["LeftSemi" in plan for plan in plans] == [False, True]
+    found = step.folders.read(spark, "result", "view_seq long, value string").collect()
+    assert sorted(tuple(r) for r in found) == [(2, "v, c"), (3, "w, c")]
