@@ -71,7 +71,6 @@ class OnTimeBatches:
             return
         previous = f.last_committed(spark, batch_id)
         facts = f.facts(spark, previous)
-        buffer = spark.createDataFrame([], RECORDS) if previous is None else spark.read.schema(RECORDS).parquet(f.at(f"buffer/batch={previous}"))
 
         scanned = with_max_seen(batch.select(*RECORD_COLUMNS), plan_blocks(batch, "seq", self.rows_per_block))
         carried = facts.get("max_ts_ms")
@@ -84,7 +83,8 @@ class OnTimeBatches:
             kept = judged.where(~F.col("late")).select(*RECORD_COLUMNS)
             tops = kept.agg(F.max("ts_ms").alias("max_ts_ms"), F.max("seq").alias("max_seq")).first().asDict()
             following = {k: max((x for x in (facts.get(k), top) if x is not None), default=None) for k, top in tops.items()}
-            pool = buffer.unionByName(kept)
+            # Joins reach through a union into its parts, and would then not read the same shuffles.
+            pool = kept if previous is None else spark.read.schema(RECORDS).parquet(f.at(f"buffer/batch={previous}")).unionByName(kept)
             views = pool.where(F.col("side") == "view").drop("side")
             clicks = pool.where(F.col("side") == "click").drop("side")
             since = LONG_MIN if facts.get("max_seq") is None else facts["max_seq"]
