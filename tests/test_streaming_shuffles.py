@@ -67,7 +67,7 @@ def test_lookup_searches_the_stored_table_only_once_it_has_rows(spark, scratch,
     assert sorted(tuple(r) for r in found) == [(2, "v, c"), (3, "w, c")]
 
 
-@pytest.mark.parametrize(("how", "options", "made"), [("outer", {}, 5), ("outer", {"joiner": arrow_joiner}, 5)])
+@pytest.mark.parametrize(("how", "options", "made"), [("outer", {}, 5), ("outer", {"joiner": arrow_joiner}, 5), ("left", {}, 3)])
 def test_joins_of_a_first_micro_batch_share_their_shuffles(result_plan, how, options, made):
     plan = result_plan(how, rows_per_block=5, **options).split("\n")
     dealt = [line for line in plan if "Exchange hashpartitioning(key#" in line and ", _b#" in line]
