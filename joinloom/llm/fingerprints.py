@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinloom.llm.memory import gives_memory_back, in_parts
 from joinloom.session import ship_library
 
 # Two primes below 2**31; a hash is a pair of remainders.
@@ -32,6 +33,7 @@ BASES = (1_283_794_611, 917_346_203)
 STRETCH = 1 << 14
 MARKS = 32
 MARK_DIGITS = 8
+TEXTS_AT_ONCE = 500
 
 
 @lru_cache(maxsize=len(PRIMES))
@@ -154,12 +156,16 @@ def fingerprint_texts(docs: DataFrame, columns: Sequence[str], compare: Sequence
     source = docs.select(*plain, *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
     result = source.select("*", *[F.lit(0.0).alias(name) for name in added]).schema
 
+    @gives_memory_back
     def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = {c: [PrefixHashes(text).fingerprint() for text in batch.column(c).to_pylist()] for c in columns}
+        for part in in_parts(batches, TEXTS_AT_ONCE):
+            prints = {c: [PrefixHashes(text.as_py()).fingerprint() for text in part.column(c)] for c in columns}
             likes = {name: [likeness(x, y) for x, y in zip(prints[a], prints[b], strict=True)] for name, a, b in compare}
+            # A slice would keep the texts of its whole batch in memory; taking rows copies them.
+            kept = part.select(plain).take(pa.array(range(part.num_rows), pa.int64()))
+            del part
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in plain]
+                kept.columns
                 + [pa.array(prints[c], pa.string()) for c in columns]
                 + [pa.array(likes[name], pa.float64()) for name in added],
                 [*plain, *columns, *added],

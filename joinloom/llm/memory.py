@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 
 import pyarrow as pa
@@ -27,3 +27,15 @@ def gives_memory_back(rows: Callable[..., Iterator]) -> Callable[..., Iterator]:
                 trim(0)
 
     return run
+
+
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` rows.
+
+    A batch is freed before the next one is read, if the caller lets go of each
+    slice before it asks for more.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+        del batch

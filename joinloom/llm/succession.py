@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinloom.llm.memory import gives_memory_back, in_parts
 from joinloom.session import ship_library
 
 ROWS_PER_STRETCH = 20_000
@@ -43,32 +44,37 @@ def with_next_text(
     cuts = ids.agg(F.percentile_approx("place", [k / stretches for k in range(1, stretches)] or [0.5], accuracy)).first()[0]
     starts = np.array(sorted({facts["first"], *(cuts or [])} - {None}), np.int64)
 
+    @gives_memory_back
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor().compress
-        for batch in batches:
+        for batch in in_parts(batches, TEXTS_AT_ONCE):
             places = batch.column("place").to_numpy()
             stretch = np.searchsorted(starts, places, "right") - 1
             texts = [pack(text.encode("utf-8", "surrogatepass")) for text in batch.column("text").to_pylist()]
             first = np.flatnonzero(starts[stretch] == places)
             rows = [*range(len(places)), *first.tolist()]
+            ids = batch.column("id").take(pa.array(rows, pa.int64()))
+            del batch, places
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([stretch, (stretch[first] - 1) % len(starts)]), pa.int32()),
-                    pa.array(np.arange(len(rows)) >= len(places)),
-                    batch.column("id").take(pa.array(rows, pa.int64())),
+                    pa.array(np.arange(len(rows)) >= len(stretch)),
+                    ids,
                     pa.array([texts[row] for row in rows], pa.binary()),
                 ],
                 ["stretch", "ahead", "id", "packed"],
             )
 
+    @gives_memory_back
     def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
 
         def documents():
-            for batch in batches:
-                columns = (batch.column(c).to_pylist() for c in ("stretch", "ahead", "id"))
-                for stretch, ahead, doc_id, packed in zip(*columns, batch.column("packed"), strict=True):
-                    yield stretch, ahead, doc_id, unpack(packed.as_py()).decode("utf-8", "surrogatepass")
+            for batch in in_parts(batches, TEXTS_AT_ONCE):
+                columns = [batch.column(c).to_pylist() for c in ("stretch", "ahead", "id", "packed")]
+                del batch
+                for stretch, ahead, doc_id, packed in zip(*columns, strict=True):
+                    yield stretch, ahead, doc_id, unpack(packed).decode("utf-8", "surrogatepass")
 
         rows, before = [], None
         for here in chain(documents(), [None]):
