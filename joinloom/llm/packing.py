@@ -33,6 +33,8 @@ LENGTH_CLASSES = 32
 PATTERN_PARTS = 4
 # Tokens packed together; at most one sequence per block stays partly empty.
 BLOCK_TOKENS = 4_000_000
+# Sequences handed on together, as their ids are copied for that.
+SEQUENCES_AT_ONCE = 250
 
 
 @lru_cache(maxsize=4)
@@ -138,24 +140,33 @@ def _close_gaps(sequences: list[list[Piece]], size: int) -> list[list[Piece]]:
     return [s for s in sequences if s]
 
 
+def _rows_of(sequences: list[list[Piece]], first_id: int, id_column: str) -> pa.RecordBatch:
+    """One row per piece; sequences are numbered from ``first_id``."""
+    rows = []
+    for sequence_id, sequence in enumerate(sequences, first_id):
+        offset = 0
+        for p in sequence:
+            rows.append((p.doc_id, p.start, p.length, p.doc_tokens, sequence_id, offset, p.ids))
+            offset += p.length
+    names = [id_column, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+    types = [pa.int64()] * 6 + [pa.binary()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names=names
+    )
+
+
 @gives_memory_back
 def _packed_rows(
     batches: Iterator[pa.RecordBatch], id_column: str, vocabulary: str, end_id: int, size: int, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     sequence_id = TaskContext.get().partitionId() << 33
     for block in piece_blocks(batches, vocabulary, end_id, size, block_tokens):
-        rows = []
-        for sequence in pack(block, size):
-            offset = 0
-            for p in sequence:
-                rows.append((p.doc_id, p.start, p.length, p.doc_tokens, sequence_id, offset, p.ids))
-                offset += p.length
-            sequence_id += 1
-        names = [id_column, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-        types = [pa.int64()] * 6 + [pa.binary()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names=names
-        )
+        sequences = pack(block, size)
+        for start in range(0, len(sequences), SEQUENCES_AT_ONCE):
+            yield _rows_of(sequences[start : start + SEQUENCES_AT_ONCE], sequence_id + start, id_column)
+        sequence_id += len(sequences)
+        block.clear()  # the next block needs the room
+        del sequences
 
 
 def pack_documents(

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+
+from joinloom.llm.memory import in_parts
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 PUNCTUATION = string.punctuation.replace("_", "")
-# Words whose ids a task remembers, about 200 bytes each.
+# Words whose ids a task remembers, about 40 bytes each.
 REMEMBERED_WORDS = 600_000
 TEXTS_AT_ONCE = 1000
+# New words encoded in one call, which needs over 100 bytes for each of their tokens.
+WORDS_AT_ONCE = 10_000
 ID_BYTES = 4
 
 
@@ -30,13 +34,12 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def _for_letters(vocabulary: str) -> Tokenizer:
-    """The same vocabulary for runs of letters in their normal form with blanks between them."""
-    parts = json.loads(vocabulary)
-    bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    parts["normalizer"] = None
-    parts["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}
-    return Tokenizer.from_str(json.dumps(parts))
+def _for_letters(tokenizer: Tokenizer) -> Tokenizer:
+    """The same vocabulary, held in memory once, for runs of letters in their normal form with blanks between them."""
+    letters = Tokenizer(tokenizer.model)
+    letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+    letters.add_tokens([token for _, token in sorted(tokenizer.get_added_tokens_decoder().items())])
+    return letters
 
 
 class WordEncoder:
@@ -48,44 +51,55 @@ class WordEncoder:
     """
 
     def __init__(self, vocabulary: str):
-        model = json.loads(vocabulary)["model"]
-        if model.get("end_of_word_suffix") != WORD_END:
-            raise ValueError(f"the vocabulary does not mark word ends with {WORD_END}")
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.letter_tokenizer = _for_letters(vocabulary)
+        if getattr(self.tokenizer.model, "end_of_word_suffix", None) != WORD_END:
+            raise ValueError(f"the vocabulary does not mark word ends with {WORD_END}")
+        self.letter_tokenizer = _for_letters(self.tokenizer)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(WORD_END)]] = True
-        self.words: dict[str, bytes] = {"": b""}
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab(False).items() if token.endswith(WORD_END)]] = True
+        self.forget()
 
     def encode(self, texts: list[str | None] | pa.Array) -> list[bytes]:
         """Ids of each text; null has none."""
         column = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
         split = pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
         numbered = split.flatten().dictionary_encode()
-        if len(self.words) > REMEMBERED_WORDS:
-            self.forget()
-        distinct = numbered.dictionary.to_pylist()
-        self._learn([word for word in distinct if word not in self.words])
-        known = [self.words[word] for word in distinct]
-
-        # Each word of the texts becomes a run of ids in the table of distinct words.
-        table = np.frombuffer(b"".join(known), "<u4")
-        lengths = np.fromiter(map(len, known), np.int64, len(known)) // ID_BYTES
-        begins = np.cumsum(lengths) - lengths
-        word = numbered.indices.to_numpy()
-        counts = lengths[word]
+        place = self._places(numbered.dictionary.cast(pa.large_string()))
+
+        # Each word of the texts becomes a run of ids in the table of remembered words.
+        word = place[numbered.indices.to_numpy()]
+        begins = self.ends[word]
+        counts = self.ends[word + 1] - begins
         ends = np.concatenate([[0], np.cumsum(counts)])
-        data = table[np.repeat(begins[word] - ends[:-1], counts) + np.arange(ends[-1])].tobytes()
+        data = self.ids[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])].tobytes()
         bounds = (ends[np.asarray(split.offsets) - split.offsets[0].as_py()] * ID_BYTES).tolist()
         return [data[start:end] for start, end in pairwise(bounds)]
 
     def forget(self) -> None:
         """Free the remembered words."""
-        self.words = {"": b""}
+        # Word k has the ids from ends[k] up to ends[k + 1]. Columns take a fifth of the room of a dictionary.
+        self.words = pa.array([], pa.large_string())
+        self.ids = np.empty(0, "<u4")
+        self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember words: letters and the punctuation after them apart, anything else as it is."""
-        marks, plain, parts = {}, [], []
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words stand among the remembered ones, new words included."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.forget()
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        place = found.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = np.arange(len(self.words), len(self.words) + len(new))
+        ids = [run for some in batched(new.to_pylist(), WORDS_AT_ONCE) for run in self._encode_words(some)]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // ID_BYTES
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        return place
+
+    def _encode_words(self, words: Iterable[str]) -> list[bytes]:
+        """Ids of each word: letters and the punctuation after them apart, anything else as it is."""
+        encoded, marks, plain, parts = {}, {}, [], []
         for word in words:
             if word.isalpha():
                 plain.append(word)
@@ -94,16 +108,17 @@ class WordEncoder:
             if core.isalpha():
                 parts.append((word, core, word[len(core) :]))
             else:
-                self.words[word] = self._whole(word)
+                encoded[word] = self._whole(word)
         cores = [*plain, *(core for _, core, _ in parts)]
         lowered = [core.lower() if core.isascii() else core for core in cores]
         letters = self._letters(set(lowered))
         found = map(letters.__getitem__, lowered)
-        self.words.update(zip(plain, found))
+        encoded.update(zip(plain, found))
         for (word, _, mark), ids in zip(parts, found, strict=True):
             if mark not in marks:
                 marks[mark] = self._whole(mark)
-            self.words[word] = ids + marks[mark]
+            encoded[word] = ids + marks[mark]
+        return [encoded[word] for word in words]
 
     def _letters(self, cores: set[str]) -> dict[str, bytes]:
         """Ids of runs of letters, those of ASCII in lower case."""
@@ -158,10 +173,10 @@ class Piece:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator[tuple[int | None, bytes]]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(start, TEXTS_AT_ONCE)
-            yield from zip(part.column("id").to_pylist(), encoder.encode(part.column("text")), strict=True)
+    for part in in_parts(batches, TEXTS_AT_ONCE):
+        rows = zip(part.column("id").to_pylist(), encoder.encode(part.column("text")), strict=True)
+        del part
+        yield from rows
 
 
 def piece_blocks(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 
 from joinloom.llm.fingerprints import fingerprint_texts
+from joinloom.llm.tokens import WordEncoder, piece_blocks, read_vocabulary
 
 
 def held_between_batches(rows_of) -> int:
@@ -26,3 +29,20 @@ def test_fingerprints_free_a_batch_before_the_next(spark, monkeypatch):
     monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, schema: tasks.append(task))
     fingerprint_texts(docs, ["text"])
     assert held_between_batches(tasks[0]) < 1_000_000
+
+
+def test_packing_frees_a_batch_before_the_next():
+    vocabulary = read_vocabulary()
+    assert held_between_batches(lambda batches: piece_blocks(batches, vocabulary, 1, 2048, 10_000)) < 1_000_000
+
+
+def test_remembered_words_take_little_room():
+    encoder, count = WordEncoder(read_vocabulary()), 50_000
+    encoder.encode(["warm up"])
+    tracemalloc.start()
+    try:
+        arrow = pa.total_allocated_bytes()
+        encoder.encode([" ".join(f"word{k}" for k in range(count))])
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow < 80 * count
+    finally:
+        tracemalloc.stop()
